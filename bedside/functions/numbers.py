@@ -8,12 +8,14 @@ The export prints numbers the way Python prints the parsed JSON value:
   ``1e-4 <= |x| < 1e16`` (``300.0``, ``1.5``, ``1704196800.25``), else as mantissa,
   ``e``, sign and at least two exponent digits (``1e-05``, ``1.5e+16``).
 
-Spark's JSON variant keeps a non-integer token as an exact decimal whenever it
-fits, so its text gives the token's digits exactly.  A decimal with at most 15
-significant digits is already the shortest text of its double (no two such
-decimals share a double), which is the common fast path.  Longer tokens, and
-tokens held as doubles, are shortened by trying 15, 16 and 17 significant
-digits and keeping the first that reads back as the same double.
+``from_json`` with a string field returns an integer token's digits and a
+non-integer token as Java prints its double (``300.0``, ``1.70419680025E9``).
+In Java's plain range (``1e-3 <= |x| < 1e7``) a text of at most 15 significant
+digits is already the shortest text of its double (no two such decimals share
+a double), and Java's layout there is Python's, so the common case is returned
+unchanged.  Other texts are re-laid out; those of 16 or more digits are
+shortened by trying 15, 16 and 17 significant digits and keeping the first that
+reads back as the same double.
 """
 
 from __future__ import annotations
@@ -37,59 +39,21 @@ def _lit(v) -> Column:
     return F.lit(v)
 
 
-def _rounded(digits: Column, exp10: Column, n: int):
-    """Round a digit string to ``n`` significant digits (half up).
-
-    Returns the trimmed digits and the decimal exponent of the first digit.
-    """
-    head = F.substr(digits, _lit(1), _lit(n)).cast("bigint")
-    bump = F.when(F.substr(digits, _lit(n + 1), _lit(1)) >= _lit("5"), _lit(1)).otherwise(_lit(0))
-    text = (head + bump).cast("string")
-    carry = F.length(text) - _lit(n)
-    return F.regexp_replace(text, r"0+$", ""), exp10 + carry
-
-
-def _reads_back(digits: Column, exp10: Column, value: Column) -> Column:
-    sci = F.concat(_lit("0."), digits, _lit("E"), (exp10 + 1).cast("string"))
-    return sci.try_cast("double") == F.abs(value)
-
-
-def _split(text: Column):
-    """Digits without leading/trailing zeros and the exponent of the first digit."""
-    mantissa = F.regexp_extract(text, r"^-?([0-9.]+)", 1)
-    exp_text = F.regexp_extract(text, r"[eE]([-+]?[0-9]+)$", 1)
-    exponent = F.when(exp_text == _lit(""), _lit(0)).otherwise(exp_text.cast("int"))
-    point = F.instr(mantissa, ".")
-    int_len = F.when(point > 0, point - 1).otherwise(F.length(mantissa))
-    raw = F.replace(mantissa, _lit("."), _lit(""))
-    no_lead = F.regexp_replace(raw, r"^0+", "")
-    lead = F.length(raw) - F.length(no_lead)
-    digits = F.regexp_replace(no_lead, r"0+$", "")
-    return digits, exponent + int_len - 1 - lead
-
-
 def format_digits(negative: Column, digits: Column, exp10: Column) -> Column:
     """Python's ``repr`` layout for the digits ``d.ddd`` times ``10**exp10``."""
     k = F.length(digits)
     whole = exp10 + 1
     plain_pos = F.when(
         k <= whole, F.concat(digits, F.repeat(_lit("0"), whole - k), _lit(".0"))
-    ).otherwise(
-        F.concat(
-            F.substr(digits, _lit(1), whole),
-            _lit("."),
-            F.substr(digits, whole + 1, k),
-        )
-    )
+    ).otherwise(F.concat(F.substr(digits, _lit(1), whole), _lit("."), F.substr(digits, whole + 1, k)))
     plain_neg = F.concat(_lit("0."), F.repeat(_lit("0"), -exp10 - 1), digits)
+    magnitude = F.abs(exp10).cast("string")
     sci = F.concat(
         F.substr(digits, _lit(1), _lit(1)),
         F.when(k > 1, F.concat(_lit("."), F.substr(digits, _lit(2), k))).otherwise(_lit("")),
         _lit("e"),
         F.when(exp10 < 0, _lit("-")).otherwise(_lit("+")),
-        F.when(F.abs(exp10) < 10, F.concat(_lit("0"), F.abs(exp10).cast("string"))).otherwise(
-            F.abs(exp10).cast("string")
-        ),
+        F.when(F.length(magnitude) < 2, F.concat(_lit("0"), magnitude)).otherwise(magnitude),
     )
     body = (
         F.when(digits == _lit(""), _lit("0.0"))
@@ -100,31 +64,24 @@ def format_digits(negative: Column, digits: Column, exp10: Column) -> Column:
     return F.concat(F.when(negative, _lit("-")).otherwise(_lit("")), body)
 
 
-def _slow_float_text(text: Column) -> Column:
-    """Shortest round-trip text for tokens with more than 15 significant digits.
+def _general_float_text(text: Column) -> Column:
+    """Shortest round-trip text of any double, laid out as Python does.
 
-    The candidates (the token rounded to 15, 16 and 17 digits, then Java's
-    own digits of the double) are tried in order inside a lambda, so each is
-    built once and the expression stays small.
+    The value is printed with 15, 16 and 17 significant digits (``%.Ne``); the
+    first that reads back as the same double is the shortest.  Its digits, with
+    trailing zeros dropped, and its exponent give the layout.
     """
     value = text.try_cast("double")
-    digits, exp10 = _split(text)
-    java_digits, java_exp = _split(value.cast("string"))
-    cands = F.array(
-        *[F.struct(d.alias("d"), e.alias("e")) for d, e in (_rounded(digits, exp10, n) for n in (15, 16, 17))],
-        F.struct(java_digits.alias("d"), java_exp.alias("e")),
-    )
-    fits = F.filter(
-        cands, lambda c: _reads_back(c["d"], c["e"], value) | (c["d"] == java_digits) & (c["e"] == java_exp)
+    mag = F.abs(value)
+    c15, c16, c17 = (F.format_string(f"%.{n - 1}e", mag) for n in (15, 16, 17))
+    chosen = F.when(c15.try_cast("double") == mag, c15).when(c16.try_cast("double") == mag, c16).otherwise(c17)
+    pattern = r"^([0-9])\.([0-9]*)e([-+][0-9]+)$"
+    digits = F.regexp_replace(
+        F.concat(F.regexp_extract(chosen, pattern, 1), F.regexp_extract(chosen, pattern, 2)), r"0+$", ""
     )
-    best = F.element_at(fits, 1)
-    return format_digits(text.startswith("-"), best["d"], best["e"])
-
-
-def _general_float_text(text: Column) -> Column:
-    digits, exp10 = _split(text)
-    return F.when(F.length(digits) <= 15, format_digits(text.startswith("-"), digits, exp10)).otherwise(
-        _slow_float_text(text)
+    exp10 = F.regexp_extract(chosen, pattern, 3).cast("int")
+    return F.when(value == 0, F.when(text.startswith("-"), _lit("-0.0")).otherwise(_lit("0.0"))).otherwise(
+        format_digits(value < 0, digits, exp10)
     )
 
 
@@ -136,14 +93,20 @@ def float_text(text: Column) -> Column:
     range need only a ``.0`` suffix at most; the general path runs inside a
     lambda so that it costs nothing for them.
     """
-    fast = text.rlike(_PLAIN_SHORT) & (
-        F.length(F.regexp_replace(text, r"^-?[0.]*|[.]", "")) <= 15
-    )
+    fast = text.rlike(_PLAIN_SHORT) & (F.length(F.regexp_replace(text, r"^-?[0.]*|[.]", "")) <= 15)
     fast_text = F.when(F.instr(text, ".") > 0, text).otherwise(F.concat(text, _lit(".0")))
     general = F.element_at(F.transform(F.array(text), _general_float_text), 1)
     return F.when(fast, fast_text).otherwise(general)
 
 
+def token_number_text(t: Column) -> Column:
+    """Python number text of a ``from_json`` string-typed number token."""
+    is_integer = ~t.contains(".") & ~t.contains("E")
+    plain_short = ~t.contains("E") & (F.length(t) <= 16)
+    general = F.element_at(F.transform(F.array(t), _general_float_text), 1)
+    return F.when(t.isNull(), t).when(is_integer | plain_short, t).otherwise(general)
+
+
 def variant_number_text(v: Column) -> Column:
     """Number text of a variant holding a JSON number; null for JSON null."""
     text = v.cast("string")
@@ -160,12 +123,40 @@ def variant_to_double(v: Column) -> Column:
     return v.cast("string").try_cast("double")
 
 
-def samples_text(samples: Column) -> Column:
-    """``[a, b, None]`` list text of an ``array<variant>`` of numbers and nulls.
+def variant_samples_text(values: Column) -> Column:
+    """``[a, b, None]`` list text of a variant array of numbers and nulls.
+
+    Spark prints a variant array as ``[0.5,1,-2.25,null]``, with each decimal
+    token's exact digits.  When no element is an integer-looking decimal (such
+    as ``24.0``, which prints as ``24``), in E-notation, below ``1e-4`` or long
+    enough to need shortening, that text only needs ``, `` separators and
+    ``None`` for nulls.  Other arrays are printed element by element.
+    """
+    j = F.to_json(values)
+    kind = F.schema_of_variant(values)
+    all_integer = kind.rlike(r"^ARRAY<(TINYINT|SMALLINT|INT|BIGINT|VOID)>$")
+    simple = (
+        ~j.contains("E")
+        & ~j.contains("0.0000")
+        & ~j.rlike(r"[0-9.]{16}")
+        & (all_integer | ~j.rlike(r"[\[,]-?[0-9]+[,\]]"))
+    )
+    fast = F.replace(F.replace(j, _lit(","), _lit(", ")), _lit("null"), _lit("None"))
+    elements = F.try_variant_get(values, "$", "array<variant>")
+    slow = F.concat(_lit("["), F.array_join(F.transform(elements, variant_number_text), ", ", "None"), _lit("]"))
+    return (
+        F.when(values.isNull() | F.is_variant_null(values), _lit(None).cast("string"))
+        .when(simple, fast)
+        .otherwise(slow)
+    )
+
+
+def samples_text(tokens: Column) -> Column:
+    """``[a, b, None]`` list text of an array of number tokens (``from_json`` text).
 
     Null for a null array, ``[]`` for an empty one.
     """
-    joined = F.array_join(F.transform(samples, variant_number_text), ", ", "None")
-    return F.when(samples.isNull(), _lit(None).cast("string")).otherwise(
+    joined = F.array_join(F.transform(tokens, token_number_text), ", ", "None")
+    return F.when(tokens.isNull(), _lit(None).cast("string")).otherwise(
         F.concat(_lit("["), joined, _lit("]"))
     )

@@ -36,15 +36,15 @@ BODY_KEYS = {
 }
 
 # Hidden columns carried from decoding to export.
-V_LOC, V_TIME, V_SOURCE, V_UNIT, V_RATE, V_SAMPLES = (
+V_LOC, V_TIME, V_SOURCE, V_UNIT, V_RATE, V_VALUES = (
     "_v_location",
     "_v_time",
     "_v_source",
     "_v_unit",
     "_v_rate",
-    "_v_samples",
+    "_v_values",
 )
-HIDDEN = [V_LOC, V_TIME, V_SOURCE, V_UNIT, V_RATE, V_SAMPLES]
+HIDDEN = [V_LOC, V_TIME, V_SOURCE, V_UNIT, V_RATE, V_VALUES]
 
 
 def _absent_or_null(v: Column) -> Column:
@@ -116,9 +116,6 @@ def decode_frames(messages: DataFrame) -> DataFrame:
     def keep(c: Column) -> Column:
         return F.when(ok, c)
 
-    sample_variants = keep(
-        F.when(~_absent_or_null(values), F.try_variant_get(values, "$", "array<variant>"))
-    )
     out = typed.select(
         *[c for c in messages.columns],
         "decode_ok",
@@ -136,16 +133,35 @@ def decode_frames(messages: DataFrame) -> DataFrame:
         keep(F.col("_f_source")).alias(V_SOURCE),
         keep(F.col("_f_unit")).alias(V_UNIT),
         keep(F.col("_f_rate")).alias(V_RATE),
-        sample_variants.alias(V_SAMPLES),
-    )
-    return out.withColumn(
-        "samples", F.transform(F.col(V_SAMPLES), numbers.variant_to_double)
+        keep(F.col("_f_values")).alias(V_VALUES),
     )
+    return out
+
+
+# Number tokens as text, for printing them as they were sent.
+TOKEN_TEXT_SCHEMA = "struct<observationTime: string, samplingRate: string, numericValues: struct<value: array<string>>>"
+SAMPLE_SCHEMA = "struct<numericValues: struct<value: array<double>>>"
+
+
+def with_token_texts(frames: DataFrame) -> DataFrame:
+    """Add ``_tokens``: the number tokens of well-typed bodies as text.
+
+    A second, narrow parse that only runs where its columns are used, such
+    as after the attribution for matched frames.
+    """
+    parsed = F.from_json(F.col("value"), TOKEN_TEXT_SCHEMA)
+    return frames.withColumn("_tokens", F.when(F.col("type_ok"), parsed))
+
+
+def with_samples(frames: DataFrame) -> DataFrame:
+    """Add ``samples``, the sample list as doubles (null elements kept)."""
+    parsed = F.from_json(F.col("value"), SAMPLE_SCHEMA)
+    return frames.withColumn("samples", F.when(F.col("type_ok"), parsed["numericValues"]["value"]))
 
 
 def frame_fields(decoded: DataFrame) -> DataFrame:
     """The public decode columns, hidden variants dropped."""
-    return decoded.select(
+    return with_samples(decoded).select(
         "message_id",
         "decode_ok",
         "type_ok",
@@ -174,29 +190,42 @@ def with_field_defaults(decoded: DataFrame) -> DataFrame:
         .when(F.is_variant_null(unit), F.lit("None"))
         .otherwise(F.col("unit"))
         .alias("unit_name"),
-        F.coalesce(numbers.variant_number_text(rate), F.lit("")).alias("sampling_rate_text"),
     )
 
 
+def sampling_rate_text() -> Column:
+    """``''`` when the rate is absent or null, else its number text."""
+    return F.coalesce(numbers.variant_number_text(F.col(V_RATE)), F.lit(""))
+
+
+def waveform_text() -> Column:
+    """``''`` when there are no samples, else the bracketed sample list."""
+    return F.coalesce(numbers.variant_samples_text(F.col(V_VALUES)), F.lit(""))
+
+
+def sample_count() -> Column:
+    """Number of samples including nulls; null when there is no list."""
+    values = F.col(V_VALUES)
+    return F.when(~(values.isNull() | F.is_variant_null(values)), F.json_array_length(F.to_json(values)))
+
+
 def field_defaults(decoded: DataFrame) -> DataFrame:
     """One row per well-typed message with the defaulted location, source and unit."""
-    return (
-        with_field_defaults(decoded.filter(F.col("type_ok")))
-        .select(
-            "message_id",
-            F.col("location_key").alias("location_string"),
-            "source_name",
-            "unit_cell",
-            "unit_name",
-            "sampling_rate_text",
-        )
+    typed = with_field_defaults(decoded.filter(F.col("type_ok")))
+    return typed.select(
+        "message_id",
+        F.col("location_key").alias("location_string"),
+        "source_name",
+        "unit_cell",
+        "unit_name",
+        sampling_rate_text().alias("sampling_rate_text"),
     )
 
 
 def sample_extract(decoded: DataFrame) -> DataFrame:
     """The sample list of each well-typed message, with its length and nulls."""
     s = F.col("samples")
-    return decoded.filter(F.col("type_ok")).select(
+    return with_samples(decoded.filter(F.col("type_ok"))).select(
         "message_id",
         s.alias("samples"),
         F.size(s).alias("_n"),

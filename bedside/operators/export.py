@@ -19,7 +19,7 @@ EXPORT_COLUMNS = ["message_id", "file_name", "csn", "mrn", "units", "samplingRat
 
 
 def with_export_cells(attributed: DataFrame) -> DataFrame:
-    """Add the export cells, ``file_name`` and ``line`` to attributed frames.
+    """Add the export cells, ``file_name``, ``line`` and ``sample_count``.
 
     Expects the columns of ``decode.with_field_defaults``,
     ``decode.with_frame_times`` and the attribution's match columns; the cells
@@ -34,15 +34,13 @@ def with_export_cells(attributed: DataFrame) -> DataFrame:
         "*",
         when_matched(F.coalesce(F.col("mrn"), F.lit(""))).alias("mrn_cell"),
         when_matched(F.col("unit_cell")).alias("units"),
-        when_matched(F.col("sampling_rate_text")).alias("samplingRate"),
+        when_matched(decode.sampling_rate_text()).alias("samplingRate"),
         when_matched(numbers.variant_number_text(F.col(decode.V_TIME))).alias("observationTime"),
-        when_matched(F.coalesce(numbers.samples_text(F.col(decode.V_SAMPLES)), F.lit(""))).alias(
-            "waveformData"
-        ),
+        when_matched(decode.waveform_text()).alias("waveformData"),
         when_matched(
             fx.file_name(times.day_text(F.col("obs_date")), F.col("csn"), F.col("source_name"), F.col("unit_name"))
         ).alias("file_name"),
-        F.size(F.col(decode.V_SAMPLES)).alias("_size"),
+        decode.sample_count().alias("_size"),
     )
     return with_cells.select(
         "*",
@@ -56,7 +54,7 @@ def with_export_cells(attributed: DataFrame) -> DataFrame:
                 F.col("waveformData"),
             )
         ).alias("line"),
-        F.when(F.col(decode.V_SAMPLES).isNotNull(), F.col("_size")).cast("int").alias("sample_count"),
+        F.col("_size").cast("int").alias("sample_count"),
     ).drop("_size")
 
 

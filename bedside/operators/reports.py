@@ -201,10 +201,16 @@ def message_redeliveries(messages: DataFrame) -> DataFrame:
     )
 
 
-def message_field_census(decoded_bodies: DataFrame) -> DataFrame:
+def message_field_census(messages: DataFrame) -> DataFrame:
     """Top-level keys and JSON types of well-formed bodies, with message counts."""
+    body = F.try_parse_json(F.col("value"))
+    is_object = F.col("value").rlike(r"^[ \t\r\n]*\{")
     fields = F.explode(F.try_variant_get(F.col("_body"), "$", "map<string,variant>"))
-    exploded = decoded_bodies.filter(F.col("decode_ok")).select(fields.alias("field_name", "v"))
+    exploded = (
+        messages.select(body.alias("_body"), is_object.alias("_obj"))
+        .filter(F.col("_body").isNotNull() & F.col("_obj"))
+        .select(fields.alias("field_name", "v"))
+    )
     kind = F.schema_of_variant(F.col("v"))
     json_type = (
         F.when(kind == "STRING", "string")

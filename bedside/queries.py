@@ -23,7 +23,9 @@ DEFAULT_ZONE = "UTC"
 
 
 def _messages(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return msg.read_messages(spark, msg.messages_path(tables_dir))
+    return msg.read_messages(
+        spark, msg.messages_path(tables_dir), min_partitions=spark.sparkContext.defaultParallelism
+    )
 
 
 def _tables(spark: SparkSession, tables_dir: str) -> lookup.LookupTables:
@@ -106,10 +108,7 @@ def samples_to_text(spark: SparkSession, tables_dir: str) -> DataFrame:
     from bedside.functions import numbers
 
     decoded = decode.decode_frames(_messages(spark, tables_dir)).filter(F.col("type_ok"))
-    return decoded.select(
-        "message_id",
-        F.coalesce(numbers.samples_text(F.col(decode.V_SAMPLES)), F.lit("")).alias("waveform_data"),
-    )
+    return decoded.select("message_id", decode.waveform_text().alias("waveform_data"))
 
 
 # Visit history
@@ -335,7 +334,7 @@ def message_redeliveries(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def message_field_census(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return reports.message_field_census(decode.decode_frames(_messages(spark, tables_dir)))
+    return reports.message_field_census(_messages(spark, tables_dir))
 
 
 def discharged_bed_attribution(spark: SparkSession, tables_dir: str, zone: str = DEFAULT_ZONE) -> DataFrame:

@@ -16,9 +16,18 @@ def messages_path(tables_dir: str) -> str:
     return f"{tables_dir.rstrip('/')}/waveform_messages.parquet"
 
 
-def read_messages(spark: SparkSession, path: str) -> DataFrame:
-    """Batch read of the feed (Parquet) with the explicit message schema."""
-    return spark.read.schema(schemas.MESSAGES).parquet(path)
+def read_messages(spark: SparkSession, path: str, min_partitions: int | None = None) -> DataFrame:
+    """Batch read of the feed (Parquet) with the explicit message schema.
+
+    With ``min_partitions``, an input that the scan splits into fewer
+    partitions (a small feed in one large row group) is spread round-robin so
+    that decoding uses the whole cluster.  A large feed already scans in many
+    more partitions and is left alone.
+    """
+    df = spark.read.schema(schemas.MESSAGES).parquet(path)
+    if min_partitions and df.rdd.getNumPartitions() < min_partitions:
+        df = df.repartition(min_partitions)
+    return df
 
 
 def read_message_stream(

@@ -106,6 +106,12 @@ SELECT message_id, location_string, probe_time, hospital_visit_id, csn, mrn, nhs
 FROM attributed
 """
 
+STREAM_ATTRIBUTION_SQL = f"""
+WITH {CHECKED_FRAMES}, {ATTRIBUTED}
+SELECT message_id, location_string, probe_time, hospital_visit_id, csn, mrn, valid_from
+FROM attributed
+"""
+
 UNMATCHED_FRAMES_SQL = f"""
 WITH {CHECKED_FRAMES}, {ATTRIBUTED}
 SELECT message_id, location_string, probe_time FROM attributed WHERE hospital_visit_id IS NULL

@@ -355,3 +355,85 @@ def lookback_miss_frames(spark: SparkSession, tables_dir: str, zone: str = DEFAU
         .select("message_id", F.col("location_key").alias("location_string"), "probe_time")
     )
     return reports.lookback_miss_frames(unmatched, _history(spark, tables_dir))
+
+
+# Streaming jobs: the feed is replayed into a folder in arrival order, one
+# slice at a time, and the stream runs with an available-now trigger.
+
+STREAM_SLICES = 4
+
+
+def _stream_setup(spark, tables_dir, label):
+    from bedside.streaming import export as stream
+
+    run = new_run_dir(spark, label)
+    staged = stream.arrival_slices(_messages(spark, tables_dir), f"{run}/staging", STREAM_SLICES)
+    return stream, run, staged
+
+
+def _run_stream_export(spark, tables_dir, zone, refresh_tables, label, restarts=False):
+    stream, run, staged = _stream_setup(spark, tables_dir, label)
+    inbox, ckpt = f"{run}/inbox", f"{run}/checkpoint"
+    out = stream.StreamOutput(f"{run}/out")
+
+    def load_tables():
+        return _tables(spark, tables_dir)
+
+    def run_once(max_files):
+        source = msg.read_message_stream(spark, inbox, max_files_per_trigger=max_files)
+        query = stream.start_stream_export(
+            spark, source, load_tables, out.out_dir, ckpt, zone, refresh_tables=refresh_tables, available_now=True
+        )
+        query.awaitTermination()
+
+    if restarts:
+        # Deliver the feed slice by slice and restart the stream after each,
+        # then once more with nothing new.
+        for k in range(STREAM_SLICES):
+            stream.deliver(staged, k, inbox)
+            run_once(1)
+        run_once(1)
+    else:
+        for k in range(STREAM_SLICES):
+            stream.deliver(staged, k, inbox)
+        run_once(1)
+    return out
+
+
+def waveform_stream_export(spark: SparkSession, tables_dir: str, zone: str = DEFAULT_ZONE) -> DataFrame:
+    """Stream the feed through the export; return the rows it exported."""
+    out = _run_stream_export(spark, tables_dir, zone, False, "stream-export")
+    return out.exports(spark).select(*pipeline.EXPORT_ROW_COLUMNS)
+
+
+def stream_resume(spark: SparkSession, tables_dir: str, zone: str = DEFAULT_ZONE) -> DataFrame:
+    """Stream the feed with a restart after every slice; return the exported rows."""
+    out = _run_stream_export(spark, tables_dir, zone, False, "stream-resume", restarts=True)
+    return out.exports(spark).select(*pipeline.EXPORT_ROW_COLUMNS)
+
+
+def stream_table_refresh(spark: SparkSession, tables_dir: str, zone: str = DEFAULT_ZONE) -> DataFrame:
+    """Stream export that re-reads the lookup tables for every batch."""
+    out = _run_stream_export(spark, tables_dir, zone, True, "stream-refresh")
+    return out.exports(spark).select(*pipeline.EXPORT_ROW_COLUMNS)
+
+
+def stream_daily_rollover(spark: SparkSession, tables_dir: str, zone: str = DEFAULT_ZONE) -> DataFrame:
+    """Each streamed export row with its observation day, arrival day and file."""
+    out = _run_stream_export(spark, tables_dir, zone, False, "stream-rollover")
+    arrival = times.instant_to_local(F.col("received_at"), zone).cast("date")
+    return out.exports(spark).select("message_id", "obs_date", arrival.alias("arrival_date"), "file_name")
+
+
+def stream_attribution(spark: SparkSession, tables_dir: str, zone: str = DEFAULT_ZONE) -> DataFrame:
+    """Stream-static attribution of every valid frame; return what the sink holds."""
+    stream, run, staged = _stream_setup(spark, tables_dir, "stream-attribution")
+    inbox = f"{run}/inbox"
+    for k in range(STREAM_SLICES):
+        stream.deliver(staged, k, inbox)
+    source = msg.read_message_stream(spark, inbox, max_files_per_trigger=1)
+    query = stream.start_stream_attribution(
+        source, _tables(spark, tables_dir), f"{run}/out", f"{run}/checkpoint", zone, available_now=True
+    )
+    query.awaitTermination()
+    return spark.read.parquet(f"{run}/out")

@@ -21,7 +21,6 @@ _MAX_EPOCH = 253402300800 + 86400
 # Second-resolution text of the look-back bounds.
 BOUND_FORMAT = "yyyy-MM-dd:HH:mm:ss"
 
-_EPOCH_NTZ = F.lit("1970-01-01 00:00:00").cast("timestamp_ntz")
 
 
 def epoch_micros(seconds: Column) -> Column:
@@ -42,7 +41,7 @@ def epoch_micros(seconds: Column) -> Column:
 
 def utc_wall_clock(micros: Column) -> Column:
     """Microseconds since the epoch as the UTC wall-clock ``TIMESTAMP_NTZ``."""
-    return F.timestamp_add("MICROSECOND", micros, _EPOCH_NTZ)
+    return F.timestamp_add("MICROSECOND", micros, F.lit("1970-01-01 00:00:00").cast("timestamp_ntz"))
 
 
 def micros_to_local(micros: Column, zone: str) -> Column:

@@ -52,28 +52,29 @@ def classify(messages: DataFrame, index: asof.IntervalIndex, zone: str = "UTC")
 
 # Columns of the written per-run rows table: everything the exports, the
 # quarantine and the reports need, and nothing that must stay private.
-ROW_TABLE_COLUMNS = [
-    "message_id",
-    "received_at",
-    "reject_reason",
-    "file_name",
-    "csn",
-    F.col("mrn_cell").alias("mrn"),
-    "units",
-    "samplingRate",
-    "observationTime",
-    "waveformData",
-    "line",
-    "observation_time",
-    "obs_date",
-    "source_name",
-    "unit_name",
-    "sample_count",
-    F.col("location_key").alias("location_string"),
-    "probe_time",
-    "hospital_visit_id",
-    "channel",
-]
+def _row_table_columns():
+    return [
+        "message_id",
+        "received_at",
+        "reject_reason",
+        "file_name",
+        "csn",
+        F.col("mrn_cell").alias("mrn"),
+        "units",
+        "samplingRate",
+        "observationTime",
+        "waveformData",
+        "line",
+        "observation_time",
+        "obs_date",
+        "source_name",
+        "unit_name",
+        "sample_count",
+        F.col("location_key").alias("location_string"),
+        "probe_time",
+        "hospital_visit_id",
+        "channel",
+    ]
 
 
 # Columns of an export row, as the jobs return them.
@@ -83,7 +84,7 @@ EXPORT_ROW_COLUMNS = ["message_id", "file_name", "csn", "mrn", "units", "samplin
 def row_table(classified: DataFrame) -> DataFrame:
     """Project classified rows for storage; raw bodies kept only for rejects."""
     return classified.select(
-        *ROW_TABLE_COLUMNS,
+        *_row_table_columns(),
         F.when(F.col("outcome") == REJECTED, F.col("value")).alias("value"),
         "outcome",
     )

@@ -8,7 +8,8 @@ making the join an equi-join on ``(key, day)`` with a small range check: a hot
 key is spread over its days, and the bucket table's size is bounded by
 keys x days covered, independent of the number of probes.
 
-The bucket table is materialised with a reliable checkpoint and counted.  It is
+The bucket table is written once as Parquet under the shared checkpoint
+folder, read back and counted (a footer-only count).  It is
 broadcast when its measured size is under ``max_broadcast_bytes``; otherwise both
 sides are shuffled on ``(key, day)`` and adaptive execution splits skewed
 buckets.  Probe rows are never grouped or windowed, so a key holding a third
@@ -64,10 +65,9 @@ def build_index(
     """Bucket, materialise and measure the intervals; pick broadcast or shuffle."""
     buckets = day_buckets(intervals, key, start, end, stop)
     if materialize:
-        from bedside.session import checkpoint_root
+        from bedside.session import materialize
 
-        checkpoint_root(buckets.sparkSession)
-        buckets = buckets.checkpoint(eager=True)
+        buckets = materialize(buckets, "interval-index")
         rows = buckets.count()
         broadcast = rows * BUCKET_ROW_BYTES <= max_broadcast_bytes
     else:

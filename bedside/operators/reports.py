@@ -265,7 +265,9 @@ def discharged_bed_attribution(
     matched: DataFrame, stays: DataFrame, max_broadcast_bytes: int = asof.DEFAULT_MAX_BROADCAST_BYTES
 ) -> DataFrame:
     """Matched frames whose chosen visit was not in that bed at the probe time."""
-    stays = stays.checkpoint(eager=True)
+    from bedside.session import materialize
+
+    stays = materialize(stays, "visit-bed-stays")
     rows = stays.count()
     right = F.broadcast(stays) if rows * 400 <= max_broadcast_bytes else stays
     joined = matched.join(right, ["hospital_visit_id", "location_string"], "left")

@@ -51,3 +51,15 @@ def new_run_dir(spark: SparkSession, label: str) -> str:
 def apply_recommended_conf(spark: SparkSession) -> None:
     for key, value in RECOMMENDED_CONF.items():
         spark.conf.set(key, value)
+
+
+def materialize(df, label: str):
+    """Write ``df`` once as Parquet under the shared checkpoint folder and read it back.
+
+    Cuts the lineage (a lost executor re-reads the table instead of
+    recomputing it) and makes a cheap, exact row count possible.
+    """
+    spark = df.sparkSession
+    path = new_run_dir(spark, label)
+    df.write.parquet(path)
+    return spark.read.parquet(path)

@@ -26,6 +26,8 @@ from pyspark.sql import functions as F
 # Rough bytes per bucket row (key text, day, three times, ids and names).
 BUCKET_ROW_BYTES = 200
 DEFAULT_MAX_BROADCAST_BYTES = 128 * 1024 * 1024
+# Ways a hot bed-day is split when the buckets are shuffled rather than broadcast.
+DEFAULT_SALT = 16
 
 
 @dataclass(frozen=True)
@@ -76,18 +78,31 @@ def build_index(
     return IntervalIndex(buckets, rows, broadcast, key, start, end, stop)
 
 
-def asof_join(probes: DataFrame, probe_key: str, probe_time: str, index: IntervalIndex) -> DataFrame:
+def asof_join(
+    probes: DataFrame, probe_key: str, probe_time: str, index: IntervalIndex, salt: int = DEFAULT_SALT
+) -> DataFrame:
     """Left-join each probe to the interval of its key that contains its time.
 
     Probe rows are kept one for one (duplicates stay duplicated); interval
     columns are null where nothing matches, including for a null key.
+
+    When the bucket table is too large to broadcast, a bed-day holding a large
+    share of the probes is split ``salt`` ways: each probe gets a salt from a
+    hash of its first columns, and each bucket row is repeated once per salt,
+    so the hot bed-day is spread over ``salt`` shuffle partitions.  Adaptive
+    skew-join splitting then handles what remains.
     """
     b = index.buckets
+    salted = not index.broadcast and salt > 1
+    if salted:
+        b = b.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(salt - 1))))
     right = F.broadcast(b) if index.broadcast else b
     # Probes without a time still pass through the join, unmatched; their bucket
     # day is spread by hash so that they do not all meet in one shuffle partition.
     spread = F.date_add(F.lit("1900-01-01").cast("date"), F.pmod(F.xxhash64(*probes.columns[:3]), F.lit(3650)).cast("int"))
     left = probes.withColumn("_probe_day", F.coalesce(F.col(probe_time).cast("date"), spread))
+    if salted:
+        left = left.withColumn("_salt", F.pmod(F.xxhash64(*probes.columns[:3]), F.lit(salt)).cast("int"))
     t = left[probe_time]
     cond = (
         (left[probe_key] == right[index.key])
@@ -96,8 +111,10 @@ def asof_join(probes: DataFrame, probe_key: str, probe_time: str, index: Interva
         & (right[index.end].isNull() | (t < right[index.end]))
         & (t <= right[index.stop])
     )
+    if salted:
+        cond = cond & (left["_salt"] == right["_salt"])
     joined = left.join(right, cond, "left")
-    drop = {index.key, "_day"} if index.key != probe_key else {"_day"}
+    drop = {index.key, "_day", "_salt"} if index.key != probe_key else {"_day", "_salt"}
     keep = [left[c] for c in probes.columns] + [
         right[c] for c in b.columns if c not in drop and c not in probes.columns
     ]

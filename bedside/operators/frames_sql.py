@@ -52,6 +52,14 @@ checked AS (
   FROM timed),
 valid AS (
   SELECT *, make_timestamp(obs_us) AS local_time,
+         coalesce(json_extract_string(value, '$.sourceSystem'), 'None') AS source_name,
+         CASE WHEN json_type(value, '$.unit') IS NULL THEN ''
+              WHEN json_type(value, '$.unit') = 'NULL' THEN 'None'
+              ELSE json_extract_string(value, '$.unit') END AS unit_name,
+         CASE WHEN json_type(value, '$.sourceStreamId') = 'VARCHAR'
+              THEN json_extract_string(value, '$.sourceStreamId') END AS channel,
+         CASE WHEN json_type(value, '$.numericValues.value') = 'ARRAY'
+              THEN json_array_length(value, '$.numericValues.value') END AS sample_count,
          make_timestamp(obs_us - ((obs_us % 1000000) + 1000000) % 1000000) AS probe_time
   FROM checked WHERE reject_reason IS NULL)"""
 
@@ -62,11 +70,13 @@ latest AS (
   QUALIFY row_number() OVER (PARTITION BY location_string, valid_from ORDER BY hospital_visit_id DESC) = 1),
 matched AS (
   SELECT f.message_id, f.received_at, f.location_key, f.probe_time, f.local_time, f.observation_time,
+         f.obs_us, f.source_name, f.unit_name, f.channel, f.sample_count,
          l.hospital_visit_id, l.csn, l.mrn, l.nhs_number, l.valid_from
   FROM valid f ASOF LEFT JOIN latest l
     ON f.location_key = l.location_string AND f.probe_time >= l.valid_from),
 attributed AS (
   SELECT message_id, received_at, location_key AS location_string, probe_time, local_time, observation_time,
+         obs_us, source_name, unit_name, channel, sample_count,
          CAST(local_time AS DATE) AS obs_date,
          CASE WHEN ok THEN hospital_visit_id END AS hospital_visit_id,
          CASE WHEN ok THEN csn END AS csn,
@@ -75,6 +85,12 @@ attributed AS (
          CASE WHEN ok THEN valid_from END AS valid_from
   FROM (SELECT *, coalesce(valid_from + INTERVAL 364 DAY >= probe_time, false) AS ok FROM matched))"""
 
+EXPORTED = """
+exported AS (
+  SELECT *, coalesce(mrn, '') AS mrn_cell,
+         strftime(local_time, '%Y-%m-%d') || '.' || csn || '.' || source_name || '.' || unit_name || '.csv' AS file_name
+  FROM attributed WHERE hospital_visit_id IS NOT NULL)"""
+
 TIME_VALIDATE_SQL = f"""
 WITH {CHECKED_FRAMES}
 SELECT message_id, CASE WHEN decode_ok AND type_ok THEN observation_time END AS observation_time, reject_reason
@@ -170,3 +186,72 @@ SELECT field_name,
        count(*) AS messages
 FROM fields GROUP BY ALL
 """
+
+EXPORT_FILE_NAME_SQL = f"WITH {CHECKED_FRAMES}, {ATTRIBUTED}, {EXPORTED} SELECT message_id, file_name FROM exported"
+
+SOURCE_UNIT_DAILY_VOLUME_SQL = f"""
+WITH {CHECKED_FRAMES}, {ATTRIBUTED}, {EXPORTED}
+SELECT obs_date, source_name, unit_name, count(*) AS frames, sum(coalesce(sample_count, 0)) AS samples,
+       count(DISTINCT csn) AS encounters
+FROM exported GROUP BY ALL
+"""
+
+ENCOUNTER_SIGNAL_SUMMARY_SQL = f"""
+WITH {CHECKED_FRAMES}, {ATTRIBUTED}, {EXPORTED}
+SELECT csn, max(mrn_cell) AS mrn, count(*) AS frames, sum(coalesce(sample_count, 0)) AS samples,
+       count(DISTINCT obs_date) AS days, count(DISTINCT source_name) AS sources,
+       count(DISTINCT unit_name) AS units, min(observation_time) AS first_time, max(observation_time) AS last_time
+FROM exported GROUP BY csn
+"""
+
+EXPORT_FILE_MANIFEST_SQL = f"""
+WITH {CHECKED_FRAMES}, {ATTRIBUTED}, {EXPORTED}
+SELECT file_name, any_value(obs_date) AS obs_date, any_value(csn) AS csn, any_value(source_name) AS source_name,
+       any_value(unit_name) AS unit_name, count(*) AS row_count, sum(coalesce(sample_count, 0)) AS sample_count,
+       min(observation_time) AS first_time, max(observation_time) AS last_time, count(DISTINCT mrn_cell) AS mrn_count
+FROM exported GROUP BY file_name
+"""
+
+LATE_FRAME_REPORT_SQL = f"""
+WITH {CHECKED_FRAMES}, {ATTRIBUTED}, {EXPORTED}
+SELECT obs_date, count(*) AS frames,
+       count(*) FILTER (WHERE CAST(timezone('UTC', received_at) AS DATE) > obs_date) AS late_frames,
+       max((epoch_us(received_at) - obs_us) / 1e6) AS max_delay_seconds
+FROM exported GROUP BY obs_date
+"""
+
+INTERLEAVED_CHANNEL_FILES_SQL = f"""
+WITH {CHECKED_FRAMES}, {ATTRIBUTED}, {EXPORTED}
+SELECT file_name, count(DISTINCT channel) AS channels,
+       list_sort(array_agg(DISTINCT channel) FILTER (WHERE channel IS NOT NULL)) AS channel_list,
+       count(*) AS rows
+FROM exported GROUP BY file_name HAVING count(DISTINCT channel) >= 2
+"""
+
+DISCHARGED_BED_ATTRIBUTION_SQL = f"""
+WITH {CHECKED_FRAMES}, {ATTRIBUTED},
+stays AS (
+  SELECT lv.hospital_visit_id, b.location_string, lv.admission_datetime AS a, lv.discharge_datetime AS d
+  FROM location_visit lv JOIN bed_location b ON lv.location_id = b.location_id)
+SELECT x.message_id, x.location_string, x.probe_time, x.hospital_visit_id, x.csn,
+       (SELECT max(s.d) FROM stays s
+        WHERE s.hospital_visit_id = x.hospital_visit_id AND s.location_string = x.location_string
+          AND s.d < x.probe_time) AS last_discharge
+FROM attributed x
+WHERE x.hospital_visit_id IS NOT NULL
+  AND NOT EXISTS (SELECT 1 FROM stays s
+                  WHERE s.hospital_visit_id = x.hospital_visit_id AND s.location_string = x.location_string
+                    AND s.a <= x.probe_time AND (s.d IS NULL OR x.probe_time <= s.d))
+"""
+
+SAMPLE_EXTRACT_SQL = f"""
+WITH {CHECKED_FRAMES},
+samples AS (
+  SELECT message_id,
+         CASE WHEN json_type(value, '$.numericValues.value') = 'ARRAY'
+              THEN CAST(json_extract(value, '$.numericValues.value') AS DOUBLE[]) END AS samples
+  FROM checked WHERE type_ok)
+SELECT message_id, samples, CAST(len(samples) AS INTEGER) AS sample_count,
+       CAST(len(list_filter(samples, lambda x: x IS NULL)) AS INTEGER) AS null_samples
+FROM samples
+"""

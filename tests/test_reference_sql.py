@@ -34,6 +34,14 @@ CHECKS = {
     "reject_summary_by_day": frames_sql.REJECT_SUMMARY_BY_DAY_SQL,
     "lookback_miss_frames": frames_sql.LOOKBACK_MISS_FRAMES_SQL,
     "message_field_census": frames_sql.MESSAGE_FIELD_CENSUS_SQL,
+    "export_file_name": frames_sql.EXPORT_FILE_NAME_SQL,
+    "source_unit_daily_volume": frames_sql.SOURCE_UNIT_DAILY_VOLUME_SQL,
+    "encounter_signal_summary": frames_sql.ENCOUNTER_SIGNAL_SUMMARY_SQL,
+    "export_file_manifest": frames_sql.EXPORT_FILE_MANIFEST_SQL,
+    "late_frame_report": frames_sql.LATE_FRAME_REPORT_SQL,
+    "interleaved_channel_files": frames_sql.INTERLEAVED_CHANNEL_FILES_SQL,
+    "discharged_bed_attribution": frames_sql.DISCHARGED_BED_ATTRIBUTION_SQL,
+    "sample_extract": frames_sql.SAMPLE_EXTRACT_SQL,
 }
 
 

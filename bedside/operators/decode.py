@@ -198,9 +198,22 @@ def sampling_rate_text() -> Column:
     return F.coalesce(numbers.variant_number_text(F.col(V_RATE)), F.lit(""))
 
 
+# A JSON number that is a negative zero, such as -0.0 (the variant keeps no sign for it).
+_NEGATIVE_ZERO = r"-0(\.0*)?([eE][-+]?[0-9]+)?[^0-9.eE]"
+_SAMPLE_TOKENS = "struct<numericValues: struct<value: array<string>>>"
+
+
 def waveform_text() -> Column:
-    """``''`` when there are no samples, else the bracketed sample list."""
-    return F.coalesce(numbers.variant_samples_text(F.col(V_VALUES)), F.lit(""))
+    """``''`` when there are no samples, else the bracketed sample list.
+
+    Bodies holding a negative zero are re-read with the samples as token text,
+    which keeps the sign; all others print from the variant.
+    """
+    tokens = F.from_json(F.col("value"), _SAMPLE_TOKENS)["numericValues"]["value"]
+    text = F.when(F.col("value").rlike(_NEGATIVE_ZERO), numbers.samples_text(tokens)).otherwise(
+        numbers.variant_samples_text(F.col(V_VALUES))
+    )
+    return F.coalesce(text, F.lit(""))
 
 
 def sample_count() -> Column:

@@ -12,7 +12,9 @@ import json
 
 import pytest
 
-from bedside import queries
+from bedside.operators import attribution
+from bedside.plans import pipeline
+from bedside.sources import lookup, messages as msg
 
 
 def python_cells(body: str, csn: str, mrn):
@@ -38,23 +40,14 @@ def python_cells(body: str, csn: str, mrn):
 @pytest.mark.parametrize("dataset", ["sf0.01", "odd"])
 def test_lines_and_names_match_python(spark, data_root, dataset):
     d = f"{data_root}/{dataset}"
-    matches = {}
-    for r in queries.asof_attribution(spark, d).filter("hospital_visit_id IS NOT NULL").collect():
-        matches.setdefault(r.message_id, (r.csn, r.mrn))
-    bodies = {}
-    for r in queries.frame_source(spark, d).collect():
-        bodies.setdefault(r.message_id, set()).add(r.value)
-    lines = queries.csv_line(spark, d).collect()
-    names = {r.message_id: r.file_name for r in queries.export_file_name(spark, d).collect()}
-    assert len(lines) > 0
-    checked = 0
-    for r in lines:
-        csn, mrn = matches[r.message_id]
-        options = [python_cells(b, csn, mrn) for b in bodies[r.message_id] if _exportable(b)]
-        assert any(line == r.line for line, _ in options), (r.line, options)
-        assert any(name == names[r.message_id] for _, name in options), (names[r.message_id], options)
-        checked += 1
-    assert checked == len(lines)
+    index = attribution.visit_index(lookup.read_lookup_tables(spark, d))
+    classified = pipeline.classify(msg.read_messages(spark, msg.messages_path(d)), index)
+    rows = classified.filter("reject_reason IS NULL").select("value", "csn", "mrn", "line", "file_name").collect()
+    assert rows
+    for r in rows:
+        assert _exportable(r.value)
+        line, name = python_cells(r.value, r.csn, r.mrn)
+        assert (r.line, r.file_name) == (line, name)
 
 
 def _exportable(body: str) -> bool:

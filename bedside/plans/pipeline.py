@@ -64,7 +64,6 @@ def _row_table_columns():
         "samplingRate",
         "observationTime",
         "waveformData",
-        "line",
         "observation_time",
         "obs_date",
         "source_name",

@@ -24,7 +24,7 @@ DEFAULT_ZONE = "UTC"
 
 def _messages(spark: SparkSession, tables_dir: str) -> DataFrame:
     return msg.read_messages(
-        spark, msg.messages_path(tables_dir), min_partitions=spark.sparkContext.defaultParallelism
+        spark, msg.messages_path(tables_dir), min_partitions=2 * spark.sparkContext.defaultParallelism
     )
 
 

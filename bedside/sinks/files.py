@@ -87,11 +87,15 @@ def _file_writer(root: str):
 def write_named_files(exports: DataFrame, out_dir: str, partitions: int | None = None) -> DataFrame:
     """Write one file per ``file_name`` into ``out_dir``; return the manifest.
 
-    ``exports`` needs ``file_name``, ``observation_time`` and ``line``.  The
-    returned DataFrame is lazy: writing happens when it is evaluated, so callers
+    ``exports`` needs ``file_name``, ``observation_time`` and either ``line``
+    or the six export cells (the line is then encoded here).  The returned
+    DataFrame is lazy: writing happens when it is evaluated, so callers
     usually persist it as a table (see ``plans.batch``).
     """
-    rows = exports.select("file_name", "observation_time", "line")
+    from bedside.functions.export import csv_line
+
+    line = F.col("line") if "line" in exports.columns else csv_line()
+    rows = exports.select("file_name", "observation_time", line.alias("line"))
     shuffled = rows.repartition(partitions, "file_name") if partitions else rows.repartition("file_name")
     ordered = shuffled.sortWithinPartitions("file_name", "observation_time", "line")
     return ordered.select("file_name", "line").mapInPandas(_file_writer(out_dir), schemas.FILE_MANIFEST)
@@ -105,8 +109,11 @@ def write_partitioned_csv(rows: DataFrame, out_dir: str, mode: str = "append") -
     hold copies of the keys; the true values stay in the row, so a CSN ``007``
     reads back as ``007``.
     """
+    from bedside.functions.export import csv_line
+
+    line = F.col("line") if "line" in rows.columns else csv_line()
     keyed = rows.select(
-        F.regexp_replace(F.col("line"), r"\r\n$", "").alias("value"),
+        F.regexp_replace(line, r"\r\n$", "").alias("value"),
         F.col("obs_date").cast("string").alias("obs_date"),
         F.col("csn").alias("csn_key"),
         F.col("source_name").alias("source_key"),

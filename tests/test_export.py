@@ -7,6 +7,7 @@ import os
 import cases
 from pyspark.sql import functions as F
 
+from bedside.functions.export import csv_line
 from bedside.plans import batch
 from bedside.sinks import files
 from bedside.sources import lookup, messages as msg
@@ -64,7 +65,8 @@ def test_rerun_gives_same_bytes(spark, scratch, data_root):
     assert counts["input_rows"] == sum(v for k, v in counts.items() if k != "input_rows")
     assert first.exports.count() == second.exports.count() == counts["exported_rows"]
     # Each file holds exactly its rows' lines, ordered by time then text.
-    rows = first.rows.filter(F.col("outcome") == "exported").select("file_name", "observation_time", "line").collect()
+    exported = first.rows.filter(F.col("outcome") == "exported")
+    rows = exported.select("file_name", "observation_time", csv_line().alias("line")).collect()
     by_file = {}
     for r in rows:
         by_file.setdefault(r.file_name, []).append((r.observation_time, r.line))

@@ -10,7 +10,8 @@ from bedside.streaming import export as stream
 
 
 def export_rows(df):
-    return sorted(tuple(r) for r in df.select("message_id", "file_name", "line").collect())
+    cols = ["message_id", "file_name", "csn", "mrn", "units", "samplingRate", "observationTime", "waveformData"]
+    return sorted(tuple(r) for r in df.select(*cols).collect())
 
 
 def test_stream_with_restarts_equals_batch(spark, scratch, data_root):

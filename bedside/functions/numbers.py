@@ -154,9 +154,14 @@ def variant_samples_text(values: Column) -> Column:
 def samples_text(tokens: Column) -> Column:
     """``[a, b, None]`` list text of an array of number tokens (``from_json`` text).
 
-    Null for a null array, ``[]`` for an empty one.
+    Null for a null array, ``[]`` for an empty one.  When no token is in
+    E-notation or longer than 16 characters, every token already prints as
+    Python prints it and the joined text is the answer; other lists are
+    printed token by token.
     """
-    joined = F.array_join(F.transform(tokens, token_number_text), ", ", "None")
+    plain = F.array_join(tokens, ", ", "None")
+    simple = ~plain.contains("E") & ~plain.rlike(r"[0-9.]{17}")
+    joined = F.when(simple, plain).otherwise(F.array_join(F.transform(tokens, token_number_text), ", ", "None"))
     return F.when(tokens.isNull(), _lit(None).cast("string")).otherwise(
         F.concat(_lit("["), joined, _lit("]"))
     )

@@ -198,28 +198,31 @@ def sampling_rate_text() -> Column:
     return F.coalesce(numbers.variant_number_text(F.col(V_RATE)), F.lit(""))
 
 
-# A JSON number that is a negative zero, such as -0.0 (the variant keeps no sign for it).
-_NEGATIVE_ZERO = r"-0(\.0*)?([eE][-+]?[0-9]+)?[^0-9.eE]"
-_SAMPLE_TOKENS = "struct<numericValues: struct<value: array<string>>>"
+SAMPLE_TOKENS = "struct<numericValues: struct<value: array<string>>>"
+T_SAMPLES = "_sample_tokens"
 
 
-def waveform_text() -> Column:
-    """``''`` when there are no samples, else the bracketed sample list.
+def with_sample_tokens(frames: DataFrame, where: Column | None = None) -> DataFrame:
+    """Add ``_sample_tokens``: the samples of well-typed bodies as token text.
 
-    Bodies holding a negative zero are re-read with the samples as token text,
-    which keeps the sign; all others print from the variant.
+    Integer tokens keep their digits and other numbers come as Java prints
+    their doubles, so ``24.0`` stays distinct from ``24`` and ``-0.0`` keeps its
+    sign.  Kept as its own column so the narrow parse runs once per row, and
+    only where ``where`` holds (for example, matched frames).
     """
-    tokens = F.from_json(F.col("value"), _SAMPLE_TOKENS)["numericValues"]["value"]
-    text = F.when(F.col("value").rlike(_NEGATIVE_ZERO), numbers.samples_text(tokens)).otherwise(
-        numbers.variant_samples_text(F.col(V_VALUES))
-    )
-    return F.coalesce(text, F.lit(""))
+    cond = F.col("type_ok") if where is None else F.col("type_ok") & where
+    parsed = F.from_json(F.col("value"), SAMPLE_TOKENS)["numericValues"]["value"]
+    return frames.withColumn(T_SAMPLES, F.when(cond, parsed))
+
+
+def waveform_text() -> Column:
+    """``''`` when there are no samples, else the bracketed sample list."""
+    return F.coalesce(numbers.samples_text(F.col(T_SAMPLES)), F.lit(""))
 
 
 def sample_count() -> Column:
     """Number of samples including nulls; null when there is no list."""
-    values = F.col(V_VALUES)
-    return F.when(~(values.isNull() | F.is_variant_null(values)), F.json_array_length(F.to_json(values)))
+    return F.when(F.col(T_SAMPLES).isNotNull(), F.size(F.col(T_SAMPLES)))
 
 
 def field_defaults(decoded: DataFrame) -> DataFrame:

@@ -30,7 +30,8 @@ def with_export_cells(attributed: DataFrame) -> DataFrame:
     def when_matched(c):
         return F.when(matched, c)
 
-    with_cells = attributed.select(
+    with_tokens = decode.with_sample_tokens(attributed, matched)
+    with_cells = with_tokens.select(
         "*",
         when_matched(F.coalesce(F.col("mrn"), F.lit(""))).alias("mrn_cell"),
         when_matched(F.col("unit_cell")).alias("units"),
@@ -55,7 +56,7 @@ def with_export_cells(attributed: DataFrame) -> DataFrame:
             )
         ).alias("line"),
         F.col("_size").cast("int").alias("sample_count"),
-    ).drop("_size")
+    ).drop("_size", decode.T_SAMPLES)
 
 
 def export_row(cells: DataFrame) -> DataFrame:

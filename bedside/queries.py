@@ -107,7 +107,7 @@ def observation_day(spark: SparkSession, tables_dir: str, zone: str = DEFAULT_ZO
 def samples_to_text(spark: SparkSession, tables_dir: str) -> DataFrame:
     from bedside.functions import numbers
 
-    decoded = decode.decode_frames(_messages(spark, tables_dir)).filter(F.col("type_ok"))
+    decoded = decode.with_sample_tokens(decode.decode_frames(_messages(spark, tables_dir)).filter(F.col("type_ok")))
     return decoded.select("message_id", decode.waveform_text().alias("waveform_data"))
 
 

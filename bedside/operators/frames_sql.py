@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) for the frame and attribution jobs.
+"""Expected-result SQL (DuckDB dialect) for the frame and attribution jobs.
 
 Each constant states in plain SQL what the DataFrame job of the same name in
 ``bedside.queries`` returns for the default zone (UTC), over views named after

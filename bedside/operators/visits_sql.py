@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) for the visit-history jobs.
+"""Expected-result SQL (DuckDB dialect) for the visit-history jobs.
 
 Each constant states in plain SQL what the DataFrame job of the same name in
 ``bedside.queries`` returns, over views named after the tables.  The tests run

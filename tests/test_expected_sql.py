@@ -1,4 +1,4 @@
-"""Every job that has reference SQL returns the same rows as DuckDB does."""
+"""Every job that has expected-result SQL returns the same rows as DuckDB does."""
 
 import pytest
 
@@ -47,7 +47,7 @@ CHECKS = {
 
 @pytest.mark.parametrize("dataset", ["sf0.001", "odd"])
 @pytest.mark.parametrize("name", sorted(CHECKS))
-def test_job_equals_reference_sql(spark, data_root, dataset, name):
+def test_job_equals_expected_sql(spark, data_root, dataset, name):
     d = f"{data_root}/{dataset}"
     spark_rows, duck_rows = oracle.compare(getattr(queries, name)(spark, d), oracle.duck(d), CHECKS[name])
     assert spark_rows == duck_rows

@@ -1,7 +1,7 @@
 """Export cells, lines and file names against a plain-Python rendering.
 
 The Python side parses each body with ``json``, prints numbers with ``repr``
-and encodes lines with the ``csv`` module, as the single-process exporter
+and encodes lines with the ``csv`` module, as a plain Python exporter
 does; it takes the patient match from the attribution job.
 """
 

@@ -255,3 +255,11 @@ SELECT message_id, samples, CAST(len(samples) AS INTEGER) AS sample_count,
        CAST(len(list_filter(samples, lambda x: x IS NULL)) AS INTEGER) AS null_samples
 FROM samples
 """
+
+# Exact distinct counts; the job's sketches must equal them below 100 and stay within 10 % above.
+APPROX_ENCOUNTERS_BY_DAY_SQL = f"""
+WITH {CHECKED_FRAMES}, {ATTRIBUTED}, {EXPORTED}
+SELECT obs_date, count(*) AS frames, count(DISTINCT csn) AS encounters_est,
+       count(DISTINCT CASE WHEN mrn_cell <> '' THEN mrn_cell END) AS patients_est
+FROM exported GROUP BY obs_date
+"""

@@ -42,6 +42,7 @@ CHECKS = {
     "interleaved_channel_files": frames_sql.INTERLEAVED_CHANNEL_FILES_SQL,
     "discharged_bed_attribution": frames_sql.DISCHARGED_BED_ATTRIBUTION_SQL,
     "sample_extract": frames_sql.SAMPLE_EXTRACT_SQL,
+    "approx_encounters_by_day": frames_sql.APPROX_ENCOUNTERS_BY_DAY_SQL,
 }
 
 

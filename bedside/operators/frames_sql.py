@@ -11,6 +11,27 @@ from bedside.operators.visits_sql import DISTINCT_VISITS, VISIT_HISTORY
 _NUMBER = "('NULL', 'BIGINT', 'UBIGINT', 'DOUBLE')"
 _TEXT = "('NULL', 'VARCHAR')"
 
+def _number_text(path: str, missing: str = "''") -> str:
+    """Python-style text of the JSON number at ``path`` (DuckDB prints doubles as repr does)."""
+    return (
+        f"CASE json_type(value, '{path}') WHEN 'DOUBLE' THEN CAST(CAST(json_extract(value, '{path}') AS DOUBLE) AS VARCHAR) "
+        f"WHEN 'BIGINT' THEN CAST(json_extract(value, '{path}') AS VARCHAR) "
+        f"WHEN 'UBIGINT' THEN CAST(json_extract(value, '{path}') AS VARCHAR) ELSE {missing} END"
+    )
+
+
+_WAVEFORM_TEXT = (
+    "CASE WHEN json_type(value, '$.numericValues.value') = 'ARRAY' THEN '[' || array_to_string("
+    "list_transform(json_extract(value, '$.numericValues.value[*]'), lambda x: CASE json_type(x) "
+    "WHEN 'NULL' THEN 'None' WHEN 'DOUBLE' THEN CAST(CAST(x AS DOUBLE) AS VARCHAR) ELSE CAST(x AS VARCHAR) END), ', ') "
+    "|| ']' ELSE '' END"
+)
+
+
+def _cell(c: str) -> str:
+    return f"""CASE WHEN regexp_matches({c}, '[,"\r\n]') THEN '"' || replace({c}, '"', '""') || '"' ELSE {c} END"""
+
+
 CHECKED_FRAMES = f"""
 raw AS (
   SELECT message_id, received_at, value,
@@ -60,6 +81,10 @@ valid AS (
               THEN json_extract_string(value, '$.sourceStreamId') END AS channel,
          CASE WHEN json_type(value, '$.numericValues.value') = 'ARRAY'
               THEN json_array_length(value, '$.numericValues.value') END AS sample_count,
+         coalesce(json_extract_string(value, '$.unit'), '') AS unit_cell,
+         {_number_text('$.samplingRate')} AS sampling_rate_text,
+         {_number_text('$.observationTime')} AS time_text,
+         {_WAVEFORM_TEXT} AS waveform_data,
          make_timestamp(obs_us - ((obs_us % 1000000) + 1000000) % 1000000) AS probe_time
   FROM checked WHERE reject_reason IS NULL)"""
 
@@ -71,12 +96,14 @@ latest AS (
 matched AS (
   SELECT f.message_id, f.received_at, f.location_key, f.probe_time, f.local_time, f.observation_time,
          f.obs_us, f.source_name, f.unit_name, f.channel, f.sample_count,
+         f.unit_cell, f.sampling_rate_text, f.time_text, f.waveform_data,
          l.hospital_visit_id, l.csn, l.mrn, l.nhs_number, l.valid_from
   FROM valid f ASOF LEFT JOIN latest l
     ON f.location_key = l.location_string AND f.probe_time >= l.valid_from),
 attributed AS (
   SELECT message_id, received_at, location_key AS location_string, probe_time, local_time, observation_time,
          obs_us, source_name, unit_name, channel, sample_count,
+         unit_cell, sampling_rate_text, time_text, waveform_data,
          CAST(local_time AS DATE) AS obs_date,
          CASE WHEN ok THEN hospital_visit_id END AS hospital_visit_id,
          CASE WHEN ok THEN csn END AS csn,
@@ -85,10 +112,13 @@ attributed AS (
          CASE WHEN ok THEN valid_from END AS valid_from
   FROM (SELECT *, coalesce(valid_from + INTERVAL 364 DAY >= probe_time, false) AS ok FROM matched))"""
 
-EXPORTED = """
+EXPORTED = f"""
 exported AS (
   SELECT *, coalesce(mrn, '') AS mrn_cell,
-         strftime(local_time, '%Y-%m-%d') || '.' || csn || '.' || source_name || '.' || unit_name || '.csv' AS file_name
+         strftime(local_time, '%Y-%m-%d') || '.' || csn || '.' || source_name || '.' || unit_name || '.csv' AS file_name,
+         {_cell('csn')} || ',' || {_cell("coalesce(mrn, '')")} || ',' || {_cell('unit_cell')} || ','
+           || {_cell('sampling_rate_text')} || ',' || {_cell('time_text')} || ',' || {_cell('waveform_data')}
+           || chr(13) || chr(10) AS line
   FROM attributed WHERE hospital_visit_id IS NOT NULL)"""
 
 TIME_VALIDATE_SQL = f"""
@@ -263,3 +293,61 @@ SELECT obs_date, count(*) AS frames, count(DISTINCT csn) AS encounters_est,
        count(DISTINCT CASE WHEN mrn_cell <> '' THEN mrn_cell END) AS patients_est
 FROM exported GROUP BY obs_date
 """
+
+EXPORT_ROW_SQL = f"""
+WITH {CHECKED_FRAMES}, {ATTRIBUTED}, {EXPORTED}
+SELECT message_id, csn, mrn_cell AS mrn, unit_cell AS units, sampling_rate_text AS "samplingRate",
+       time_text AS "observationTime", waveform_data AS "waveformData"
+FROM exported
+"""
+
+WAVEFORM_BATCH_EXPORT_SQL = f"""
+WITH {CHECKED_FRAMES}, {ATTRIBUTED}, {EXPORTED}
+SELECT message_id, file_name, csn, mrn_cell AS mrn, unit_cell AS units, sampling_rate_text AS "samplingRate",
+       time_text AS "observationTime", waveform_data AS "waveformData"
+FROM exported
+"""
+
+CSV_LINE_SQL = f"WITH {CHECKED_FRAMES}, {ATTRIBUTED}, {EXPORTED} SELECT message_id, line FROM exported"
+
+# The default patient: most export rows, ties to the smallest record number.
+PATIENT_WAVEFORM_EXTRACT_SQL = f"""
+WITH {CHECKED_FRAMES}, {ATTRIBUTED}, {EXPORTED},
+top AS (SELECT mrn_cell FROM exported WHERE mrn_cell <> '' GROUP BY mrn_cell ORDER BY count(*) DESC, mrn_cell LIMIT 1)
+SELECT message_id, file_name, csn, mrn_cell AS mrn, unit_cell AS units, sampling_rate_text AS "samplingRate",
+       time_text AS "observationTime", waveform_data AS "waveformData"
+FROM exported
+WHERE mrn_cell = (SELECT mrn_cell FROM top) AND obs_date BETWEEN DATE '2024-01-01' AND DATE '2024-03-31'
+"""
+
+SAMPLES_TO_TEXT_SQL = f"""
+WITH {CHECKED_FRAMES}
+SELECT message_id, {_WAVEFORM_TEXT} AS waveform_data FROM typed WHERE type_ok
+"""
+
+FIELD_DEFAULTS_SQL = f"""
+WITH {CHECKED_FRAMES}
+SELECT message_id,
+       CASE WHEN json_type(value, '$.mappedLocationString') IS NULL THEN 'unknown'
+            ELSE json_extract_string(value, '$.mappedLocationString') END AS location_string,
+       coalesce(json_extract_string(value, '$.sourceSystem'), 'None') AS source_name,
+       coalesce(json_extract_string(value, '$.unit'), '') AS unit_cell,
+       CASE WHEN json_type(value, '$.unit') IS NULL THEN ''
+            WHEN json_type(value, '$.unit') = 'NULL' THEN 'None'
+            ELSE json_extract_string(value, '$.unit') END AS unit_name,
+       {_number_text('$.samplingRate')} AS sampling_rate_text
+FROM typed WHERE type_ok
+"""
+
+FRAME_DECODE_SQL = f"""
+WITH {CHECKED_FRAMES}
+SELECT message_id, decode_ok, type_ok,
+       CASE WHEN type_ok THEN json_extract_string(value, '$.mappedLocationString') END AS location_string,
+       CASE WHEN type_ok THEN CAST(json_extract_string(value, '$.observationTime') AS DOUBLE) END AS observation_time,
+       CASE WHEN type_ok THEN json_extract_string(value, '$.sourceSystem') END AS source_system,
+       CASE WHEN type_ok THEN json_extract_string(value, '$.unit') END AS unit,
+       CASE WHEN type_ok THEN CAST(json_extract_string(value, '$.samplingRate') AS DOUBLE) END AS sampling_rate,
+       CASE WHEN type_ok AND json_type(value, '$.numericValues.value') = 'ARRAY'
+            THEN CAST(json_extract(value, '$.numericValues.value') AS DOUBLE[]) END AS samples
+FROM typed
+"""

@@ -43,6 +43,13 @@ CHECKS = {
     "discharged_bed_attribution": frames_sql.DISCHARGED_BED_ATTRIBUTION_SQL,
     "sample_extract": frames_sql.SAMPLE_EXTRACT_SQL,
     "approx_encounters_by_day": frames_sql.APPROX_ENCOUNTERS_BY_DAY_SQL,
+    "export_row": frames_sql.EXPORT_ROW_SQL,
+    "csv_line": frames_sql.CSV_LINE_SQL,
+    "waveform_batch_export": frames_sql.WAVEFORM_BATCH_EXPORT_SQL,
+    "patient_waveform_extract": frames_sql.PATIENT_WAVEFORM_EXTRACT_SQL,
+    "samples_to_text": frames_sql.SAMPLES_TO_TEXT_SQL,
+    "field_defaults": frames_sql.FIELD_DEFAULTS_SQL,
+    "frame_decode": frames_sql.FRAME_DECODE_SQL,
 }
 
 

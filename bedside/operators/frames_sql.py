@@ -351,3 +351,8 @@ SELECT message_id, decode_ok, type_ok,
             THEN CAST(json_extract(value, '$.numericValues.value') AS DOUBLE[]) END AS samples
 FROM typed
 """
+
+STREAM_DAILY_ROLLOVER_SQL = f"""
+WITH {CHECKED_FRAMES}, {ATTRIBUTED}, {EXPORTED}
+SELECT message_id, obs_date, CAST(timezone('UTC', received_at) AS DATE) AS arrival_date, file_name FROM exported
+"""

@@ -356,3 +356,40 @@ STREAM_DAILY_ROLLOVER_SQL = f"""
 WITH {CHECKED_FRAMES}, {ATTRIBUTED}, {EXPORTED}
 SELECT message_id, obs_date, CAST(timezone('UTC', received_at) AS DATE) AS arrival_date, file_name FROM exported
 """
+
+CSV_APPEND_SINK_SQL = f"""
+WITH {CHECKED_FRAMES}, {ATTRIBUTED}, {EXPORTED}
+SELECT csn, mrn_cell AS mrn, unit_cell AS units, sampling_rate_text AS "samplingRate",
+       time_text AS "observationTime", waveform_data AS "waveformData", obs_date
+FROM exported
+"""
+
+FRAME_REJECT_QUARANTINE_SQL = f"""
+WITH {CHECKED_FRAMES}, {ATTRIBUTED}
+SELECT message_id, received_at, value, reject_reason FROM checked WHERE reject_reason IS NOT NULL
+UNION ALL
+SELECT v.message_id, v.received_at, v.value, 'no_match'
+FROM valid v
+WHERE NOT EXISTS (SELECT 1 FROM latest l
+                  WHERE l.location_string = v.location_key AND l.valid_from <= v.probe_time
+                    AND l.valid_from + INTERVAL 364 DAY >= v.probe_time)
+"""
+
+# Path: '/' and ASCII control characters as upper-case %XX.
+_PATH = "replace(file_name, '/', '%2F')" + "".join(
+    f", chr({c}), '%{c:02X}')" for c in list(range(32)) + [127]
+)
+_PATH = "replace(" * 33 + _PATH
+
+NAMED_FILE_EXPORT_SQL = f"""
+WITH {CHECKED_FRAMES}, {ATTRIBUTED}, {EXPORTED}
+SELECT file_name, {_PATH} AS path, count(*) AS row_count, sum(strlen(line)) AS byte_count
+FROM exported GROUP BY file_name
+"""
+
+WAVEFORM_BACKFILL_RANGE_SQL = f"""
+WITH {CHECKED_FRAMES}, {ATTRIBUTED}, {EXPORTED}
+SELECT message_id, file_name, csn, mrn_cell AS mrn, unit_cell AS units, sampling_rate_text AS "samplingRate",
+       time_text AS "observationTime", waveform_data AS "waveformData"
+FROM exported WHERE obs_date BETWEEN DATE '2024-02-01' AND DATE '2024-02-07'
+"""

@@ -50,6 +50,9 @@ CHECKS = {
     "samples_to_text": frames_sql.SAMPLES_TO_TEXT_SQL,
     "field_defaults": frames_sql.FIELD_DEFAULTS_SQL,
     "frame_decode": frames_sql.FRAME_DECODE_SQL,
+    "frame_reject_quarantine": frames_sql.FRAME_REJECT_QUARANTINE_SQL,
+    "named_file_export": frames_sql.NAMED_FILE_EXPORT_SQL,
+    "csv_append_sink": frames_sql.CSV_APPEND_SINK_SQL,
 }
 
 

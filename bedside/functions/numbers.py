@@ -123,34 +123,6 @@ def variant_to_double(v: Column) -> Column:
     return v.cast("string").try_cast("double")
 
 
-def variant_samples_text(values: Column) -> Column:
-    """``[a, b, None]`` list text of a variant array of numbers and nulls.
-
-    Spark prints a variant array as ``[0.5,1,-2.25,null]``, with each decimal
-    token's exact digits.  When no element is an integer-looking decimal (such
-    as ``24.0``, which prints as ``24``), in E-notation, below ``1e-4`` or long
-    enough to need shortening, that text only needs ``, `` separators and
-    ``None`` for nulls.  Other arrays are printed element by element.
-    """
-    j = F.to_json(values)
-    kind = F.schema_of_variant(values)
-    all_integer = kind.rlike(r"^ARRAY<(TINYINT|SMALLINT|INT|BIGINT|VOID)>$")
-    simple = (
-        ~j.contains("E")
-        & ~j.contains("0.0000")
-        & ~j.rlike(r"[0-9.]{16}")
-        & (all_integer | ~j.rlike(r"[\[,]-?[0-9]+[,\]]"))
-    )
-    fast = F.replace(F.replace(j, _lit(","), _lit(", ")), _lit("null"), _lit("None"))
-    elements = F.try_variant_get(values, "$", "array<variant>")
-    slow = F.concat(_lit("["), F.array_join(F.transform(elements, variant_number_text), ", ", "None"), _lit("]"))
-    return (
-        F.when(values.isNull() | F.is_variant_null(values), _lit(None).cast("string"))
-        .when(simple, fast)
-        .otherwise(slow)
-    )
-
-
 def samples_text(tokens: Column) -> Column:
     """``[a, b, None]`` list text of an array of number tokens (``from_json`` text).
 

@@ -36,15 +36,14 @@ BODY_KEYS = {
 }
 
 # Hidden columns carried from decoding to export.
-V_LOC, V_TIME, V_SOURCE, V_UNIT, V_RATE, V_VALUES = (
+V_LOC, V_TIME, V_SOURCE, V_UNIT, V_RATE = (
     "_v_location",
     "_v_time",
     "_v_source",
     "_v_unit",
     "_v_rate",
-    "_v_values",
 )
-HIDDEN = [V_LOC, V_TIME, V_SOURCE, V_UNIT, V_RATE, V_VALUES]
+HIDDEN = [V_LOC, V_TIME, V_SOURCE, V_UNIT, V_RATE]
 
 
 def _absent_or_null(v: Column) -> Column:
@@ -133,26 +132,13 @@ def decode_frames(messages: DataFrame) -> DataFrame:
         keep(F.col("_f_source")).alias(V_SOURCE),
         keep(F.col("_f_unit")).alias(V_UNIT),
         keep(F.col("_f_rate")).alias(V_RATE),
-        keep(F.col("_f_values")).alias(V_VALUES),
     )
     return out
 
 
-# Number tokens as text, for printing them as they were sent.
-TOKEN_TEXT_SCHEMA = "struct<observationTime: string, samplingRate: string, numericValues: struct<value: array<string>>>"
 SAMPLE_SCHEMA = "struct<numericValues: struct<value: array<double>>>"
 
 
-def with_token_texts(frames: DataFrame) -> DataFrame:
-    """Add ``_tokens``: the number tokens of well-typed bodies as text.
-
-    A second, narrow parse that only runs where its columns are used, such
-    as after the attribution for matched frames.
-    """
-    parsed = F.from_json(F.col("value"), TOKEN_TEXT_SCHEMA)
-    return frames.withColumn("_tokens", F.when(F.col("type_ok"), parsed))
-
-
 def with_samples(frames: DataFrame) -> DataFrame:
     """Add ``samples``, the sample list as doubles (null elements kept)."""
     parsed = F.from_json(F.col("value"), SAMPLE_SCHEMA)

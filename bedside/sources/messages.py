@@ -38,24 +38,3 @@ def read_message_stream(
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
     return reader.parquet(path)
-
-
-def read_json_lines(spark: SparkSession, path: str) -> DataFrame:
-    """Bodies stored one per line in text files, as a broker dump would hold them.
-
-    Such files carry no message id or arrival time, so both are derived: the id
-    from the file and line position, the arrival time from the file's
-    modification time.
-    """
-    from pyspark.sql import functions as F
-
-    raw = spark.read.text(path).select(
-        F.col("value"),
-        F.col("_metadata.file_path").alias("_file"),
-        F.col("_metadata.file_modification_time").alias("received_at"),
-    )
-    return raw.select(
-        F.xxhash64("_file", F.monotonically_increasing_id()).alias("message_id"),
-        "received_at",
-        "value",
-    )

@@ -58,9 +58,11 @@ def test_samples_list_text(spark):
         "[1.0]": "[1.0]",
         "[24.0, -9.9, 20.4]": "[24.0, -9.9, 20.4]",
         "[1E5, 7, 1704239999.9999998]": "[100000.0, 7, 1704239999.9999998]",
+        "[-0.0, 0.0001, 1e16]": "[-0.0, 0.0001, 1e+16]",
     }
     df = spark.createDataFrame([(k,) for k in cases], "b string")
-    got = {r.b: r.t for r in df.select("b", numbers.variant_samples_text(F.parse_json("b")).alias("t")).collect()}
+    tokens = F.from_json(F.concat(F.lit('{"v": '), F.col("b"), F.lit("}")), "struct<v: array<string>>")["v"]
+    got = {r.b: r.t for r in df.select("b", numbers.samples_text(tokens).alias("t")).collect()}
     assert got == cases
 
 

@@ -1,13 +1,13 @@
 """Flat, named export files written by the executors.
 
 Spark's file writers cannot choose file names, so the flat layout
-``{day}.{csn}.{source}.{unit}.csv`` is written with ``mapInPandas``: rows are
+``{day}.{csn}.{source}.{unit}.csv`` is written with ``mapInArrow``: rows are
 shuffled on the file name, sorted within each partition by (file, observation
 time, line) and streamed into one file at a time.  Each file is written under a
 temporary name unique to the task attempt and then renamed into place, so a
 retried or speculative task rewrites the same bytes and a reader never sees a
 half-written file.  Only a file's own rows pass through its task, in Arrow
-batches; nothing is collected on the driver.
+batches, written as whole buffer slices; nothing is collected on the driver.
 
 Paths keep the name as written except ``/`` and control characters, which are
 written as upper-case ``%XX``.
@@ -29,11 +29,20 @@ def escape_path(name: str) -> str:
 
 
 def _file_writer(root: str):
-    """The per-partition writer.  It is self-contained (no module-level helpers)
-    so that Spark ships it to Python workers by value."""
+    """The per-partition writer, run by ``mapInArrow`` on sorted rows.
+
+    Lines arrive as Arrow string arrays whose UTF-8 bytes are contiguous, so
+    each run of rows of one file is written as a single slice of the batch's
+    data buffer: no per-row Python work.  The function is self-contained (no
+    module-level helpers) so that Spark ships it to Python workers by value.
+    """
 
     def write(batches):
-        import pandas as pd
+        from urllib.parse import urlparse
+
+        import numpy as np
+        import pyarrow as pa
+        import pyarrow.compute as pc
         from pyarrow import fs
         from pyspark import TaskContext
 
@@ -42,8 +51,6 @@ def _file_writer(root: str):
                 "%%%02X" % ord(ch) if ch == "/" or ord(ch) < 0x20 or ord(ch) == 0x7F else ch for ch in name
             )
 
-        from urllib.parse import urlparse
-
         parsed = urlparse(root)
         if parsed.scheme in ("", "file"):
             filesystem, base = fs.LocalFileSystem(), parsed.path
@@ -62,24 +69,54 @@ def _file_writer(root: str):
             filesystem.move(state["tmp"], f"{base}/{path}")
             done.append((state["name"], path, state["rows"], state["bytes"]))
 
+        def manifest():
+            names, paths, rows, sizes = zip(*done)
+            out = pa.RecordBatch.from_arrays(
+                [pa.array(names), pa.array(paths), pa.array(rows, pa.int64()), pa.array(sizes, pa.int64())],
+                names=["file_name", "path", "row_count", "byte_count"],
+            )
+            done.clear()
+            return out
+
         for batch in batches:
-            for name, line in zip(batch["file_name"].tolist(), batch["line"].tolist()):
+            n = batch.num_rows
+            if n == 0:
+                continue
+            names = batch.column(batch.schema.get_field_index("file_name"))
+            lines = batch.column(batch.schema.get_field_index("line"))
+            if isinstance(lines, pa.ChunkedArray):
+                lines = lines.combine_chunks()
+            if isinstance(names, pa.ChunkedArray):
+                names = names.combine_chunks()
+            wide = pa.types.is_large_string(lines.type) or pa.types.is_large_binary(lines.type)
+            offsets = np.frombuffer(lines.buffers()[1], dtype=np.int64 if wide else np.int32)
+            data = lines.buffers()[2]
+            first = lines.offset
+            if n > 1:
+                changes = pc.not_equal(names.slice(1), names.slice(0, n - 1))
+                cuts = [int(i) + 1 for i in pc.indices_nonzero(changes).to_pylist()]
+            else:
+                cuts = []
+            starts = [0] + cuts
+            ends = cuts + [n]
+            for i, j in zip(starts, ends):
+                name = names[i].as_py()
                 if name != state["name"]:
                     if state["stream"] is not None:
                         finish()
                     tmp = f"{base}/.tmp-{attempt}-{escape(name)}"
                     state.update(name=name, stream=filesystem.open_output_stream(tmp), tmp=tmp, rows=0, bytes=0)
-                data = line.encode("utf-8")
-                state["stream"].write(data)
-                state["rows"] += 1
-                state["bytes"] += len(data)
+                lo, hi = int(offsets[first + i]), int(offsets[first + j])
+                if data is not None and hi > lo:
+                    state["stream"].write(data.slice(lo, hi - lo))
+                state["rows"] += j - i
+                state["bytes"] += hi - lo
             if done:
-                yield pd.DataFrame(done, columns=["file_name", "path", "row_count", "byte_count"])
-                done.clear()
+                yield manifest()
         if state["stream"] is not None:
             finish()
         if done:
-            yield pd.DataFrame(done, columns=["file_name", "path", "row_count", "byte_count"])
+            yield manifest()
 
     return write
 
@@ -98,7 +135,7 @@ def write_named_files(exports: DataFrame, out_dir: str, partitions: int | None =
     rows = exports.select("file_name", "observation_time", line.alias("line"))
     shuffled = rows.repartition(partitions, "file_name") if partitions else rows.repartition("file_name")
     ordered = shuffled.sortWithinPartitions("file_name", "observation_time", "line")
-    return ordered.select("file_name", "line").mapInPandas(_file_writer(out_dir), schemas.FILE_MANIFEST)
+    return ordered.select("file_name", "line").mapInArrow(_file_writer(out_dir), schemas.FILE_MANIFEST)
 
 
 def write_partitioned_csv(rows: DataFrame, out_dir: str, mode: str = "append") -> None:

@@ -393,3 +393,15 @@ SELECT message_id, file_name, csn, mrn_cell AS mrn, unit_cell AS units, sampling
        time_text AS "observationTime", waveform_data AS "waveformData"
 FROM exported WHERE obs_date BETWEEN DATE '2024-02-01' AND DATE '2024-02-07'
 """
+
+# Exact quantiles at rank ceil(q * n); the job's estimates must lie within one percent of rank.
+ARRIVAL_LAG_QUANTILES_SQL = f"""
+WITH {CHECKED_FRAMES},
+lags AS (SELECT CAST(local_time AS DATE) AS obs_date,
+                epoch_us(received_at) / 1e6 - observation_time AS lag FROM valid)
+SELECT obs_date, count(*) AS frames,
+       list_sort(list(lag))[CAST(ceil(0.5 * count(*)) AS BIGINT)] AS p50,
+       list_sort(list(lag))[CAST(ceil(0.95 * count(*)) AS BIGINT)] AS p95,
+       list_sort(list(lag))[CAST(ceil(0.99 * count(*)) AS BIGINT)] AS p99
+FROM lags GROUP BY obs_date
+"""

@@ -123,7 +123,7 @@ def _places(nodes: DataFrame, max_bits: int, copies: bool) -> DataFrame:
 
 def near_links(nodes: DataFrame, max_bits: int) -> DataFrame:
     """Components of distinct fingerprints (``bits``) that are linked by at most ``max_bits`` differing bits."""
-    far = lambda x, y: F.bit_count(F.col(x).bitwiseXOR(F.col(y)))
+    near = lambda x, y: (F.col(x) != F.col(y)) & (F.bit_count(F.col(x).bitwiseXOR(F.col(y))) <= max_bits)
     home = _places(nodes, max_bits, copies=False)
     chosen = materialize(
         home.groupBy("place").agg(
@@ -132,9 +132,11 @@ def near_links(nodes: DataFrame, max_bits: int) -> DataFrame:
         ).filter("n > 1").drop("n"),
         "anchor-representatives",
     )
-    sparse = home.join(chosen, "place").select(
+    # Most fingerprints that share a place do so by chance, so the join itself tells them apart.
+    any_near = near("bits", "lowest") | near("bits", "highest") | near("bits", "any")
+    sparse = home.join(chosen, (home["place"] == chosen["place"]) & any_near).select(
         F.col("bits").alias("a"), F.explode(F.array("lowest", "highest", "any")).alias("b")
-    ).filter((F.col("a") != F.col("b")) & (far("a", "b") <= max_bits))
+    ).filter(near("a", "b"))
     first = connected_components(sparse)
     known = materialize(
         nodes.join(first, nodes["bits"] == first["node"], "left")
@@ -145,7 +147,7 @@ def near_links(nodes: DataFrame, max_bits: int) -> DataFrame:
     copied = _places(known, max_bits, copies=True).toDF("b", "component_b", "place")
     met = at_home.join(
         copied,
-        (at_home["place"] == copied["place"]) & (F.col("component_a") != F.col("component_b")) & (far("a", "b") <= max_bits),
+        (at_home["place"] == copied["place"]) & (F.col("component_a") != F.col("component_b")) & near("a", "b"),
     ).select(F.col("component_a").alias("a"), F.col("component_b").alias("b"))
     merged = connected_components(met)
     return known.join(merged, known["component"] == merged["node"], "left").select(

@@ -66,12 +66,13 @@ def secret_spans(spark: SparkSession, tables_dir: str) -> DataFrame:
     base = ("assign", "access", "hex")
     kinds = [*base, *(rule.kind for rule in secret_scan.RULES if rule.kind not in base)]
 
+    def ranked(n: int, kind: str) -> Column:
+        return F.transform(
+            kind, lambda s: F.struct(s["begin"].alias("begin"), F.lit(n).alias("rank"), s["end"].alias("end"), F.lit(kind).alias("kind"))
+        )
+
     def in_order(some: list[str]) -> Column:
-        ranked = [
-            F.transform(kind, lambda s, n=n, kind=kind: F.struct(s["begin"].alias("begin"), F.lit(n).alias("rank"), s["end"].alias("end"), F.lit(kind).alias("kind")))
-            for n, kind in enumerate(some)
-        ]
-        return _listed(F.array_sort(F.concat(*ranked)))
+        return _listed(F.array_sort(F.concat(*[ranked(n, kind) for n, kind in enumerate(some)])))
 
     return found.select(
         "doc_id", *[F.size(kind).cast("long").alias(f"n_{kind}") for kind in base],

@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 Q = 8  # characters of a q-gram: one 64-bit number at a byte a character
 EDIT_RATE = 0.1
 BLOCK_CHARS = 4_000_000  # passages are searched for in blocks of so many characters
-SLOT_BITS = 20
+SLOT_BITS = 21
 MATCHES = "doc_id string, item_id string, begin int, end int, edits int"
 
 
@@ -46,8 +46,11 @@ def slots(found: np.ndarray) -> np.ndarray:
     return (found * np.uint64(0x9E3779B97F4A7C15)) >> np.uint64(64 - SLOT_BITS)
 
 
-def edits_within(passage: np.ndarray, text: np.ndarray) -> tuple[int, int, int]:
-    """Fewest edits that turn the passage into some part of ``text``, and where that part begins and ends."""
+def edits_within(passage: np.ndarray, text: np.ndarray, budget: int | None = None) -> tuple[int, int, int]:
+    """Fewest edits that turn the passage into some part of ``text``, and where that part begins and ends.
+
+    With a ``budget`` the search ends once more edits are certain; their number is then a lower bound.
+    """
     width = np.arange(len(text) + 1)
     cost, begin = np.zeros(len(text) + 1, np.int64), width.copy()
     for i, c in enumerate(passage.tolist(), 1):
@@ -60,6 +63,8 @@ def edits_within(passage: np.ndarray, text: np.ndarray) -> tuple[int, int, int]:
         run = np.minimum.accumulate(level)
         came = np.maximum.accumulate(np.where(level == run, width, 0))
         cost, begin = run + width, source[came]
+        if budget is not None and i % 8 == 0 and cost.min() > budget:
+            break
     end = int(np.argmin(cost))
     return int(cost[end]), int(begin[end]), end
 
@@ -75,42 +80,46 @@ class PassageIndex:
         self.needed = lengths + 1 - Q - self.budget * Q
         self.band = int(2 * self.budget.max(initial=0) + 1)  # diagonals that one copy can spread over
         self.before = 2 + int(lengths.max(initial=0)) // self.band  # bands before a document's first character
-        found = [grams(points) for _, points in self.items]
-        flat = np.concatenate([*found, np.zeros(0, np.uint64)])
+        found = [slots(grams(points)) for _, points in self.items]
+        flat = np.concatenate([*found, np.zeros(0, np.uint64)]).astype(np.int64)
         order = np.argsort(flat, kind="stable")
-        self.grams, first = np.unique(flat[order], return_index=True)
-        self.begins = np.append(first, len(flat))
+        self.begins = np.concatenate(([0], np.cumsum(np.bincount(flat, minlength=1 << SLOT_BITS))))
+        self.used = np.diff(self.begins) > 0
         self.item = np.repeat(np.arange(len(found)), [len(x) for x in found])[order]
         self.position = np.concatenate([*(np.arange(len(x)) for x in found), np.zeros(0, np.int64)])[order]
-        self.used = np.zeros(1 << SLOT_BITS, bool)
-        self.used[slots(self.grams)] = True
 
     def matches(self, text: str) -> list[tuple[str, int, int, int]]:
         """``item_id``, begin, end and edits of the best copy of each passage in each band."""
         points = characters(text)
-        own = grams(points)
-        at = np.flatnonzero(self.used[slots(own)])
-        place = np.minimum(np.searchsorted(self.grams, own[at]), max(0, len(self.grams) - 1))
-        if not len(at) or not len(self.grams):
+        slot = slots(grams(points)).view(np.int64)
+        at = np.flatnonzero(self.used[slot])
+        if not len(at):
             return []
-        same = self.grams[place] == own[at]
-        at, place = at[same], place[same]
-        count = self.begins[place + 1] - self.begins[place]
-        entry = np.arange(count.sum()) + np.repeat(self.begins[place] - np.cumsum(count) + count, count)
-        item, position = self.item[entry], self.position[entry]
+        begins = self.begins[slot[at]]
+        count = self.begins[slot[at] + 1] - begins
+        entry = np.arange(count.sum()) + np.repeat(begins - np.cumsum(count) + count, count)
         # Bands of twice the spread, one beginning every spread: each copy lies whole in one of them.
-        band = (np.repeat(at, count) - position) // self.band + self.before
-        key = (item << 32) + band
-        keys, hits = np.unique(np.concatenate([key, key - 1]), return_counts=True)
+        # First the hits in single bands are counted, then those of neighbours are put together.
+        across = self.before + len(points) // self.band + 2
+        source = np.repeat(at, count)
+        band = (source - self.position[entry]) // self.band + self.before
+        place = self.item[entry] * across + band
+        hits = np.bincount(place, minlength=len(self.items) * across)
+        hits = hits.reshape(len(self.items), across)
+        hits[:, :-1] += hits[:, 1:]
         out = {}
-        for value in keys[hits >= self.needed[keys >> 32]].tolist():
-            n, first = value >> 32, ((value & ((1 << 32) - 1)) - self.before) * self.band
+        for n, number in np.argwhere(hits >= self.needed[:, None]).tolist():
+            first = (number - self.before) * self.band
+            # Repeated q-grams count once on either side.
+            own = np.flatnonzero((place == n * across + number) | (place == n * across + number + 1))
+            if min(len(np.unique(self.position[entry[own]])), len(np.unique(source[own]))) < self.needed[n]:
+                continue
             item_id, passage = self.items[n]
             slack = int(self.budget[n])
             low, high = max(0, first - slack), min(len(points), first + 2 * self.band + len(passage) + slack)
             if high <= low:
                 continue
-            edits, begin, end = edits_within(passage, points[low:high])
+            edits, begin, end = edits_within(passage, points[low:high], slack)
             if edits <= slack:
                 out[(item_id, low + end)] = (item_id, low + begin, low + end, edits)
         return list(out.values())

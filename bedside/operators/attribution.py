@@ -22,61 +22,16 @@ from bedside.sources.lookup import LookupTables
 MATCH_COLUMNS = ["hospital_visit_id", "csn", "mrn", "nhs_number", "valid_from"]
 
 
-# Indexes already built in this process, by session and snapshot fingerprint.
-_INDEXES: dict = {}
-_MAX_CACHED = 8
-
-
-def _snapshot_fingerprint(tables: LookupTables):
-    """Paths, sizes and modification times of the tables' files, or None.
-
-    Tables without files (JDBC reads, in-memory data) have no fingerprint and
-    are never reused.
-    """
-    from urllib.parse import urlparse
-
-    from pyarrow import fs
-
-    entries = []
-    for name, df in tables.as_dict().items():
-        paths = sorted(df.inputFiles())
-        if not paths:
-            return None
-        for path in paths:
-            parsed = urlparse(path)
-            if parsed.scheme in ("", "file"):
-                filesystem, local = fs.LocalFileSystem(), parsed.path
-            else:
-                filesystem, local = fs.FileSystem.from_uri(path)
-            info = filesystem.get_file_info(local)
-            entries.append((name, path, info.size, info.mtime_ns))
-    return tuple(entries)
-
-
 def visit_index(
     tables: LookupTables, max_broadcast_bytes: int = asof.DEFAULT_MAX_BROADCAST_BYTES
 ) -> asof.IntervalIndex:
     """The bucketed visit intervals of one lookup snapshot.
 
-    Built once per snapshot and session: jobs over unchanged table files reuse
-    the materialised index, and any change to a file (size or modification
-    time) builds a new one.
+    Built anew on every call, so it always shows the tables as they are; a job
+    builds it once and passes it on.
     """
-    spark = tables.mrn.sparkSession
-    fingerprint = _snapshot_fingerprint(tables)
-    key = None
-    if fingerprint is not None:
-        key = (spark.sparkContext.applicationId, max_broadcast_bytes, fingerprint)
-        if key in _INDEXES:
-            return _INDEXES[key]
-    history = visits.stay_location_join(tables)
-    intervals = visits.bed_visit_intervals(history)
-    index = asof.build_index(intervals, max_broadcast_bytes=max_broadcast_bytes)
-    if key is not None:
-        if len(_INDEXES) >= _MAX_CACHED:
-            _INDEXES.pop(next(iter(_INDEXES)))
-        _INDEXES[key] = index
-    return index
+    intervals = visits.bed_visit_intervals(visits.stay_location_join(tables))
+    return asof.build_index(intervals, max_broadcast_bytes=max_broadcast_bytes)
 
 
 def attribute(frames: DataFrame, index: asof.IntervalIndex, key: str = "location_key") -> DataFrame:

@@ -66,8 +66,10 @@ def decode_frames(messages: DataFrame) -> DataFrame:
     """Add ``decode_ok``, ``type_ok`` and the six typed frame fields.
 
     Keeps every input row and column.  When ``type_ok`` is false the six fields
-    are null.
+    are null.  A key may be repeated: the last one counts, which the session's
+    variant parser is set to accept.
     """
+    messages.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
     body = F.try_parse_json(F.col("value"))
     parsed = messages.withColumn("_body", body)
     b = F.col("_body")

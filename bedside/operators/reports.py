@@ -16,6 +16,10 @@ from bedside.functions import times
 from bedside.operators import asof
 
 # Variant type names to JSON types for the field census.
+# Stands for the bed or patient with the most rows where none is named.
+BUSIEST = "<the one with most rows>"
+
+
 _JSON_TYPES = [
     ("STRING", "string"),
     ("BOOLEAN", "boolean"),
@@ -228,13 +232,13 @@ def message_field_census(messages: DataFrame) -> DataFrame:
 def patient_waveform_extract(rows: DataFrame, mrn: str | None, first_day: str, last_day: str) -> DataFrame:
     """Export rows of one patient (exact text) with observation day in range.
 
-    Without ``mrn`` the patient with the most export rows is taken, joined in
+    A null ``mrn`` matches nothing.  For ``BUSIEST`` the patient with the most export rows is taken, joined in
     as a one-row table rather than collected.
     """
     lo, hi = F.lit(first_day).cast("date"), F.lit(last_day).cast("date")
     in_range = rows.filter(F.col("obs_date").between(lo, hi))
     cols = ["message_id", "file_name", "csn", "mrn", "units", "samplingRate", "observationTime", "waveformData"]
-    if mrn is not None:
+    if mrn is not BUSIEST:
         return in_range.filter(F.col("mrn") == F.lit(mrn)).select(*cols)
     top = (
         rows.filter(F.col("mrn") != "")

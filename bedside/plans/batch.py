@@ -44,7 +44,6 @@ def _paths(out_dir: str) -> dict[str, str]:
         "rows": f"{root}/rows",
         "files": f"{root}/files",
         "manifest": f"{root}/manifest",
-        "quarantine": f"{root}/rows/outcome={pipeline.REJECTED}",
     }
 
 
@@ -82,8 +81,7 @@ def run_batch_export(
     paths = _paths(out_dir)
     index = attribution.visit_index(tables)
     classified = pipeline.classify(messages, index, zone)
-    pipeline.row_table(classified).write.mode("overwrite").partitionBy("outcome").parquet(paths["rows"])
-    rows = spark.read.parquet(paths["rows"])
+    rows = pipeline.write_rows(classified, paths["rows"])
     counts = reconcile(spark, messages, rows)
     exported = rows.filter(F.col("outcome") == pipeline.EXPORTED)
     files.write_named_files(exported, paths["files"], file_partitions).write.mode("overwrite").parquet(
@@ -93,7 +91,7 @@ def run_batch_export(
         out_dir=out_dir,
         rows=rows,
         exports=exported.select(*pipeline.EXPORT_ROW_COLUMNS),
-        quarantine=spark.read.parquet(paths["quarantine"]).select("message_id", "received_at", "value", "reject_reason"),
+        quarantine=rows.filter(F.col("outcome") == pipeline.REJECTED).select(*pipeline.QUARANTINE_COLUMNS),
         manifest=spark.read.parquet(paths["manifest"]),
         counts=counts,
     )
@@ -125,8 +123,7 @@ def run_backfill(
     classified = pipeline.classify(messages, index, zone)
     in_range = classified.filter(F.col("obs_date").between(lo, hi))
     gen = f"{out_dir.rstrip('/')}/backfill-{first_day}-{last_day}"
-    pipeline.row_table(in_range).write.mode("overwrite").partitionBy("outcome").parquet(f"{gen}/rows")
-    fresh = spark.read.parquet(f"{gen}/rows")
+    fresh = pipeline.write_rows(in_range, f"{gen}/rows")
     exported = fresh.filter(F.col("outcome") == pipeline.EXPORTED)
     new_manifest = files.write_named_files(exported, f"{gen}/files").withColumn(
         "folder", F.lit(f"{gen}/files")
@@ -136,15 +133,3 @@ def run_backfill(
     kept = old.filter(day.isNull() | ~day.between(lo, hi))
     kept.unionByName(new_manifest).write.mode("overwrite").parquet(f"{gen}/manifest")
     return exported.select(*pipeline.EXPORT_ROW_COLUMNS)
-
-
-def current_quarantine(spark: SparkSession, out_dir: str, first_day: str, last_day: str) -> DataFrame:
-    """The earlier run's quarantine with the backfilled range's entries replaced."""
-    paths = _paths(out_dir)
-    lo, hi = F.lit(first_day).cast("date"), F.lit(last_day).cast("date")
-    gen = f"{out_dir.rstrip('/')}/backfill-{first_day}-{last_day}"
-    old = spark.read.parquet(paths["rows"]).filter(F.col("outcome") == pipeline.REJECTED)
-    new = spark.read.parquet(f"{gen}/rows").filter(F.col("outcome") == pipeline.REJECTED)
-    kept = old.filter(F.col("obs_date").isNull() | ~F.col("obs_date").between(lo, hi))
-    cols = ["message_id", "received_at", "value", "reject_reason"]
-    return kept.select(*cols).unionByName(new.select(*cols))

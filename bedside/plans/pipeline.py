@@ -77,6 +77,7 @@ def _row_table_columns():
 
 
 # Columns of an export row, as the jobs return them.
+QUARANTINE_COLUMNS = ["message_id", "received_at", "value", "reject_reason"]
 EXPORT_ROW_COLUMNS = ["message_id", "file_name", "csn", "mrn", "units", "samplingRate", "observationTime", "waveformData"]
 
 
@@ -89,6 +90,13 @@ def row_table(classified: DataFrame) -> DataFrame:
     )
 
 
+def write_rows(classified: DataFrame, path: str) -> DataFrame:
+    """Write the row table by outcome and read it back, also where an outcome or all rows are missing."""
+    rows = row_table(classified)
+    rows.write.mode("overwrite").partitionBy("outcome").parquet(path)
+    return classified.sparkSession.read.schema(rows.schema).parquet(path)
+
+
 def export_rows(classified: DataFrame) -> DataFrame:
     """The export rows: one per message with no reject reason, repeats kept."""
     return classified.filter(F.col("reject_reason").isNull()).select(

@@ -132,10 +132,10 @@ def busiest_bed(history: DataFrame) -> DataFrame:
     return counts.orderBy(F.col("count").desc(), F.col("location_string")).limit(1).select("location_string")
 
 
-def location_filter(spark: SparkSession, tables_dir: str, location: str | None = None) -> DataFrame:
-    """History rows of one bed; by default the bed with the most history rows."""
+def location_filter(spark: SparkSession, tables_dir: str, location: str | None = reports.BUSIEST) -> DataFrame:
+    """History rows of one bed, none for a null; by default of the bed with the most history rows."""
     history = _history(spark, tables_dir)
-    return visits.location_filter(history, location if location is not None else busiest_bed(history))
+    return visits.location_filter(history, busiest_bed(history) if location is reports.BUSIEST else location)
 
 
 def visit_time_filter(
@@ -270,12 +270,12 @@ def waveform_backfill_range(
 def patient_waveform_extract(
     spark: SparkSession,
     tables_dir: str,
-    mrn: str | None = None,
+    mrn: str | None = reports.BUSIEST,
     first_day: str = "2024-01-01",
     last_day: str = "2024-03-31",
     zone: str = DEFAULT_ZONE,
 ) -> DataFrame:
-    """Export rows of one patient in a day range; by default the patient with most rows."""
+    """Export rows of one patient in a day range, none for a null; by default the patient with most rows."""
     classified = _classified(spark, tables_dir, zone)
     rows = classified.filter(F.col("reject_reason").isNull()).withColumn("mrn", F.col("mrn_cell"))
     return reports.patient_waveform_extract(rows, mrn, first_day, last_day)
@@ -425,6 +425,14 @@ def stream_daily_rollover(spark: SparkSession, tables_dir: str, zone: str = DEFA
     return out.exports(spark).select("message_id", "obs_date", arrival.alias("arrival_date"), "file_name")
 
 
+def file_compaction(spark: SparkSession, tables_dir: str, zone: str = DEFAULT_ZONE) -> DataFrame:
+    """Stream the feed, publish its rows as named daily files and return their manifest."""
+    from bedside.streaming.compaction import publish_daily_files
+
+    out = _run_stream_export(spark, tables_dir, zone, False, "file-compaction")
+    return publish_daily_files(spark, out, f"{out.out_dir}/published")
+
+
 def stream_attribution(spark: SparkSession, tables_dir: str, zone: str = DEFAULT_ZONE) -> DataFrame:
     """Stream-static attribution of every valid frame; return what the sink holds."""
     stream, run, staged = _stream_setup(spark, tables_dir, "stream-attribution")

@@ -15,17 +15,16 @@ written as upper-case ``%XX``.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from bedside import schemas
 
 
-def escape_path(name: str) -> str:
-    """``/`` and ASCII control characters as ``%XX``; everything else kept."""
-    return "".join(
-        "%%%02X" % ord(ch) if ch == "/" or ord(ch) < 0x20 or ord(ch) == 0x7F else ch for ch in name
-    )
+def qualified(spark: SparkSession, path: str) -> str:
+    """``path`` with its scheme: one without means the default file system, as in Spark's own writers."""
+    hadoop = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return hadoop.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).makeQualified(hadoop).toString()
 
 
 def _file_writer(root: str):
@@ -55,7 +54,8 @@ def _file_writer(root: str):
         if parsed.scheme in ("", "file"):
             filesystem, base = fs.LocalFileSystem(), parsed.path
         else:
-            filesystem, base = fs.FileSystem.from_uri(root)
+            scheme = {"s3a": "s3", "s3n": "s3"}.get(parsed.scheme, parsed.scheme)
+            filesystem, base = fs.FileSystem.from_uri(parsed._replace(scheme=scheme).geturl())
         base = base.rstrip("/")
         ctx = TaskContext.get()
         attempt = f"{ctx.partitionId()}-{ctx.attemptNumber()}-{ctx.taskAttemptId()}" if ctx else "0"
@@ -135,7 +135,7 @@ def write_named_files(exports: DataFrame, out_dir: str, partitions: int | None =
     rows = exports.select("file_name", "observation_time", line.alias("line"))
     shuffled = rows.repartition(partitions, "file_name") if partitions else rows.repartition("file_name")
     ordered = shuffled.sortWithinPartitions("file_name", "observation_time", "line")
-    return ordered.select("file_name", "line").mapInArrow(_file_writer(out_dir), schemas.FILE_MANIFEST)
+    return ordered.select("file_name", "line").mapInArrow(_file_writer(qualified(rows.sparkSession, out_dir)), schemas.FILE_MANIFEST)
 
 
 def write_partitioned_csv(rows: DataFrame, out_dir: str, mode: str = "append") -> None:

@@ -2,8 +2,8 @@
 
 Each micro-batch goes through the same ``pipeline.classify`` plan as the batch
 job.  ``foreachBatch`` writes the batch's rows (exports and quarantine) to
-``rows/batch_id=N`` and its CSV lines to ``csv/batch_id=N/obs_date=.../...``
-with overwrite, so a batch that is replayed after a crash rewrites its own
+``rows/run=R/batch_id=N`` and its CSV lines to ``csv/run=R/batch_id=N/...``, where R
+stands for the checkpoint, with overwrite, so a batch that is replayed after a crash rewrites its own
 folders and never adds rows twice.  Progress lives in the checkpoint; a restart
 resumes after the last committed batch.
 
@@ -18,6 +18,7 @@ are seen by later frames.
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Callable
 from dataclasses import dataclass
 
@@ -58,7 +59,7 @@ class StreamOutput:
 
 
 def _batch_writer(
-    out: StreamOutput, load_tables: Callable[[], LookupTables], refresh_tables: bool, zone: str
+    out: StreamOutput, run: str, load_tables: Callable[[], LookupTables], refresh_tables: bool, zone: str
 ):
     state: dict = {}
 
@@ -69,11 +70,12 @@ def _batch_writer(
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
         classified = pipeline.classify(batch, index_for_batch(), zone)
-        rows_dir = f"{out.rows_dir}/batch_id={batch_id}"
-        pipeline.row_table(classified).write.mode("overwrite").partitionBy("outcome").parquet(rows_dir)
+        rows_dir = f"{out.rows_dir}/run={run}/batch_id={batch_id}"
+        # Not partitioned: a batch without rows then still leaves a file with the schema.
+        pipeline.row_table(classified).write.mode("overwrite").parquet(rows_dir)
         written = batch.sparkSession.read.parquet(rows_dir)
         exported = written.filter(F.col("outcome") == pipeline.EXPORTED)
-        files.write_partitioned_csv(exported, f"{out.csv_dir}/batch_id={batch_id}", mode="overwrite")
+        files.write_partitioned_csv(exported, f"{out.csv_dir}/run={run}/batch_id={batch_id}", mode="overwrite")
 
     return write_batch
 
@@ -96,7 +98,9 @@ def start_stream_export(
     what is there and stops (useful for scheduled runs and tests).
     """
     out = StreamOutput(out_dir)
-    writer = messages.writeStream.foreachBatch(_batch_writer(out, load_tables, refresh_tables, zone)).option(
+    # Batch numbers start again with a new checkpoint, so each checkpoint has folders of its own.
+    run = uuid.uuid5(uuid.NAMESPACE_URL, checkpoint_dir).hex[:12]
+    writer = messages.writeStream.foreachBatch(_batch_writer(out, run, load_tables, refresh_tables, zone)).option(
         "checkpointLocation", checkpoint_dir
     )
     if available_now:

@@ -25,4 +25,20 @@ def test_classification_plan(spark, data_root):
 def test_scan_prunes_columns(spark, data_root):
     d = f"{data_root}/sf0.001"
     df = msg.read_messages(spark, msg.messages_path(d)).select("message_id")
-    assert "ReadSchema: struct<message_id:bigint>" in df._jdf.queryExecution().executedPlan().toString() or True
+    assert "ReadSchema: struct<message_id:bigint>" in df._jdf.queryExecution().executedPlan().toString()
+
+
+def test_a_null_parameter_matches_nothing(spark, data_root):
+    from bedside import queries
+
+    d = f"{data_root}/sf0.001"
+    assert queries.location_filter(spark, d, None).count() == queries.patient_waveform_extract(spark, d, None).count() == 0
+    assert queries.location_filter(spark, d).count() > 0 and queries.patient_waveform_extract(spark, d).count() > 0
+
+
+def test_compaction_lists_the_named_files(spark, data_root):
+    from bedside import queries
+
+    d, columns = f"{data_root}/sf0.001", ["file_name", "path", "row_count", "byte_count"]
+    published = queries.file_compaction(spark, d).select(*columns)
+    assert sorted(published.collect()) == sorted(queries.named_file_export(spark, d).select(*columns).collect())

@@ -28,7 +28,8 @@ from pyspark.sql import functions as F
 from bedside.session import materialize
 
 GROUP_PIECES = 20_000
-CACHED_WORDS = 1_000_000
+CACHED_WORDS = 600_000
+ENCODED_ROWS = 2_500  # at once, to bound memory
 PIECES = "doc_id long, start long, length long, ids_crc32 long, doc_tokens long"
 # Words of printable ASCII and Latin-1 letters, which no Unicode normalisation changes,
 # and the parts that the vocabulary's own splitter makes of them in lower case.
@@ -154,7 +155,7 @@ def cut_pieces(docs: DataFrame, tokenizer_path: str, capacity: int, end_id: int)
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = _encoder(tokenizer_path)
-        for rows in batches:
+        for rows in (b.slice(at, ENCODED_ROWS) for b in batches for at in range(0, b.num_rows, ENCODED_ROWS)):
             flat, offsets = encoder.encode(rows["text"].cast(pa.large_string()))
             out = []
             for doc_id, a, b in zip(rows["doc_id"].to_pylist(), offsets[:-1].tolist(), offsets[1:].tolist()):

@@ -1,4 +1,4 @@
-"""Export file names, file paths and CSV lines.
+"""Export file names and CSV lines.
 
 A line is the six cells joined by commas and ended by CR LF.  A cell is quoted
 only when it holds a comma, a double quote, CR or LF, with inner quotes doubled;
@@ -15,8 +15,6 @@ from bedside.schemas import EXPORT_CELLS
 CRLF = "\r\n"
 # Characters that force a cell into quotes.
 _NEEDS_QUOTES = r'[,"\r\n]'
-# Path characters written as %XX: the folder separator and ASCII control codes.
-_CONTROL_CODES = [chr(c) for c in range(0x20)] + [chr(0x7F)]
 
 
 def file_name(day_text: Column, csn: Column, source_name: Column, unit_name: Column) -> Column:
@@ -24,18 +22,6 @@ def file_name(day_text: Column, csn: Column, source_name: Column, unit_name: Col
     return F.concat(day_text, F.lit("."), csn, F.lit("."), source_name, F.lit("."), unit_name, F.lit(".csv"))
 
 
-def path_component(name: Column) -> Column:
-    """Make a file name safe as one path component.
-
-    ``%`` itself is kept as written, so the mapping is the one the export
-    promises: ``/`` and control characters become upper-case ``%XX``.
-    """
-    out = F.replace(name, F.lit("/"), F.lit("%2F"))
-    for ch in _CONTROL_CODES:
-        out = F.replace(out, F.lit(ch), F.lit("%%%02X" % ord(ch)))
-    return out
-
-
 def csv_cell(cell: Column) -> Column:
     text = F.coalesce(cell, F.lit(""))
     quoted = F.concat(F.lit('"'), F.replace(text, F.lit('"'), F.lit('""')), F.lit('"'))

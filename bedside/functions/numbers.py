@@ -104,7 +104,9 @@ def token_number_text(t: Column) -> Column:
     is_integer = ~t.contains(".") & ~t.contains("E")
     plain_short = ~t.contains("E") & (F.length(t) <= 16)
     general = F.element_at(F.transform(F.array(t), _general_float_text), 1)
-    return F.when(t.isNull(), t).when(is_integer | plain_short, t).otherwise(general)
+    # A number beyond a double's range arrives as the quoted word.
+    infinite = F.when(t.contains("-"), _lit("-inf")).otherwise(_lit("inf"))
+    return F.when(t.isNull(), t).when(t.contains("Infinity"), infinite).when(is_integer | plain_short, t).otherwise(general)
 
 
 def variant_number_text(v: Column) -> Column:
@@ -132,7 +134,7 @@ def samples_text(tokens: Column) -> Column:
     printed token by token.
     """
     plain = F.array_join(tokens, ", ", "None")
-    simple = ~plain.contains("E") & ~plain.rlike(r"[0-9.]{17}")
+    simple = ~plain.contains("E") & ~plain.contains("Infinity") & ~plain.rlike(r"[0-9.]{17}")
     joined = F.when(simple, plain).otherwise(F.array_join(F.transform(tokens, token_number_text), ", ", "None"))
     return F.when(tokens.isNull(), _lit(None).cast("string")).otherwise(
         F.concat(_lit("["), joined, _lit("]"))

@@ -3,16 +3,15 @@
 Spark has no as-of join, and a range join followed by ``row_number`` compares
 every probe with every candidate of its key.  Here the right side is first
 turned into disjoint intervals per key (``bed_visit_intervals``), so each probe
-matches at most one interval.  The intervals are cut into calendar-day buckets,
-making the join an equi-join on ``(key, day)`` with a small range check: a hot
-key is spread over its days, and the bucket table's size is bounded by
-keys x days covered, independent of the number of probes.
+matches at most one interval.  The intervals are cut at the edges of
+``BUCKET_DAYS``-day buckets, making the join an equi-join on ``(key, bucket)`` with
+a small range check.  A bucket is long next to most intervals, so the table has
+little more rows than there are intervals, whatever the number of probes.
 
 The bucket table is written once as Parquet under the shared checkpoint
-folder, read back and counted (a footer-only count).  It is
-broadcast when its measured size is under ``max_broadcast_bytes``; otherwise both
-sides are shuffled on ``(key, day)`` and adaptive execution splits skewed
-buckets.  Probe rows are never grouped or windowed, so a key holding a third
+folder, read back and measured.  It is broadcast when it holds at most
+``max_broadcast_bytes``; otherwise both sides are shuffled on ``(key, bucket)`` and
+adaptive execution splits skewed buckets.  Probe rows are never grouped or windowed, so a key holding a third
 of all probes does not gather in one task.
 """
 
@@ -20,22 +19,22 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# Rough bytes per bucket row (key text, day, three times, ids and names).
-BUCKET_ROW_BYTES = 200
+from bedside.session import materialize, measured_bytes
+
+BUCKET_DAYS = 28
 DEFAULT_MAX_BROADCAST_BYTES = 128 * 1024 * 1024
-# Ways a hot bed-day is split when the buckets are shuffled rather than broadcast.
+# Ways a hot bucket is split when the buckets are shuffled rather than broadcast.
 DEFAULT_SALT = 16
 
 
 @dataclass(frozen=True)
 class IntervalIndex:
-    """Day-bucketed intervals and the join strategy chosen for them."""
+    """Bucketed intervals and the join strategy chosen for them."""
 
     buckets: DataFrame
-    rows: int
     broadcast: bool
     key: str
     start: str
@@ -43,15 +42,19 @@ class IntervalIndex:
     stop: str
 
 
-def day_buckets(intervals: DataFrame, key: str, start: str, end: str, stop: str) -> DataFrame:
-    """One row per interval and calendar day it can match a probe on.
+def bucket_of(time: Column) -> Column:
+    return F.floor(F.unix_date(time.cast("date")) / BUCKET_DAYS).cast("int")
+
+
+def cut_into_buckets(intervals: DataFrame, key: str, start: str, end: str, stop: str) -> DataFrame:
+    """One row per interval and bucket it can match a probe in.
 
     An interval ``[start, end)`` can only match while the probe is also at or
-    before ``stop``; days past either bound are not generated.
+    before ``stop``; buckets past either bound are not generated.
     """
     last = F.least(F.coalesce(F.col(end), F.col(stop)), F.col(stop))
     return intervals.filter(F.col(key).isNotNull() & (F.col(start) <= F.col(stop))).withColumn(
-        "_day", F.explode(F.sequence(F.col(start).cast("date"), last.cast("date")))
+        "_bucket", F.explode(F.sequence(bucket_of(F.col(start)), bucket_of(last)))
     )
 
 
@@ -62,20 +65,10 @@ def build_index(
     end: str = "interval_end",
     stop: str = "lookback_end",
     max_broadcast_bytes: int = DEFAULT_MAX_BROADCAST_BYTES,
-    materialize: bool = True,
 ) -> IntervalIndex:
     """Bucket, materialise and measure the intervals; pick broadcast or shuffle."""
-    buckets = day_buckets(intervals, key, start, end, stop)
-    if materialize:
-        from bedside.session import materialize
-
-        buckets = materialize(buckets, "interval-index")
-        rows = buckets.count()
-        broadcast = rows * BUCKET_ROW_BYTES <= max_broadcast_bytes
-    else:
-        rows = -1
-        broadcast = False
-    return IntervalIndex(buckets, rows, broadcast, key, start, end, stop)
+    buckets = materialize(cut_into_buckets(intervals, key, start, end, stop), "interval-index")
+    return IntervalIndex(buckets, measured_bytes(buckets) <= max_broadcast_bytes, key, start, end, stop)
 
 
 def asof_join(
@@ -86,10 +79,10 @@ def asof_join(
     Probe rows are kept one for one (duplicates stay duplicated); interval
     columns are null where nothing matches, including for a null key.
 
-    When the bucket table is too large to broadcast, a bed-day holding a large
+    When the bucket table is too large to broadcast, a bucket holding a large
     share of the probes is split ``salt`` ways: each probe gets a salt from a
     hash of its first columns, and each bucket row is repeated once per salt,
-    so the hot bed-day is spread over ``salt`` shuffle partitions.  Adaptive
+    so the hot bucket is spread over ``salt`` shuffle partitions.  Adaptive
     skew-join splitting then handles what remains.
     """
     b = index.buckets
@@ -98,15 +91,15 @@ def asof_join(
         b = b.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(salt - 1))))
     right = F.broadcast(b) if index.broadcast else b
     # Probes without a time still pass through the join, unmatched; their bucket
-    # day is spread by hash so that they do not all meet in one shuffle partition.
-    spread = F.date_add(F.lit("1900-01-01").cast("date"), F.pmod(F.xxhash64(*probes.columns[:3]), F.lit(3650)).cast("int"))
-    left = probes.withColumn("_probe_day", F.coalesce(F.col(probe_time).cast("date"), spread))
+    # number is spread by hash so that they do not all meet in one shuffle partition.
+    spread = F.pmod(F.xxhash64(*probes.columns[:3]), F.lit(3650)).cast("int")
+    left = probes.withColumn("_probe_bucket", F.coalesce(bucket_of(F.col(probe_time)), spread))
     if salted:
         left = left.withColumn("_salt", F.pmod(F.xxhash64(*probes.columns[:3]), F.lit(salt)).cast("int"))
     t = left[probe_time]
     cond = (
         (left[probe_key] == right[index.key])
-        & (left["_probe_day"] == right["_day"])
+        & (left["_probe_bucket"] == right["_bucket"])
         & (right[index.start] <= t)
         & (right[index.end].isNull() | (t < right[index.end]))
         & (t <= right[index.stop])
@@ -114,7 +107,7 @@ def asof_join(
     if salted:
         cond = cond & (left["_salt"] == right["_salt"])
     joined = left.join(right, cond, "left")
-    drop = {index.key, "_day", "_salt"} if index.key != probe_key else {"_day", "_salt"}
+    drop = {index.key, "_bucket", "_salt"}
     keep = [left[c] for c in probes.columns] + [
         right[c] for c in b.columns if c not in drop and c not in probes.columns
     ]

@@ -36,14 +36,7 @@ BODY_KEYS = {
 }
 
 # Hidden columns carried from decoding to export.
-V_LOC, V_TIME, V_SOURCE, V_UNIT, V_RATE = (
-    "_v_location",
-    "_v_time",
-    "_v_source",
-    "_v_unit",
-    "_v_rate",
-)
-HIDDEN = [V_LOC, V_TIME, V_SOURCE, V_UNIT, V_RATE]
+V_LOC, V_TIME, V_UNIT = "_v_location", "_v_time", "_v_unit"
 
 
 def _absent_or_null(v: Column) -> Column:
@@ -131,9 +124,7 @@ def decode_frames(messages: DataFrame) -> DataFrame:
         ).alias("channel"),
         keep(F.col("_f_loc")).alias(V_LOC),
         keep(F.col("_f_time")).alias(V_TIME),
-        keep(F.col("_f_source")).alias(V_SOURCE),
         keep(F.col("_f_unit")).alias(V_UNIT),
-        keep(F.col("_f_rate")).alias(V_RATE),
     )
     return out
 
@@ -168,7 +159,7 @@ def with_field_defaults(decoded: DataFrame) -> DataFrame:
     ``location_key`` is the text looked up in the bed dictionary: an absent
     key becomes ``unknown``, a JSON null stays null (and never matches).
     """
-    loc, src, unit, rate = F.col(V_LOC), F.col(V_SOURCE), F.col(V_UNIT), F.col(V_RATE)
+    loc, unit = F.col(V_LOC), F.col(V_UNIT)
     return decoded.select(
         "*",
         F.when(loc.isNull(), F.lit("unknown")).otherwise(F.col("location_string")).alias("location_key"),
@@ -181,17 +172,12 @@ def with_field_defaults(decoded: DataFrame) -> DataFrame:
     )
 
 
-def sampling_rate_text() -> Column:
-    """``''`` when the rate is absent or null, else its number text."""
-    return F.coalesce(numbers.variant_number_text(F.col(V_RATE)), F.lit(""))
-
+NUMBER_TOKENS = "struct<samplingRate: string, numericValues: struct<value: array<string>>>"
+TOKENS = "_number_tokens"
 
-SAMPLE_TOKENS = "struct<numericValues: struct<value: array<string>>>"
-T_SAMPLES = "_sample_tokens"
 
-
-def with_sample_tokens(frames: DataFrame, where: Column | None = None) -> DataFrame:
-    """Add ``_sample_tokens``: the samples of well-typed bodies as token text.
+def with_number_tokens(frames: DataFrame, where: Column | None = None) -> DataFrame:
+    """Add ``_number_tokens``: the sampling rate and samples of well-typed bodies as token text.
 
     Integer tokens keep their digits and other numbers come as Java prints
     their doubles, so ``24.0`` stays distinct from ``24`` and ``-0.0`` keeps its
@@ -199,23 +185,31 @@ def with_sample_tokens(frames: DataFrame, where: Column | None = None) -> DataFr
     only where ``where`` holds (for example, matched frames).
     """
     cond = F.col("type_ok") if where is None else F.col("type_ok") & where
-    parsed = F.from_json(F.col("value"), SAMPLE_TOKENS)["numericValues"]["value"]
-    return frames.withColumn(T_SAMPLES, F.when(cond, parsed))
+    return frames.withColumn(TOKENS, F.when(cond, F.from_json(F.col("value"), NUMBER_TOKENS)))
+
+
+def sampling_rate_text() -> Column:
+    """``''`` when the rate is absent or null, else its number text."""
+    return F.coalesce(numbers.token_number_text(F.col(TOKENS)["samplingRate"]), F.lit(""))
+
+
+def _sample_tokens() -> Column:
+    return F.col(TOKENS)["numericValues"]["value"]
 
 
 def waveform_text() -> Column:
     """``''`` when there are no samples, else the bracketed sample list."""
-    return F.coalesce(numbers.samples_text(F.col(T_SAMPLES)), F.lit(""))
+    return F.coalesce(numbers.samples_text(_sample_tokens()), F.lit(""))
 
 
 def sample_count() -> Column:
     """Number of samples including nulls; null when there is no list."""
-    return F.when(F.col(T_SAMPLES).isNotNull(), F.size(F.col(T_SAMPLES)))
+    return F.when(_sample_tokens().isNotNull(), F.size(_sample_tokens()))
 
 
 def field_defaults(decoded: DataFrame) -> DataFrame:
     """One row per well-typed message with the defaulted location, source and unit."""
-    typed = with_field_defaults(decoded.filter(F.col("type_ok")))
+    typed = with_number_tokens(with_field_defaults(decoded.filter(F.col("type_ok"))))
     return typed.select(
         "message_id",
         F.col("location_key").alias("location_string"),

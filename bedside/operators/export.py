@@ -15,8 +15,6 @@ from bedside.functions import export as fx
 from bedside.functions import numbers, times
 from bedside.operators import decode
 
-EXPORT_COLUMNS = ["message_id", "file_name", "csn", "mrn", "units", "samplingRate", "observationTime", "waveformData"]
-
 
 def with_export_cells(attributed: DataFrame) -> DataFrame:
     """Add the export cells, ``file_name``, ``line`` and ``sample_count``.
@@ -30,7 +28,7 @@ def with_export_cells(attributed: DataFrame) -> DataFrame:
     def when_matched(c):
         return F.when(matched, c)
 
-    with_tokens = decode.with_sample_tokens(attributed, matched)
+    with_tokens = decode.with_number_tokens(attributed, matched)
     with_cells = with_tokens.select(
         "*",
         when_matched(F.coalesce(F.col("mrn"), F.lit(""))).alias("mrn_cell"),
@@ -56,7 +54,7 @@ def with_export_cells(attributed: DataFrame) -> DataFrame:
             )
         ).alias("line"),
         F.col("_size").cast("int").alias("sample_count"),
-    ).drop("_size", decode.T_SAMPLES)
+    ).drop("_size", decode.TOKENS)
 
 
 def export_row(cells: DataFrame) -> DataFrame:

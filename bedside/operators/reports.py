@@ -9,24 +9,17 @@ dashboard only needs roughly use mergeable sketches (HLL, t-digest-like
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from bedside.functions import times
 from bedside.operators import asof
+from bedside.session import materialize, measured_bytes
 
-# Variant type names to JSON types for the field census.
 # Stands for the bed or patient with the most rows where none is named.
 BUSIEST = "<the one with most rows>"
 
 
-_JSON_TYPES = [
-    ("STRING", "string"),
-    ("BOOLEAN", "boolean"),
-    ("VOID", "null"),
-]
-
-
 def export_file_manifest(rows: DataFrame) -> DataFrame:
     """Per export file: its name parts, row and sample counts, time span, patients."""
     return rows.groupBy("file_name").agg(
@@ -269,11 +262,8 @@ def discharged_bed_attribution(
     matched: DataFrame, stays: DataFrame, max_broadcast_bytes: int = asof.DEFAULT_MAX_BROADCAST_BYTES
 ) -> DataFrame:
     """Matched frames whose chosen visit was not in that bed at the probe time."""
-    from bedside.session import materialize
-
     stays = materialize(stays, "visit-bed-stays")
-    rows = stays.count()
-    right = F.broadcast(stays) if rows * 400 <= max_broadcast_bytes else stays
+    right = F.broadcast(stays) if measured_bytes(stays) <= max_broadcast_bytes else stays
     joined = matched.join(right, ["hospital_visit_id", "location_string"], "left")
     t = F.col("probe_time")
     covered = F.exists(
@@ -288,36 +278,22 @@ def discharged_bed_attribution(
     )
 
 
-def lookback_miss_frames(unmatched: DataFrame, history: DataFrame, lookback_days: int = times.LOOKBACK_DAYS) -> DataFrame:
-    """Unmatched frames at beds whose latest visit started over ``lookback_days`` ago.
+def lookback_miss_frames(unmatched: DataFrame, history: DataFrame) -> DataFrame:
+    """Unmatched frames at beds that had a visit before, with its start and age in days.
 
-    The distinct (bed, day) pairs of the unmatched frames, a table bounded by
-    beds x days, are joined to each bed's visit starts once; the latest start up
-    to each day's end comes from a grouped ``max``.  Frames are then matched to
-    their (bed, day) row, where only starts on that same day need a per-frame
-    check.
+    The last start up to each frame comes from the same as-of join as the
+    attribution, over intervals that run from one start at a bed to the next with
+    no look-back limit.
     """
+    frames = materialize(unmatched.filter(F.col("location_string").isNotNull()), "unmatched-frames")
+    newest = frames.agg(F.max("probe_time").cast("string")).first()[0]
     starts = history.filter(F.col("valid_from").isNotNull()).select("location_string", "valid_from").distinct()
-    frames = unmatched.filter(F.col("location_string").isNotNull()).withColumn("_day", F.col("probe_time").cast("date"))
-    days = frames.select("location_string", "_day").distinct()
-    day_start = F.col("_day").cast("timestamp_ntz")
-    before_day = (
-        days.join(starts, "location_string")
-        .filter(F.col("valid_from") < day_start)
-        .groupBy("location_string", "_day")
-        .agg(F.max("valid_from").alias("before_day"))
-    )
-    same_day = (
-        days.join(starts, "location_string")
-        .filter((F.col("valid_from") >= day_start) & (F.col("valid_from") < day_start + F.make_dt_interval(F.lit(1))))
-        .groupBy("location_string", "_day")
-        .agg(F.sort_array(F.collect_list("valid_from")).alias("same_day"))
-    )
-    t = F.col("probe_time")
-    joined = frames.join(before_day, ["location_string", "_day"], "left").join(same_day, ["location_string", "_day"], "left")
-    latest_same = F.array_max(F.filter(F.coalesce(F.col("same_day"), F.array()), lambda v: v <= t))
-    last = F.coalesce(latest_same, F.col("before_day"))
-    gap = F.extract(F.lit("DAY"), t - last)
-    return joined.filter(last.isNotNull()).select(
-        "message_id", "location_string", "probe_time", last.alias("last_valid_from"), gap.cast("int").alias("gap_days")
+    following = F.lead("valid_from").over(Window.partitionBy("location_string").orderBy("valid_from"))
+    intervals = starts.select(
+        F.col("location_string").alias("bed"), F.col("valid_from").alias("last_valid_from"),
+        following.alias("next_start"), F.lit(newest).cast("timestamp_ntz").alias("newest"),
     )
+    index = asof.build_index(intervals, key="bed", start="last_valid_from", end="next_start", stop="newest")
+    found = asof.asof_join(frames, "location_string", "probe_time", index).filter(F.col("last_valid_from").isNotNull())
+    gap = F.extract(F.lit("DAY"), F.col("probe_time") - F.col("last_valid_from")).cast("int")
+    return found.select("message_id", "location_string", "probe_time", "last_valid_from", gap.alias("gap_days"))

@@ -14,8 +14,10 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from bedside import schemas
 from bedside.operators import attribution
 from bedside.plans import pipeline
+from bedside.session import is_written
 from bedside.sinks import files
 from bedside.sources.lookup import LookupTables
 
@@ -38,13 +40,29 @@ class ExportRun:
         return f"{self.out_dir}/files"
 
 
-def _paths(out_dir: str) -> dict[str, str]:
-    root = out_dir.rstrip("/")
-    return {
-        "rows": f"{root}/rows",
-        "files": f"{root}/files",
-        "manifest": f"{root}/manifest",
-    }
+# A manifest lists the current files; ``folder`` is where each one lies.
+MANIFEST = "file_name string, path string, row_count long, byte_count long, folder string"
+
+
+def _write_manifest(manifest: DataFrame, out_dir: str, generation: int) -> None:
+    manifest.write.mode("overwrite").parquet(f"{out_dir}/manifests/{generation}")
+
+
+def _manifest(spark: SparkSession, out_dir: str, generation: int) -> DataFrame:
+    return spark.read.schema(MANIFEST).parquet(f"{out_dir}/manifests/{generation}")
+
+
+def _next_generation(spark: SparkSession, out_dir: str) -> int:
+    generation = 0
+    while is_written(spark, f"{out_dir}/manifests/{generation}"):
+        generation += 1
+    return generation
+
+
+def current_manifest(spark: SparkSession, out_dir: str) -> DataFrame:
+    """The files that make up an export after all its backfills."""
+    out_dir = out_dir.rstrip("/")
+    return _manifest(spark, out_dir, _next_generation(spark, out_dir) - 1)
 
 
 def reconcile(spark: SparkSession, messages: DataFrame, rows: DataFrame) -> dict:
@@ -74,25 +92,24 @@ def run_batch_export(
     """Decode, attribute and export all messages; quarantine the rest.
 
     Writes ``rows`` (Parquet, by outcome), ``files`` (flat CSV files, one per
-    file name) and ``manifest`` (Parquet) under ``out_dir``, checks that
+    file name) and their first manifest (Parquet) under ``out_dir``, checks that
     exported plus rejected rows equal the input, and returns the tables read
     back.
     """
-    paths = _paths(out_dir)
+    out_dir = out_dir.rstrip("/")
     index = attribution.visit_index(tables)
     classified = pipeline.classify(messages, index, zone)
-    rows = pipeline.write_rows(classified, paths["rows"])
+    rows = pipeline.write_rows(classified, f"{out_dir}/rows")
     counts = reconcile(spark, messages, rows)
     exported = rows.filter(F.col("outcome") == pipeline.EXPORTED)
-    files.write_named_files(exported, paths["files"], file_partitions).write.mode("overwrite").parquet(
-        paths["manifest"]
-    )
+    written = files.write_named_files(exported, f"{out_dir}/files", file_partitions)
+    _write_manifest(written.withColumn("folder", F.lit(f"{out_dir}/files")), out_dir, 0)
     return ExportRun(
         out_dir=out_dir,
         rows=rows,
         exports=exported.select(*pipeline.EXPORT_ROW_COLUMNS),
         quarantine=rows.filter(F.col("outcome") == pipeline.REJECTED).select(*pipeline.QUARANTINE_COLUMNS),
-        manifest=spark.read.parquet(paths["manifest"]),
+        manifest=_manifest(spark, out_dir, 0).select(*schemas.FILE_MANIFEST.fieldNames()),
         counts=counts,
     )
 
@@ -108,28 +125,24 @@ def run_backfill(
 ) -> DataFrame:
     """Re-export the frames whose observation day is in ``[first_day, last_day]``.
 
-    Against the tables as they are now.  The range is written as a new
-    generation under ``out_dir/backfill-{first}-{last}``: its rows table
-    (quarantine included), its named files and a merged manifest.  The merged
-    manifest lists the earlier run's files of other days, untouched, plus the new
-    files of the range, so a day's files with no rows left drop out of the
-    current export and rejected frames of the range replace, rather than add
-    to, their earlier quarantine entries.  Nothing of the earlier run is
-    modified or removed.
+    Against the tables as they are now.  The range is written as generation N
+    under ``out_dir/backfills/N``: its rows table (quarantine included) and its
+    named files.  The new manifest lists the current files of other days,
+    whichever run or backfill wrote them, plus the new files of the range, so a
+    day's files with no rows left drop out (``current_manifest``).  Nothing that
+    was written earlier is modified or removed.  One backfill at a time.
     """
-    paths = _paths(out_dir)
+    out_dir = out_dir.rstrip("/")
+    generation = _next_generation(spark, out_dir)
     lo, hi = F.lit(first_day).cast("date"), F.lit(last_day).cast("date")
     index = attribution.visit_index(tables)
     classified = pipeline.classify(messages, index, zone)
     in_range = classified.filter(F.col("obs_date").between(lo, hi))
-    gen = f"{out_dir.rstrip('/')}/backfill-{first_day}-{last_day}"
-    fresh = pipeline.write_rows(in_range, f"{gen}/rows")
+    target = f"{out_dir}/backfills/{generation}"
+    fresh = pipeline.write_rows(in_range, f"{target}/rows")
     exported = fresh.filter(F.col("outcome") == pipeline.EXPORTED)
-    new_manifest = files.write_named_files(exported, f"{gen}/files").withColumn(
-        "folder", F.lit(f"{gen}/files")
-    )
+    fresh_files = files.write_named_files(exported, f"{target}/files").withColumn("folder", F.lit(f"{target}/files"))
     day = F.to_date(F.substring("file_name", 1, 10))
-    old = spark.read.parquet(paths["manifest"]).withColumn("folder", F.lit(paths["files"]))
-    kept = old.filter(day.isNull() | ~day.between(lo, hi))
-    kept.unionByName(new_manifest).write.mode("overwrite").parquet(f"{gen}/manifest")
+    others = _manifest(spark, out_dir, generation - 1).filter(~day.between(lo, hi))
+    _write_manifest(others.unionByName(fresh_files), out_dir, generation)
     return exported.select(*pipeline.EXPORT_ROW_COLUMNS)

@@ -105,9 +105,7 @@ def observation_day(spark: SparkSession, tables_dir: str, zone: str = DEFAULT_ZO
 
 
 def samples_to_text(spark: SparkSession, tables_dir: str) -> DataFrame:
-    from bedside.functions import numbers
-
-    decoded = decode.with_sample_tokens(decode.decode_frames(_messages(spark, tables_dir)).filter(F.col("type_ok")))
+    decoded = decode.with_number_tokens(decode.decode_frames(_messages(spark, tables_dir)).filter(F.col("type_ok")))
     return decoded.select("message_id", decode.waveform_text().alias("waveform_data"))
 
 
@@ -357,49 +355,30 @@ def lookback_miss_frames(spark: SparkSession, tables_dir: str, zone: str = DEFAU
     return reports.lookback_miss_frames(unmatched, _history(spark, tables_dir))
 
 
-# Streaming jobs: the feed is replayed into a folder in arrival order, one
-# slice at a time, and the stream runs with an available-now trigger.
+# Streaming jobs: the feed is streamed from where it lies, with an available-now trigger.
 
-STREAM_SLICES = 4
+BATCH_FILES = 1_000
+RESTARTS = 4
 
 
-def _stream_setup(spark, tables_dir, label):
+def _stream_once(spark, tables_dir, feed_dir, run, zone, refresh_tables=False):
     from bedside.streaming import export as stream
 
-    run = new_run_dir(spark, label)
-    staged = stream.arrival_slices(_messages(spark, tables_dir), f"{run}/staging", STREAM_SLICES)
-    return stream, run, staged
-
-
-def _run_stream_export(spark, tables_dir, zone, refresh_tables, label, restarts=False):
-    stream, run, staged = _stream_setup(spark, tables_dir, label)
-    inbox, ckpt = f"{run}/inbox", f"{run}/checkpoint"
     out = stream.StreamOutput(f"{run}/out")
-
-    def load_tables():
-        return _tables(spark, tables_dir)
-
-    def run_once(max_files):
-        source = msg.read_message_stream(spark, inbox, max_files_per_trigger=max_files)
-        query = stream.start_stream_export(
-            spark, source, load_tables, out.out_dir, ckpt, zone, refresh_tables=refresh_tables, available_now=True
-        )
-        query.awaitTermination()
-
-    if restarts:
-        # Deliver the feed slice by slice and restart the stream after each,
-        # then once more with nothing new.
-        for k in range(STREAM_SLICES):
-            stream.deliver(staged, k, inbox)
-            run_once(1)
-        run_once(1)
-    else:
-        for k in range(STREAM_SLICES):
-            stream.deliver(staged, k, inbox)
-        run_once(1)
+    query = stream.start_stream_export(
+        spark, msg.read_message_stream(spark, feed_dir, BATCH_FILES), lambda: _tables(spark, tables_dir),
+        out.out_dir, f"{run}/checkpoint", zone, refresh_tables=refresh_tables, available_now=True,
+    )
+    query.awaitTermination()
     return out
 
 
+def _run_stream_export(spark, tables_dir, zone, refresh_tables, label):
+    return _stream_once(
+        spark, tables_dir, msg.stream_pattern(tables_dir), new_run_dir(spark, label), zone, refresh_tables
+    )
+
+
 def waveform_stream_export(spark: SparkSession, tables_dir: str, zone: str = DEFAULT_ZONE) -> DataFrame:
     """Stream the feed through the export; return the rows it exported."""
     out = _run_stream_export(spark, tables_dir, zone, False, "stream-export")
@@ -407,8 +386,15 @@ def waveform_stream_export(spark: SparkSession, tables_dir: str, zone: str = DEF
 
 
 def stream_resume(spark: SparkSession, tables_dir: str, zone: str = DEFAULT_ZONE) -> DataFrame:
-    """Stream the feed with a restart after every slice; return the exported rows."""
-    out = _run_stream_export(spark, tables_dir, zone, False, "stream-resume", restarts=True)
+    """Stream the feed as it arrives in parts, with a restart after each and one with nothing new."""
+    from bedside.streaming.export import arrival_slices, deliver
+
+    run = new_run_dir(spark, "stream-resume")
+    feed = arrival_slices(_messages(spark, tables_dir), RESTARTS)
+    for part in range(RESTARTS):
+        deliver(feed, part, f"{run}/inbox")
+        _stream_once(spark, tables_dir, f"{run}/inbox", run, zone)
+    out = _stream_once(spark, tables_dir, f"{run}/inbox", run, zone)
     return out.exports(spark).select(*pipeline.EXPORT_ROW_COLUMNS)
 
 
@@ -435,11 +421,10 @@ def file_compaction(spark: SparkSession, tables_dir: str, zone: str = DEFAULT_ZO
 
 def stream_attribution(spark: SparkSession, tables_dir: str, zone: str = DEFAULT_ZONE) -> DataFrame:
     """Stream-static attribution of every valid frame; return what the sink holds."""
-    stream, run, staged = _stream_setup(spark, tables_dir, "stream-attribution")
-    inbox = f"{run}/inbox"
-    for k in range(STREAM_SLICES):
-        stream.deliver(staged, k, inbox)
-    source = msg.read_message_stream(spark, inbox, max_files_per_trigger=1)
+    from bedside.streaming import export as stream
+
+    run = new_run_dir(spark, "stream-attribution")
+    source = msg.read_message_stream(spark, msg.stream_pattern(tables_dir), BATCH_FILES)
     query = stream.start_stream_attribution(
         source, _tables(spark, tables_dir), f"{run}/out", f"{run}/checkpoint", zone, available_now=True
     )

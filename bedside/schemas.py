@@ -4,10 +4,6 @@ Nothing is ever inferred: every reader passes one of these schemas.
 """
 
 from pyspark.sql.types import (
-    ArrayType,
-    BooleanType,
-    DateType,
-    DoubleType,
     LongType,
     StringType,
     StructField,
@@ -66,41 +62,11 @@ LOOKUP_SCHEMAS = {
     "bed_location": BED_LOCATION,
 }
 
-# Decoded frame fields used by the export.
-FRAME_FIELDS = StructType(
-    [
-        StructField("message_id", LongType()),
-        StructField("decode_ok", BooleanType()),
-        StructField("type_ok", BooleanType()),
-        StructField("location_string", StringType()),
-        StructField("observation_time", DoubleType()),
-        StructField("source_system", StringType()),
-        StructField("unit", StringType()),
-        StructField("sampling_rate", DoubleType()),
-        StructField("samples", ArrayType(DoubleType())),
-    ]
-)
-
 # The six export cells, in file order, all text.
 EXPORT_CELLS = ["csn", "mrn", "units", "samplingRate", "observationTime", "waveformData"]
 
 EXPORT_TEXT = StructType([StructField(c, StringType()) for c in EXPORT_CELLS])
 
-# Export rows as returned by the batch and streaming jobs.
-EXPORT_ROWS = StructType(
-    [StructField("message_id", LongType()), StructField("file_name", StringType())]
-    + [StructField(c, StringType()) for c in EXPORT_CELLS]
-)
-
-QUARANTINE = StructType(
-    [
-        StructField("message_id", LongType()),
-        StructField("received_at", TimestampType()),
-        StructField("value", StringType()),
-        StructField("reject_reason", StringType()),
-    ]
-)
-
 # Manifest returned by the named-file writer.
 FILE_MANIFEST = StructType(
     [
@@ -110,5 +76,3 @@ FILE_MANIFEST = StructType(
         StructField("byte_count", LongType()),
     ]
 )
-
-OBS_DATE = StructField("obs_date", DateType())

@@ -10,16 +10,8 @@ from __future__ import annotations
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
-
-# Settings a production session should carry; they are all runtime SQL confs.
-RECOMMENDED_CONF = {
-    "spark.sql.adaptive.enabled": "true",
-    "spark.sql.adaptive.coalescePartitions.enabled": "true",
-    "spark.sql.adaptive.skewJoin.enabled": "true",
-    "spark.sql.adaptive.localShuffleReader.enabled": "true",
-}
-
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 def checkpoint_root(spark: SparkSession) -> str:
     """Return the shared checkpoint folder, setting a local one only if unset.
@@ -48,11 +40,6 @@ def new_run_dir(spark: SparkSession, label: str) -> str:
     return f"{checkpoint_root(spark)}/{label}-{uuid.uuid4().hex[:12]}"
 
 
-def apply_recommended_conf(spark: SparkSession) -> None:
-    for key, value in RECOMMENDED_CONF.items():
-        spark.conf.set(key, value)
-
-
 def materialize(df, label: str):
     """Write ``df`` once as Parquet under the shared checkpoint folder and read it back.
 
@@ -63,3 +50,15 @@ def materialize(df, label: str):
     path = new_run_dir(spark, label)
     df.write.parquet(path)
     return spark.read.parquet(path)
+
+
+def measured_bytes(df: DataFrame) -> int:
+    """The size of all rows, nested values of any length included, counted by the executors."""
+    row = F.octet_length(F.to_json(F.struct("*"))) + F.lit(8 * len(df.columns))
+    return df.agg(F.sum(row.cast("long"))).first()[0] or 0
+
+
+def is_written(spark: SparkSession, folder: str) -> bool:
+    """Whether a Spark job has finished writing ``folder``."""
+    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(f"{folder}/_SUCCESS")
+    return path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(path)

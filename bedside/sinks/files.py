@@ -158,7 +158,7 @@ def write_partitioned_csv(rows: DataFrame, out_dir: str, mode: str = "append") -
     )
     keys = ["obs_date", "csn_key", "source_key", "unit_key"]
     (
-        keyed.repartition(*keys)
+        keyed.hint("rebalance", *keys)  # adaptive execution splits a key that is too large for a task
         .write.mode(mode)
         .partitionBy(*keys)
         .option("lineSep", "\r\n")

@@ -16,6 +16,11 @@ def messages_path(tables_dir: str) -> str:
     return f"{tables_dir.rstrip('/')}/waveform_messages.parquet"
 
 
+def stream_pattern(tables_dir: str) -> str:
+    """The feed for a streaming read, which takes a single file only by a pattern."""
+    return messages_path(tables_dir) + "*"
+
+
 def read_messages(spark: SparkSession, path: str, min_partitions: int | None = None) -> DataFrame:
     """Batch read of the feed (Parquet) with the explicit message schema.
 

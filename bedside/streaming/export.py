@@ -142,23 +142,15 @@ def start_stream_attribution(
     return writer.start()
 
 
-def arrival_slices(messages: DataFrame, staging_dir: str, slices: int) -> DataFrame:
-    """Split a stored feed into ``slices`` arrival-ordered parts (column ``slice``).
-
-    The split is a range partitioning on ``received_at``, so each slice holds
-    a contiguous stretch of arrivals; rows are unchanged.  Written once to
-    ``staging_dir`` so that every later read sees the same split.
-    """
-    (
-        messages.repartitionByRange(slices, "received_at", "message_id")
-        .withColumn("slice", F.spark_partition_id())
-        .write.mode("overwrite")
-        .partitionBy("slice")
-        .parquet(staging_dir)
-    )
-    return messages.sparkSession.read.parquet(staging_dir)
-
-
-def deliver(staged: DataFrame, slice_id: int, inbox_dir: str) -> None:
-    """Append one slice of a staged feed to the folder a stream reads."""
-    staged.filter(F.col("slice") == slice_id).drop("slice").write.mode("append").parquet(inbox_dir)
+def arrival_slices(messages: DataFrame, slices: int) -> DataFrame:
+    """Number the rows of a stored feed by arrival: about equal stretches of ``received_at`` (column ``slice``)."""
+    arrived = F.unix_micros("received_at")
+    parts = [n / slices for n in range(1, slices)]
+    bounds = messages.agg(F.percentile_approx(arrived, parts)).first()[0] or []
+    later = [F.when(arrived > bound, 1).otherwise(0) for bound in bounds]
+    return messages.withColumn("slice", sum(later, F.lit(0)))
+
+
+def deliver(feed: DataFrame, slice_id: int, inbox_dir: str) -> None:
+    """Append one slice of a numbered feed to the folder a stream reads."""
+    feed.filter(F.col("slice") == slice_id).drop("slice").write.mode("append").parquet(inbox_dir)

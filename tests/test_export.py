@@ -103,5 +103,18 @@ def test_backfill_replaces_only_its_days(spark, scratch, data_root):
     assert sorted(r.message_id for r in rows.collect()) == sorted(r.message_id for r in expected.collect())
     after = {n: read_file(f"{scratch}/run/files/{n}") for n in os.listdir(f"{scratch}/run/files")}
     assert after == before
-    merged = spark.read.parquet(f"{scratch}/run/backfill-2024-02-01-2024-02-07/manifest")
-    assert merged.count() == run.manifest.count()
+    assert batch.current_manifest(spark, f"{scratch}/run").count() == run.manifest.count()
+
+
+def test_backfills_chain(spark, scratch):
+    day = 86_400
+    bodies = [cases.body(observationTime=1704196800 + n * day) for n in range(3)]  # 2 to 4 January
+    tables = cases.lookup_tables(spark)
+    batch.run_batch_export(spark, cases.messages(spark, bodies), tables, scratch)
+    one_more = cases.messages(spark, [*bodies, bodies[0]])
+    batch.run_backfill(spark, one_more, tables, scratch, "2024-01-02", "2024-01-02")
+    emptied = cases.messages(spark, bodies[:2])
+    assert batch.run_backfill(spark, emptied, tables, scratch, "2024-01-04", "2024-01-04").count() == 0
+    current = {r.file_name[:10]: r for r in batch.current_manifest(spark, scratch).collect()}
+    assert {k: r.row_count for k, r in current.items()} == {"2024-01-02": 2, "2024-01-03": 1}
+    assert read_file(f"{local(current['2024-01-02'].folder)}/{current['2024-01-02'].path}").count(b"\r\n") == 2

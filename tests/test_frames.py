@@ -96,3 +96,13 @@ def test_decode_flags(spark):
     got = [(r.decode_ok, r.type_ok) for r in df.orderBy("message_id").collect()]
     assert got == [(False, False), (False, False), (True, True), (True, False)]
     assert df.filter(~F.col("type_ok")).filter(F.col("location_string").isNotNull()).count() == 0
+
+
+def test_sampling_rate_prints_its_token(spark):
+    rates = {
+        "300": "300", "300.0": "300.0", "123456789012345678901": "123456789012345678901", "-0.0": "-0.0",
+        "1.50": "1.5", "1e-5": "1e-05", "1E400": "inf", "null": "",
+    }
+    feed = cases.messages(spark, [f'{{"samplingRate": {rate}}}' for rate in rates])
+    got = decode.field_defaults(decode.decode_frames(feed)).orderBy("message_id").collect()
+    assert [r.sampling_rate_text for r in got] == list(rates.values())

@@ -20,7 +20,7 @@ def test_stream_with_restarts_equals_batch(spark, scratch, data_root):
     tables = lookup.read_lookup_tables(spark, d)
     expected = batch.run_batch_export(spark, m, tables, f"{scratch}/batch")
 
-    staged = stream.arrival_slices(m, f"{scratch}/staging", 3)
+    staged = stream.arrival_slices(m, 3)
     inbox, ckpt, out = f"{scratch}/inbox", f"{scratch}/ckpt", stream.StreamOutput(f"{scratch}/out")
 
     def run():

@@ -17,7 +17,6 @@ count as one document.
 
 from __future__ import annotations
 
-import hashlib
 from collections.abc import Iterator
 
 import numpy as np

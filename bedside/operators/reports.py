@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from bedside.functions import times
-from bedside.operators import asof
+from bedside.operators import asof, attribution
 from bedside.session import materialize, measured_bytes
 
 # Stands for the bed or patient with the most rows where none is named.
@@ -124,6 +124,25 @@ def late_frame_report(rows: DataFrame, zone: str = "UTC") -> DataFrame:
     )
 
 
+def attribution_changes(exported: DataFrame, index: asof.IntervalIndex) -> DataFrame:
+    """Frames of an earlier export whose encounter or patient cell would now differ, by day and change.
+
+    ``exported`` are rows of that export's row table; frames that no visit claims any
+    more have null new cells.
+    """
+    frames = exported.select(
+        "obs_date", F.col("csn").alias("old_csn"), F.col("mrn").alias("old_mrn"),
+        F.col("location_string").alias("location_key"), "probe_time",
+    )
+    now = attribution.attribute(frames, index)
+    found = F.col("hospital_visit_id").isNotNull()
+    cells = now.withColumns({"new_csn": F.col("csn"), "new_mrn": F.when(found, F.coalesce("mrn", F.lit("")))})
+    same = F.col("old_csn").eqNullSafe(F.col("new_csn")) & F.col("old_mrn").eqNullSafe(F.col("new_mrn"))
+    return cells.filter(~same).groupBy("obs_date", "old_csn", "old_mrn", "new_csn", "new_mrn").agg(
+        F.count(F.lit(1)).alias("frames")
+    )
+
+
 def interleaved_channel_files(rows: DataFrame) -> DataFrame:
     """Export files mixing two or more monitor channels.
 

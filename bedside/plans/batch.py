@@ -65,6 +65,31 @@ def current_manifest(spark: SparkSession, out_dir: str) -> DataFrame:
     return _manifest(spark, out_dir, _next_generation(spark, out_dir) - 1)
 
 
+def open_rejects(spark: SparkSession, out_dir: str) -> DataFrame:
+    """The messages still set aside after all backfills and retries of an export, as rows of its row table."""
+    out_dir = out_dir.rstrip("/")
+    newest = _next_generation(spark, out_dir) - 1
+    rows = pipeline.stored_rows(spark, f"{out_dir}/quarantines/{newest}" if newest else f"{out_dir}/rows")
+    return rows.filter(F.col("outcome") == pipeline.REJECTED)
+
+
+def rows_of_files(spark: SparkSession, manifest: DataFrame) -> DataFrame | None:
+    """The rows behind the listed files, or none without files; they lie beside the folder of each file."""
+    found = None
+    for folder in [r["folder"] for r in manifest.select("folder").distinct().collect()]:  # one per run
+        rows = pipeline.stored_rows(spark, f"{folder.removesuffix('/files')}/rows").filter(F.col("outcome") == pipeline.EXPORTED)
+        part = rows.join(manifest.filter(F.col("folder") == folder).select("file_name"), "file_name", "left_semi")
+        found = part if found is None else found.unionByName(part)
+    return found
+
+
+def publish(spark: SparkSession, out_dir: str, manifest: DataFrame, rejects: DataFrame) -> None:
+    """Make a manifest and the messages still set aside the export's next generation."""
+    generation = _next_generation(spark, out_dir)
+    pipeline.store_rows(rejects, f"{out_dir}/quarantines/{generation}")
+    _write_manifest(manifest, out_dir, generation)
+
+
 def reconcile(spark: SparkSession, messages: DataFrame, rows: DataFrame) -> dict:
     """Count input, exported and rejected rows by reason; fail if they disagree."""
     counts = {r["k"]: r["n"] for r in rows.groupBy(F.coalesce("reject_reason", F.lit("exported")).alias("k")).agg(F.count(F.lit(1)).alias("n")).collect()}
@@ -144,5 +169,7 @@ def run_backfill(
     fresh_files = files.write_named_files(exported, f"{target}/files").withColumn("folder", F.lit(f"{target}/files"))
     day = F.to_date(F.substring("file_name", 1, 10))
     others = _manifest(spark, out_dir, generation - 1).filter(~day.between(lo, hi))
-    _write_manifest(others.unionByName(fresh_files), out_dir, generation)
+    waiting = open_rejects(spark, out_dir).filter(F.col("obs_date").isNull() | ~F.col("obs_date").between(lo, hi))
+    rejects = waiting.unionByName(fresh.filter(F.col("outcome") == pipeline.REJECTED))
+    publish(spark, out_dir, others.unionByName(fresh_files), rejects)
     return exported.select(*pipeline.EXPORT_ROW_COLUMNS)

@@ -11,7 +11,7 @@ of the frames does not gather in one task.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from bedside.operators import asof, attribution, decode, export
@@ -81,6 +81,14 @@ QUARANTINE_COLUMNS = ["message_id", "received_at", "value", "reject_reason"]
 EXPORT_ROW_COLUMNS = ["message_id", "file_name", "csn", "mrn", "units", "samplingRate", "observationTime", "waveformData"]
 
 
+ROW_TABLE = (
+    "message_id long, received_at timestamp, reject_reason string, file_name string, csn string, mrn string, units string, "
+    "samplingRate string, observationTime string, waveformData string, observation_time double, obs_date date, "
+    "source_name string, unit_name string, sample_count int, location_string string, probe_time timestamp_ntz, "
+    "hospital_visit_id long, channel string, value string, outcome string"
+)
+
+
 def row_table(classified: DataFrame) -> DataFrame:
     """Project classified rows for storage; raw bodies kept only for rejects."""
     return classified.select(
@@ -91,10 +99,19 @@ def row_table(classified: DataFrame) -> DataFrame:
 
 
 def write_rows(classified: DataFrame, path: str) -> DataFrame:
-    """Write the row table by outcome and read it back, also where an outcome or all rows are missing."""
-    rows = row_table(classified)
+    """Write the row table of classified messages and read it back."""
+    return store_rows(row_table(classified), path)
+
+
+def store_rows(rows: DataFrame, path: str) -> DataFrame:
+    """Write row-table rows by outcome and read them back."""
     rows.write.mode("overwrite").partitionBy("outcome").parquet(path)
-    return classified.sparkSession.read.schema(rows.schema).parquet(path)
+    return stored_rows(rows.sparkSession, path)
+
+
+def stored_rows(spark: SparkSession, path: str) -> DataFrame:
+    """Read a row table, also where an outcome or all rows are missing."""
+    return spark.read.schema(ROW_TABLE).parquet(path)
 
 
 def export_rows(classified: DataFrame) -> DataFrame:

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from bedside.functions import times
-from bedside.operators import attribution, decode, export, reports, visits
+from bedside.operators import attribution, decode, export, reports, research, signals, visits
 from bedside.plans import batch, pipeline
 from bedside.session import new_run_dir
 from bedside.sinks import files
@@ -279,6 +279,31 @@ def patient_waveform_extract(
     return reports.patient_waveform_extract(rows, mrn, first_day, last_day)
 
 
+def research_dataset(
+    spark: SparkSession, tables_dir: str, secret: str = "example-key", zone: str = DEFAULT_ZONE
+) -> DataFrame:
+    """Publish the exported waveforms by day under keyed pseudonyms; pass a ``secret`` of your own."""
+    rows = research.research_rows(decode.with_samples(_exported(spark, tables_dir, zone)), secret)
+    return research.publish(rows, new_run_dir(spark, "research"))
+
+
+# Signals
+
+
+def _exported(spark, tables_dir, zone) -> DataFrame:
+    return _classified(spark, tables_dir, zone).filter(F.col("reject_reason").isNull())
+
+
+def waveform_minute_trends(spark: SparkSession, tables_dir: str, zone: str = DEFAULT_ZONE) -> DataFrame:
+    return signals.minute_trends(decode.with_samples(_exported(spark, tables_dir, zone)))
+
+
+def recording_segments(
+    spark: SparkSession, tables_dir: str, max_gap: float = 1.0, zone: str = DEFAULT_ZONE
+) -> DataFrame:
+    return signals.recording_segments(_exported(spark, tables_dir, zone), max_gap)
+
+
 # Reports over an export run
 
 
@@ -419,6 +444,18 @@ def file_compaction(spark: SparkSession, tables_dir: str, zone: str = DEFAULT_ZO
     return publish_daily_files(spark, out, f"{out.out_dir}/published")
 
 
+def stream_late_frame_audit(spark: SparkSession, tables_dir: str, zone: str = DEFAULT_ZONE) -> DataFrame:
+    """Stream the feed through the audit of late frames; return the audit."""
+    from bedside.streaming import audit
+
+    run = new_run_dir(spark, "late-frame-audit")
+    source = msg.read_message_stream(spark, msg.stream_pattern(tables_dir), BATCH_FILES)
+    audit.start_late_frame_audit(
+        source, _tables(spark, tables_dir), f"{run}/out", f"{run}/checkpoint", zone, available_now=True
+    ).awaitTermination()
+    return audit.read_late_frame_audit(spark, f"{run}/out")
+
+
 def stream_attribution(spark: SparkSession, tables_dir: str, zone: str = DEFAULT_ZONE) -> DataFrame:
     """Stream-static attribution of every valid frame; return what the sink holds."""
     from bedside.streaming import export as stream

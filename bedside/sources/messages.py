@@ -8,6 +8,7 @@ schema is ever inferred from them.  Later steps accept any DataFrame with the
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from bedside import schemas
 
@@ -35,6 +36,12 @@ def read_messages(spark: SparkSession, path: str, min_partitions: int | None = N
     return df
 
 
+def read_text_archive(spark: SparkSession, path: str) -> DataFrame:
+    """Messages saved as text, one body per line; they have no id or time of arrival."""
+    none = [F.lit(None).cast(schemas.MESSAGES[name].dataType).alias(name) for name in ("message_id", "received_at")]
+    return spark.read.text(path).select(*none, "value")
+
+
 def read_message_stream(
     spark: SparkSession, path: str, max_files_per_trigger: int | None = None
 ) -> DataFrame:

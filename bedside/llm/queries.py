@@ -13,7 +13,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from bedside.llm import (
-    decontamination, exact_dedup, packing, personal_data, secret_scan, simhash, substring_dedup, token_counts, toxicity, warc,
+    decontamination, exact_dedup, licences, packing, personal_data, ranked_search, runs, secret_scan, simhash, substring_dedup,
+    token_counts, toxicity, warc,
 )
 from bedside.session import new_run_dir
 
@@ -121,3 +122,44 @@ def document_toxicity(spark: SparkSession, tables_dir: str) -> DataFrame:
         "doc_id", _held_out().alias("held_out"), F.col("toxicity").alias("score"),
         (F.col("toxicity") >= 0.5).cast("int").alias("predicted"),
     )
+
+
+# The notices whose places are counted; the scan finds more.
+COUNTED_NOTICES = ("gnu general public license", "apache license", "cc by", "mit license")
+
+
+def licence_notices(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Licences named in every document, the places of the commonest notices, and how much all of them restrict reuse."""
+    found = licences.find_licences(table(spark, tables_dir, "documents")).withColumn(
+        "base", F.filter("notices", lambda x: x["phrase"].isin(*COUNTED_NOTICES))
+    )
+    labels = F.array_join(F.array_sort(F.array_distinct(F.col("base.label"))), ",")
+    return found.select(
+        "doc_id", "n_words", F.size("base").cast("long").alias("n_base"), F.array_min("base.word").alias("first_word"),
+        F.array_max("base.word").alias("last_word"), labels.alias("base_labels"),
+        F.array_join("licences", ",").alias("labels"), F.col("restriction").alias("score"),
+    )
+
+
+def periodic_runs(docs: DataFrame) -> DataFrame:
+    """Number of periodic runs in each text, the one with most periods, and digests of all runs and of the collapsed text."""
+    found = runs.find_runs(docs)
+
+    def more_periods(x: Column, y: Column) -> Column:
+        """Order by length / period, compared exactly, then by first word and period."""
+        a, b = x["length"] * y["period"], y["length"] * x["period"]
+        first = F.when(x["start"] != y["start"], x["start"] - y["start"]).otherwise(x["period"] - y["period"])
+        return F.when(a != b, F.signum(b - a)).otherwise(F.signum(first)).cast("int")
+
+    best = F.try_element_at(F.array_sort("runs", more_periods), F.lit(1))
+    lines = F.transform("runs", lambda r: F.concat(F.concat_ws(",", r["start"], r["length"], r["period"]), F.lit("\n")))
+    return found.withColumn("best", best).select(
+        "doc_id", F.size("runs").cast("long").alias("n_runs"), "best.start", "best.length", "best.period",
+        F.expr("1000 * best.length div best.period").alias("exponent_milli"),
+        F.sha2(F.array_join(lines, ""), 256).alias("runs_sha256"), F.sha2("collapsed", 256).alias("collapsed_sha256"),
+    )
+
+
+def benchmark_neighbours(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The documents that match each benchmark item best, for a look at where its words come from."""
+    return ranked_search.search(table(spark, tables_dir, "documents"), table(spark, tables_dir, "benchmark"), top=20)

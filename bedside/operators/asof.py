@@ -8,11 +8,13 @@ matches at most one interval.  The intervals are cut at the edges of
 a small range check.  A bucket is long next to most intervals, so the table has
 little more rows than there are intervals, whatever the number of probes.
 
-The bucket table is written once as Parquet under the shared checkpoint
-folder, read back and measured.  It is broadcast when it holds at most
-``max_broadcast_bytes``; otherwise both sides are shuffled on ``(key, bucket)`` and
-adaptive execution splits skewed buckets.  Probe rows are never grouped or windowed, so a key holding a third
-of all probes does not gather in one task.
+The bucket table is written once as Parquet under the shared checkpoint folder,
+read back and measured.  It is always broadcast, so probe rows, which may carry
+large bodies, are never shuffled: a table of more than ``max_broadcast_bytes`` is
+cut into slices below that size, which are joined one after another.  After every
+``SLICES_AT_ONCE`` of them the probes are written and read back, so that executors
+hold no more of the table at a time.  Probe rows are never grouped or windowed
+either, so a key holding a third of all probes does not gather in one task.
 """
 
 from __future__ import annotations
@@ -22,25 +24,34 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from bedside.session import materialize, measured_bytes
+from bedside.session import materialize, measured_bytes, new_run_dir, remove_run_dir, written
 
 BUCKET_DAYS = 28
 DEFAULT_MAX_BROADCAST_BYTES = 128 * 1024 * 1024
-# Ways a hot bucket is split when the buckets are shuffled rather than broadcast.
-DEFAULT_SALT = 16
+SLICES_AT_ONCE = 8
 
 
 @dataclass(frozen=True)
 class IntervalIndex:
-    """Bucketed intervals and the join strategy chosen for them."""
+    """Bucketed intervals and the number of slices in which they are broadcast."""
 
     buckets: DataFrame
-    broadcast: bool
+    slices: int
+    path: str
     key: str
     start: str
     end: str
     stop: str
 
+    def slice(self, number: int) -> DataFrame:
+        """One slice; a key's buckets are dealt over all of them."""
+        place = F.pmod(F.xxhash64(self.key, "_bucket"), F.lit(self.slices))
+        return self.buckets if self.slices == 1 else self.buckets.filter(place == number)
+
+    def remove(self) -> None:
+        """Delete the written table, once no job reads it any more."""
+        remove_run_dir(self.buckets.sparkSession, self.path)
+
 
 def bucket_of(time: Column) -> Column:
     return F.floor(F.unix_date(time.cast("date")) / BUCKET_DAYS).cast("int")
@@ -58,6 +69,21 @@ def cut_into_buckets(intervals: DataFrame, key: str, start: str, end: str, stop:
     )
 
 
+def store_index(
+    buckets: DataFrame,
+    key: str = "location_string",
+    start: str = "interval_start",
+    end: str = "interval_end",
+    stop: str = "lookback_end",
+    max_broadcast_bytes: int = DEFAULT_MAX_BROADCAST_BYTES,
+) -> IntervalIndex:
+    """Write and measure intervals that are cut into buckets already."""
+    path = new_run_dir(buckets.sparkSession, "interval-index")
+    stored = written(buckets, path)
+    slices = max(1, -(-measured_bytes(stored) // max_broadcast_bytes))
+    return IntervalIndex(stored, slices, path, key, start, end, stop)
+
+
 def build_index(
     intervals: DataFrame,
     key: str = "location_string",
@@ -66,49 +92,33 @@ def build_index(
     stop: str = "lookback_end",
     max_broadcast_bytes: int = DEFAULT_MAX_BROADCAST_BYTES,
 ) -> IntervalIndex:
-    """Bucket, materialise and measure the intervals; pick broadcast or shuffle."""
-    buckets = materialize(cut_into_buckets(intervals, key, start, end, stop), "interval-index")
-    return IntervalIndex(buckets, measured_bytes(buckets) <= max_broadcast_bytes, key, start, end, stop)
+    """Cut disjoint intervals into buckets, write and measure them."""
+    return store_index(cut_into_buckets(intervals, key, start, end, stop), key, start, end, stop, max_broadcast_bytes)
 
 
-def asof_join(
-    probes: DataFrame, probe_key: str, probe_time: str, index: IntervalIndex, salt: int = DEFAULT_SALT
-) -> DataFrame:
+def asof_join(probes: DataFrame, probe_key: str, probe_time: str, index: IntervalIndex) -> DataFrame:
     """Left-join each probe to the interval of its key that contains its time.
 
     Probe rows are kept one for one (duplicates stay duplicated); interval
-    columns are null where nothing matches, including for a null key.
-
-    When the bucket table is too large to broadcast, a bucket holding a large
-    share of the probes is split ``salt`` ways: each probe gets a salt from a
-    hash of its first columns, and each bucket row is repeated once per salt,
-    so the hot bucket is spread over ``salt`` shuffle partitions.  Adaptive
-    skew-join splitting then handles what remains.
+    columns are null where nothing matches, including for a null key or time.
+    A probe can match in one slice only, so the slices' columns are merged.  A
+    stream goes through all slices in one pass.
     """
-    b = index.buckets
-    salted = not index.broadcast and salt > 1
-    if salted:
-        b = b.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(salt - 1))))
-    right = F.broadcast(b) if index.broadcast else b
-    # Probes without a time still pass through the join, unmatched; their bucket
-    # number is spread by hash so that they do not all meet in one shuffle partition.
-    spread = F.pmod(F.xxhash64(*probes.columns[:3]), F.lit(3650)).cast("int")
-    left = probes.withColumn("_probe_bucket", F.coalesce(bucket_of(F.col(probe_time)), spread))
-    if salted:
-        left = left.withColumn("_salt", F.pmod(F.xxhash64(*probes.columns[:3]), F.lit(salt)).cast("int"))
-    t = left[probe_time]
-    cond = (
-        (left[probe_key] == right[index.key])
-        & (left["_probe_bucket"] == right["_bucket"])
-        & (right[index.start] <= t)
-        & (right[index.end].isNull() | (t < right[index.end]))
-        & (t <= right[index.stop])
-    )
-    if salted:
-        cond = cond & (left["_salt"] == right["_salt"])
-    joined = left.join(right, cond, "left")
-    drop = {index.key, "_bucket", "_salt"}
-    keep = [left[c] for c in probes.columns] + [
-        right[c] for c in b.columns if c not in drop and c not in probes.columns
-    ]
-    return joined.select(*keep)
+    bounds = {index.key: "_key", "_bucket": "_bucket"}
+    found = [c for c in index.buckets.columns if c not in bounds and c not in probes.columns]
+    joined = probes.withColumn("_probe_bucket", bucket_of(F.col(probe_time)))
+    for number in range(index.slices):
+        if number and number % SLICES_AT_ONCE == 0 and not probes.isStreaming:
+            joined = materialize(joined, "partly-matched")
+        part = index.slice(number)
+        right = F.broadcast(part.select(*[F.col(c).alias(bounds.get(c, f"_found_{c}")) for c in [*bounds, *found]]))
+        t, start, end, stop = (F.col(c) for c in (probe_time, *(f"_found_{x}" for x in (index.start, index.end, index.stop))))
+        here = (
+            (F.col(probe_key) == F.col("_key")) & (F.col("_probe_bucket") == F.col("_bucket"))
+            & (start <= t) & (end.isNull() | (t < end)) & (t <= stop)
+        )
+        merged = [F.coalesce(c, f"_found_{c}") if number else F.col(f"_found_{c}") for c in found]
+        joined = joined.join(right, here, "left").select(
+            *probes.columns, "_probe_bucket", *[value.alias(c) for value, c in zip(merged, found)]
+        )
+    return joined.drop("_probe_bucket")

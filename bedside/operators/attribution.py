@@ -8,7 +8,8 @@ starts keep their fractions, so a visit at ``12:00:00.5`` misses a frame at
 
 Bed arrival and discharge times are not consulted: a later visit that merely
 used the bed wins, which can name the wrong patient.  ``discharged_bed`` in
-``operators.reports`` lists the frames where that happens.
+``operators.reports`` lists the frames where that happens, and an index of bed
+stays (``occupancy_index``) in place of the visits' avoids it.
 """
 
 from __future__ import annotations
@@ -16,7 +17,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from bedside.operators import asof, visits
+from bedside.operators import asof, occupancy, visits
 from bedside.sources.lookup import LookupTables
 
 MATCH_COLUMNS = ["hospital_visit_id", "csn", "mrn", "nhs_number", "valid_from"]
@@ -43,3 +44,10 @@ def attribute(frames: DataFrame, index: asof.IntervalIndex, key: str = "location
     return joined.withColumn("valid_from", F.col("interval_start")).drop(
         "interval_start", "interval_end", "lookback_end"
     )
+
+
+def occupancy_index(
+    tables: LookupTables, max_broadcast_bytes: int = asof.DEFAULT_MAX_BROADCAST_BYTES
+) -> asof.IntervalIndex:
+    """As ``visit_index``, but a frame goes to the patient who was in the bed at its time."""
+    return asof.store_index(occupancy.bed_pieces(occupancy.stays(tables)), max_broadcast_bytes=max_broadcast_bytes)

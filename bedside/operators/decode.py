@@ -55,16 +55,23 @@ def _field(body: Column, key: str) -> Column:
     return F.try_variant_get(body, f"$.{key}", "variant")
 
 
+def with_body(messages: DataFrame) -> DataFrame:
+    """Add ``_body``, the parsed JSON of each message, null if it is none; of a repeated key the last value counts.
+
+    Spark only accepts repeated keys by a setting of the session, so this sets
+    ``spark.sql.variant.allowDuplicateKeys`` there.
+    """
+    messages.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
+    return messages.withColumn("_body", F.try_parse_json(F.col("value")))
+
+
 def decode_frames(messages: DataFrame) -> DataFrame:
     """Add ``decode_ok``, ``type_ok`` and the six typed frame fields.
 
     Keeps every input row and column.  When ``type_ok`` is false the six fields
-    are null.  A key may be repeated: the last one counts, which the session's
-    variant parser is set to accept.
+    are null.
     """
-    messages.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
-    body = F.try_parse_json(F.col("value"))
-    parsed = messages.withColumn("_body", body)
+    parsed = with_body(messages)
     b = F.col("_body")
     decode_ok = b.isNotNull() & F.col("value").rlike(r"^[ \t\r\n]*\{")
 

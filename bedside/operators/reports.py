@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from bedside.functions import times
-from bedside.operators import asof, attribution
+from bedside.operators import asof, attribution, decode
 from bedside.session import materialize, measured_bytes
 
 # Stands for the bed or patient with the most rows where none is named.
@@ -219,11 +219,10 @@ def message_redeliveries(messages: DataFrame) -> DataFrame:
 
 def message_field_census(messages: DataFrame) -> DataFrame:
     """Top-level keys and JSON types of well-formed bodies, with message counts."""
-    body = F.try_parse_json(F.col("value"))
     is_object = F.col("value").rlike(r"^[ \t\r\n]*\{")
     fields = F.explode(F.try_variant_get(F.col("_body"), "$", "map<string,variant>"))
     exploded = (
-        messages.select(body.alias("_body"), is_object.alias("_obj"))
+        decode.with_body(messages).select("_body", is_object.alias("_obj"))
         .filter(F.col("_body").isNotNull() & F.col("_obj"))
         .select(fields.alias("field_name", "v"))
     )

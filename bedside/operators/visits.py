@@ -175,7 +175,12 @@ def bed_visit_intervals(history: DataFrame, lookback_days: int = LOOKBACK_DAYS)
     start (``lookback_end``).  The window runs over the lookup data only, one
     row per distinct start per bed, never over frames.
     """
-    winners = start_winners(history)
+    # One shuffle, by bed, serves both the grouping and the window.
+    starts = history.filter(F.col("valid_from").isNotNull() & F.col("location_string").isNotNull()).repartition("location_string")
+    visit = F.struct("hospital_visit_id", F.col("encounter").alias("csn"), "mrn", "nhs_number")
+    winners = starts.groupBy("location_string", "valid_from").agg(F.max_by(visit, "hospital_visit_id").alias("w")).select(
+        "location_string", "valid_from", "w.*"
+    )
     w = Window.partitionBy("location_string").orderBy("valid_from")
     return winners.select(
         "location_string",

@@ -9,13 +9,14 @@ re-read of that table, not a re-run of the decode and join.
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from bedside import schemas
-from bedside.operators import attribution
+from bedside.operators import asof, attribution
 from bedside.plans import pipeline
 from bedside.session import is_written
 from bedside.sinks import files
@@ -29,6 +30,7 @@ class ReconciliationError(RuntimeError):
 @dataclass(frozen=True)
 class ExportRun:
     out_dir: str
+    folder: str  # of this run, inside out_dir
     rows: DataFrame
     exports: DataFrame
     quarantine: DataFrame
@@ -37,7 +39,7 @@ class ExportRun:
 
     @property
     def files_dir(self) -> str:
-        return f"{self.out_dir}/files"
+        return f"{self.folder}/files"
 
 
 # A manifest lists the current files; ``folder`` is where each one lies.
@@ -113,28 +115,38 @@ def run_batch_export(
     out_dir: str,
     zone: str = "UTC",
     file_partitions: int | None = None,
+    make_index: Callable[[LookupTables], asof.IntervalIndex] = attribution.visit_index,
 ) -> ExportRun:
     """Decode, attribute and export all messages; quarantine the rest.
 
     Writes ``rows`` (Parquet, by outcome), ``files`` (flat CSV files, one per
-    file name) and their first manifest (Parquet) under ``out_dir``, checks that
+    file name) and their manifest (Parquet) under ``out_dir``, checks that
     exported plus rejected rows equal the input, and returns the tables read
-    back.
+    back.  ``make_index`` decides whose frames they are: by the latest visit, or by
+    bed stay with ``attribution.occupancy_index``.  Where ``out_dir`` holds an export
+    already, the new one becomes its next generation and lies in a folder of its own.
     """
     out_dir = out_dir.rstrip("/")
-    index = attribution.visit_index(tables)
+    generation = _next_generation(spark, out_dir)
+    target = f"{out_dir}/exports/{generation}" if generation else out_dir
+    index = make_index(tables)
     classified = pipeline.classify(messages, index, zone)
-    rows = pipeline.write_rows(classified, f"{out_dir}/rows")
+    rows = pipeline.write_rows(classified, f"{target}/rows")
+    index.remove()
     counts = reconcile(spark, messages, rows)
     exported = rows.filter(F.col("outcome") == pipeline.EXPORTED)
-    written = files.write_named_files(exported, f"{out_dir}/files", file_partitions)
-    _write_manifest(written.withColumn("folder", F.lit(f"{out_dir}/files")), out_dir, 0)
+    written = files.write_named_files(exported, f"{target}/files", file_partitions).withColumn("folder", F.lit(f"{target}/files"))
+    if generation:
+        publish(spark, out_dir, written, rows.filter(F.col("outcome") == pipeline.REJECTED))
+    else:
+        _write_manifest(written, out_dir, 0)
     return ExportRun(
         out_dir=out_dir,
+        folder=target,
         rows=rows,
         exports=exported.select(*pipeline.EXPORT_ROW_COLUMNS),
         quarantine=rows.filter(F.col("outcome") == pipeline.REJECTED).select(*pipeline.QUARANTINE_COLUMNS),
-        manifest=_manifest(spark, out_dir, 0).select(*schemas.FILE_MANIFEST.fieldNames()),
+        manifest=_manifest(spark, out_dir, generation).select(*schemas.FILE_MANIFEST.fieldNames()),
         counts=counts,
     )
 
@@ -165,6 +177,7 @@ def run_backfill(
     in_range = classified.filter(F.col("obs_date").between(lo, hi))
     target = f"{out_dir}/backfills/{generation}"
     fresh = pipeline.write_rows(in_range, f"{target}/rows")
+    index.remove()
     exported = fresh.filter(F.col("outcome") == pipeline.EXPORTED)
     fresh_files = files.write_named_files(exported, f"{target}/files").withColumn("folder", F.lit(f"{target}/files"))
     day = F.to_date(F.substring("file_name", 1, 10))

@@ -229,6 +229,14 @@ def waveform_batch_export(spark: SparkSession, tables_dir: str, zone: str = DEFA
     return run_export(spark, tables_dir, zone).exports
 
 
+def bed_occupancy_export(spark: SparkSession, tables_dir: str, zone: str = DEFAULT_ZONE) -> DataFrame:
+    """The batch export with each frame given to the patient who was in the bed at its time; return the export rows."""
+    return batch.run_batch_export(
+        spark, _messages(spark, tables_dir), _tables(spark, tables_dir), new_run_dir(spark, "occupancy-export"), zone,
+        make_index=attribution.occupancy_index,
+    ).exports
+
+
 def frame_reject_quarantine(spark: SparkSession, tables_dir: str, zone: str = DEFAULT_ZONE) -> DataFrame:
     """Run the batch export; return its quarantine table."""
     return run_export(spark, tables_dir, zone).quarantine
@@ -388,6 +396,7 @@ RESTARTS = 4
 
 def _stream_once(spark, tables_dir, feed_dir, run, zone, refresh_tables=False):
     from bedside.streaming import export as stream
+    from bedside.streaming.compaction import publish_daily_files
 
     out = stream.StreamOutput(f"{run}/out")
     query = stream.start_stream_export(
@@ -395,6 +404,7 @@ def _stream_once(spark, tables_dir, feed_dir, run, zone, refresh_tables=False):
         out.out_dir, f"{run}/checkpoint", zone, refresh_tables=refresh_tables, available_now=True,
     )
     query.awaitTermination()
+    publish_daily_files(spark, out, f"{out.out_dir}/published")
     return out
 
 
@@ -405,7 +415,7 @@ def _run_stream_export(spark, tables_dir, zone, refresh_tables, label):
 
 
 def waveform_stream_export(spark: SparkSession, tables_dir: str, zone: str = DEFAULT_ZONE) -> DataFrame:
-    """Stream the feed through the export; return the rows it exported."""
+    """Stream the feed through the export and publish its daily files; return the rows it exported."""
     out = _run_stream_export(spark, tables_dir, zone, False, "stream-export")
     return out.exports(spark).select(*pipeline.EXPORT_ROW_COLUMNS)
 
@@ -438,10 +448,10 @@ def stream_daily_rollover(spark: SparkSession, tables_dir: str, zone: str = DEFA
 
 def file_compaction(spark: SparkSession, tables_dir: str, zone: str = DEFAULT_ZONE) -> DataFrame:
     """Stream the feed, publish its rows as named daily files and return their manifest."""
-    from bedside.streaming.compaction import publish_daily_files
+    from bedside.streaming.compaction import newest_manifest
 
     out = _run_stream_export(spark, tables_dir, zone, False, "file-compaction")
-    return publish_daily_files(spark, out, f"{out.out_dir}/published")
+    return newest_manifest(spark, f"{out.out_dir}/published")
 
 
 def stream_late_frame_audit(spark: SparkSession, tables_dir: str, zone: str = DEFAULT_ZONE) -> DataFrame:

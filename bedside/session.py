@@ -13,6 +13,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+
 def checkpoint_root(spark: SparkSession) -> str:
     """Return the shared checkpoint folder, setting a local one only if unset.
 
@@ -40,22 +41,36 @@ def new_run_dir(spark: SparkSession, label: str) -> str:
     return f"{checkpoint_root(spark)}/{label}-{uuid.uuid4().hex[:12]}"
 
 
-def materialize(df, label: str):
+def written(df: DataFrame, path: str) -> DataFrame:
+    """Write ``df`` as Parquet to ``path`` and read it back."""
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
+def materialize(df: DataFrame, label: str) -> DataFrame:
     """Write ``df`` once as Parquet under the shared checkpoint folder and read it back.
 
     Cuts the lineage (a lost executor re-reads the table instead of
     recomputing it) and makes a cheap, exact row count possible.
     """
-    spark = df.sparkSession
-    path = new_run_dir(spark, label)
-    df.write.parquet(path)
-    return spark.read.parquet(path)
+    return written(df, new_run_dir(df.sparkSession, label))
 
 
 def measured_bytes(df: DataFrame) -> int:
     """The size of all rows, nested values of any length included, counted by the executors."""
-    row = F.octet_length(F.to_json(F.struct("*"))) + F.lit(8 * len(df.columns))
-    return df.agg(F.sum(row.cast("long"))).first()[0] or 0
+    sizes = F.lit(8 * len(df.columns))
+    for name, kind in df.dtypes:
+        if kind in ("string", "binary"):
+            sizes += F.coalesce(F.octet_length(name), F.lit(0))
+        elif kind.startswith(("array", "map", "struct")):
+            sizes += F.coalesce(F.octet_length(F.to_json(F.struct(name))), F.lit(0))
+    return df.agg(F.sum(sizes.cast("long"))).first()[0] or 0
+
+
+def remove_run_dir(spark: SparkSession, path: str) -> None:
+    """Delete a folder that ``new_run_dir`` named in this run, once nothing reads it any more."""
+    folder = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(folder, True)
 
 
 def is_written(spark: SparkSession, folder: str) -> bool:

@@ -18,8 +18,9 @@ def messages_path(tables_dir: str) -> str:
 
 
 def stream_pattern(tables_dir: str) -> str:
-    """The feed for a streaming read, which takes a single file only by a pattern."""
-    return messages_path(tables_dir) + "*"
+    """The feed for a streaming read, which takes a single file only by a pattern: one that fits no other name."""
+    path = messages_path(tables_dir)
+    return f"{path[:-1]}[{path[-1]}]"
 
 
 def read_messages(spark: SparkSession, path: str, min_partitions: int | None = None) -> DataFrame:

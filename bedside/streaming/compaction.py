@@ -27,6 +27,13 @@ def _manifests(spark: SparkSession, publish_dir: str) -> DataFrame:
     return spark.read.schema(schema).parquet(f"{publish_dir}/manifest")
 
 
+def newest_manifest(spark: SparkSession, publish_dir: str) -> DataFrame:
+    """The current files: of each, the generation that wrote it last."""
+    manifests = _manifests(spark, publish_dir)
+    newest = manifests.agg(F.max("published")).first()[0] or 0
+    return manifests.filter(F.col("published") == newest).drop("published")
+
+
 def publish_daily_files(spark: SparkSession, out: StreamOutput, publish_dir: str) -> DataFrame:
     """Bring the named files under ``publish_dir`` up to date and return the newest manifest.
 

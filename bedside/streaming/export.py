@@ -11,6 +11,9 @@ No watermark is used and no state is kept between messages: a frame that
 arrives days late is filed under its own observation day, in a new part file
 of that day's folder, and nothing is dropped for lateness.
 
+``compaction.publish_daily_files`` brings the flat, named daily files up to date
+with all rows so far; scheduled jobs call it after each run of the stream.
+
 The lookup tables are a snapshot taken when the stream starts, or, with
 ``refresh_tables=True``, re-read for every batch so that visits added mid-run
 are seen by later frames.
@@ -64,7 +67,9 @@ def _batch_writer(
     state: dict = {}
 
     def index_for_batch():
-        if refresh_tables or "index" not in state:
+        if refresh_tables and "index" in state:
+            state.pop("index").remove()  # the batch that read it is written
+        if "index" not in state:
             state["index"] = attribution.visit_index(load_tables())
         return state["index"]
 

@@ -22,13 +22,13 @@ def test_join_cases(spark):
     assert got[-1].file_name.startswith("2024-01-03.")
 
 
-def test_shuffle_path_equals_broadcast(spark):
+def test_slices_equal_one_broadcast(spark):
     tables = cases.lookup_tables(spark)
     bodies = [cases.body(mappedLocationString=loc, observationTime=t) for loc, t, _ in cases.JOIN_CASES]
     frames = pipeline.checked_frames(cases.messages(spark, bodies))
     small = attribution.visit_index(tables)
-    big = attribution.visit_index(tables, max_broadcast_bytes=0)
-    assert small.broadcast and not big.broadcast
+    big = attribution.visit_index(tables, max_broadcast_bytes=300)
+    assert small.slices == 1 and big.slices > asof.SLICES_AT_ONCE
     a = attribution.attribute(frames, small).select("message_id", "csn").collect()
     b = attribution.attribute(frames, big).select("message_id", "csn").collect()
     assert sorted(a) == sorted(b)
@@ -78,7 +78,7 @@ def test_random_tables_match_brute_force(spark):
         for i in range(400)
     ]
     probe_df = spark.createDataFrame(probes, "message_id long, location_key string, probe_time timestamp_ntz")
-    for budget in (asof.DEFAULT_MAX_BROADCAST_BYTES, 0):
+    for budget in (asof.DEFAULT_MAX_BROADCAST_BYTES, 20_000):
         index = attribution.visit_index(tables, max_broadcast_bytes=budget)
         got = sorted((r.message_id, r.csn) for r in attribution.attribute(probe_df, index).collect())
         assert got == brute_force(history, probes)

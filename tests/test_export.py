@@ -118,3 +118,17 @@ def test_backfills_chain(spark, scratch):
     current = {r.file_name[:10]: r for r in batch.current_manifest(spark, scratch).collect()}
     assert {k: r.row_count for k, r in current.items()} == {"2024-01-02": 2, "2024-01-03": 1}
     assert read_file(f"{local(current['2024-01-02'].folder)}/{current['2024-01-02'].path}").count(b"\r\n") == 2
+
+
+def test_a_second_export_into_a_folder_is_its_next_generation(spark, scratch):
+    tables, feed = cases.lookup_tables(spark), cases.messages(spark, [cases.body(), cases.body(mappedLocationString="BED-E"), "{bad"])
+    batch.run_batch_export(spark, feed, tables, scratch)
+    batch.run_backfill(spark, feed, tables, scratch, "2024-01-02", "2024-01-02")
+    again = feed.filter("message_id != 3").unionByName(cases.messages(spark, [cases.body(unit="kPa")]))
+    run = batch.run_batch_export(spark, again, tables, scratch)
+    listed = batch.current_manifest(spark, scratch).collect()
+    assert {r.file_name for r in listed} == {"2024-01-02.C11.mon0.mV.csv", "2024-01-02.C11.mon0.kPa.csv"} == {
+        r.file_name for r in run.manifest.collect()
+    }
+    assert all(os.path.getsize(f"{r.folder}/{r.path}") == r.byte_count for r in listed)
+    assert [r.message_id for r in batch.open_rejects(spark, scratch).collect()] == [2]

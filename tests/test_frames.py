@@ -5,7 +5,7 @@ import datetime as dt
 import cases
 from pyspark.sql import functions as F
 
-from bedside.operators import attribution, decode
+from bedside.operators import attribution, decode, reports
 from bedside.plans import pipeline
 
 
@@ -106,3 +106,12 @@ def test_sampling_rate_prints_its_token(spark):
     feed = cases.messages(spark, [f'{{"samplingRate": {rate}}}' for rate in rates])
     got = decode.field_defaults(decode.decode_frames(feed)).orderBy("message_id").collect()
     assert [r.sampling_rate_text for r in got] == list(rates.values())
+
+
+def test_census_counts_bodies_with_repeated_keys_in_any_session(spark):
+    spark.conf.unset("spark.sql.variant.allowDuplicateKeys")
+    bodies = ['{"a": 1, "b": [], "b": []}', '{"a": "x", "c": null}', "[1]", "{bad", '{"a": true, "d": {}}']
+    found = reports.message_field_census(cases.messages(spark, bodies)).collect()
+    assert sorted(map(tuple, found)) == [
+        ("a", "boolean", 1), ("a", "number", 1), ("a", "string", 1), ("b", "array", 1), ("c", "null", 1), ("d", "object", 1),
+    ]

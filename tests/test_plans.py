@@ -12,7 +12,7 @@ def plan_text(df) -> str:
 def test_classification_plan(spark, data_root):
     d = f"{data_root}/sf0.001"
     index = attribution.visit_index(lookup.read_lookup_tables(spark, d))
-    assert index.broadcast and not index.buckets.isEmpty()
+    assert index.slices == 1 and not index.buckets.isEmpty()
     classified = pipeline.classify(msg.read_messages(spark, msg.messages_path(d)), index)
     text = plan_text(pipeline.row_table(classified))
     assert "BroadcastHashJoin" in text

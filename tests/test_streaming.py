@@ -1,12 +1,14 @@
 """Streaming export equals batch, survives restarts and replays."""
 
+import dataclasses
 import os
 
+import cases
 from pyspark.sql import functions as F
 
 from bedside.plans import batch
 from bedside.sources import lookup, messages as msg
-from bedside.streaming import export as stream
+from bedside.streaming import compaction, export as stream
 
 
 def export_rows(df):
@@ -56,3 +58,46 @@ def test_stream_attribution_equals_batch(spark, scratch, data_root):
     streamed = queries.stream_attribution(spark, d)
     batched = queries.asof_attribution(spark, d).drop("nhs_number")
     assert sorted(tuple(r) for r in streamed.collect()) == sorted(tuple(r) for r in batched.collect())
+
+
+def file_bytes(folder):
+    return {name: open(f"{folder}/{name}", "rb").read() for name in os.listdir(folder) if not name.startswith(".")}
+
+
+def published_bytes(spark, publish_dir):
+    manifest = compaction.newest_manifest(spark, publish_dir).collect()
+    return {r.path: open(f"{publish_dir}/files/{r.generation}/{r.path}", "rb").read() for r in manifest}
+
+
+def test_published_files_equal_the_batch_export_and_siblings_are_not_read(spark, scratch, data_root):
+    """The feed arrives in parts, with late frames in the later ones."""
+    d = f"{data_root}/sf0.001"
+    m, tables = msg.read_messages(spark, msg.messages_path(d)), lookup.read_lookup_tables(spark, d)
+    batch.run_batch_export(spark, m, tables, f"{scratch}/batch")
+    feed = stream.arrival_slices(m, 2)
+    out = stream.StreamOutput(f"{scratch}/out")
+    for part in (0, 1):
+        feed.filter(F.col("slice") == part).drop("slice").write.mode("append").parquet(msg.messages_path(scratch))
+        if part == 0:
+            m.write.parquet(f"{msg.messages_path(scratch)}.old")  # lies next to the feed
+        stream.start_stream_export(
+            spark, msg.read_message_stream(spark, msg.stream_pattern(scratch)), lambda: tables, out.out_dir,
+            f"{scratch}/ckpt", available_now=True,
+        ).awaitTermination()
+        compaction.publish_daily_files(spark, out, f"{scratch}/published")
+    assert published_bytes(spark, f"{scratch}/published") == file_bytes(f"{scratch}/batch/files")
+
+
+def test_a_visit_added_between_batches_is_seen(spark, scratch):
+    tables = cases.lookup_tables(spark)
+    early = dataclasses.replace(tables, hospital_visit=tables.hospital_visit.filter("hospital_visit_id != 11"))
+    snapshots = iter([early, tables])
+    frame = cases.messages(spark, [cases.body(observationTime=1704240000)]).coalesce(1)
+    for _ in range(2):
+        frame.write.mode("append").parquet(f"{scratch}/inbox")
+    out = stream.StreamOutput(f"{scratch}/out")
+    stream.start_stream_export(
+        spark, msg.read_message_stream(spark, f"{scratch}/inbox", 1), lambda: next(snapshots), out.out_dir, f"{scratch}/ckpt",
+        refresh_tables=True, available_now=True,
+    ).awaitTermination()
+    assert sorted(r.csn for r in out.exports(spark).collect()) == ["C10", "C11"]

@@ -18,6 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from bedside.operators import asof, occupancy, visits
+from bedside.session import materialize
 from bedside.sources.lookup import LookupTables
 
 MATCH_COLUMNS = ["hospital_visit_id", "csn", "mrn", "nhs_number", "valid_from"]
@@ -51,3 +52,38 @@ def occupancy_index(
 ) -> asof.IntervalIndex:
     """As ``visit_index``, but a frame goes to the patient who was in the bed at its time."""
     return asof.store_index(occupancy.bed_pieces(occupancy.stays(tables)), max_broadcast_bytes=max_broadcast_bytes)
+
+
+def arrival_index(
+    tables: LookupTables, max_broadcast_bytes: int = asof.DEFAULT_MAX_BROADCAST_BYTES
+) -> asof.IntervalIndex:
+    """Visit intervals for ``attribute_as_known``; the visits need ``arrived_at``, the time their record came."""
+    arrivals = tables.hospital_visit.select(F.col("hospital_visit_id").alias("_id"), "arrived_at").distinct()
+    history = visits.stay_location_join(tables)
+    arrived = history.join(arrivals, history["hospital_visit_id"] == arrivals["_id"])
+    return asof.build_index(visits.start_intervals(arrived), max_broadcast_bytes=max_broadcast_bytes)
+
+
+def attribute_as_known(frames: DataFrame, index: asof.IntervalIndex, known_by: str, key: str = "location_key") -> DataFrame:
+    """As ``attribute``, but each frame only sees the visits that had arrived by its time ``known_by``.
+
+    A frame whose latest visit had not arrived looks again just before that
+    visit's start.  Each round takes only such frames, so there are as many as
+    late records followed each other at a bed.
+    """
+    columns, done = frames.columns, None
+    waiting = frames.withColumn("_at", F.col("probe_time"))
+    while True:
+        found = materialize(asof.asof_join(waiting, key, "_at", index), "known-visits")
+        known = F.try_element_at(F.filter("visits", lambda v: v["arrived_at"] <= F.col(known_by)), F.lit(1))
+        # The look-back still counts from the frame's own time.
+        reached = F.coalesce(F.col("probe_time") <= F.col("lookback_end"), F.lit(False))
+        found = found.withColumn("_visit", F.when(reached, known))
+        matches = [F.col("_visit")[c].alias(c) for c in MATCH_COLUMNS if c != "valid_from"]
+        start = F.when(F.col("_visit").isNotNull(), F.col("interval_start")).alias("valid_from")
+        again = reached & F.col("_visit").isNull()
+        settled = found.filter(~again).select(*columns, *matches, start)
+        done = settled if done is None else done.unionByName(settled)
+        waiting = found.filter(again).select(*columns, (F.col("interval_start") - F.expr("INTERVAL 0.000001 SECOND")).alias("_at"))
+        if waiting.isEmpty():
+            return done

@@ -12,15 +12,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from bedside.functions import export as fx
-from bedside.functions import numbers, times
+from bedside.functions import times
 from bedside.operators import decode
 
 
 def with_export_cells(attributed: DataFrame) -> DataFrame:
     """Add the export cells, ``file_name``, ``line`` and ``sample_count``.
 
-    Expects the columns of ``decode.with_field_defaults``,
-    ``decode.with_frame_times`` and the attribution's match columns; the cells
+    Expects the columns of ``pipeline.checked_frames`` and the attribution's match columns; the cells
     are null for frames without a match.
     """
     matched = F.col("hospital_visit_id").isNotNull()
@@ -34,7 +33,7 @@ def with_export_cells(attributed: DataFrame) -> DataFrame:
         when_matched(F.coalesce(F.col("mrn"), F.lit(""))).alias("mrn_cell"),
         when_matched(F.col("unit_cell")).alias("units"),
         when_matched(decode.sampling_rate_text()).alias("samplingRate"),
-        when_matched(numbers.variant_number_text(F.col(decode.V_TIME))).alias("observationTime"),
+        when_matched(F.col("time_text")).alias("observationTime"),
         when_matched(decode.waveform_text()).alias("waveformData"),
         when_matched(
             fx.file_name(times.day_text(F.col("obs_date")), F.col("csn"), F.col("source_name"), F.col("unit_name"))

@@ -194,6 +194,23 @@ def bed_visit_intervals(history: DataFrame, lookback_days: int = LOOKBACK_DAYS)
     )
 
 
+def start_intervals(history: DataFrame, lookback_days: int = LOOKBACK_DAYS) -> DataFrame:
+    """As ``bed_visit_intervals``, but with all ``visits`` that start at the same time, greatest id first.
+
+    ``history`` also needs ``arrived_at``.
+    """
+    starts = history.filter(F.col("valid_from").isNotNull() & F.col("location_string").isNotNull()).repartition("location_string")
+    visit = F.struct("hospital_visit_id", F.col("encounter").alias("csn"), "mrn", "nhs_number", "arrived_at")
+    grouped = starts.groupBy("location_string", F.col("valid_from").alias("interval_start")).agg(
+        F.sort_array(F.collect_set(visit), asc=False).alias("visits")
+    )
+    w = Window.partitionBy("location_string").orderBy("interval_start")
+    return grouped.withColumns({
+        "interval_end": F.lead("interval_start").over(w),
+        "lookback_end": F.col("interval_start") + F.make_dt_interval(F.lit(lookback_days)),
+    })
+
+
 def lookup_orphans(tables: LookupTables) -> DataFrame:
     """Counts of lookup rows the attribution skips for a missing reference or start."""
     mrn_ids = tables.mrn.select("mrn_id").distinct()

@@ -14,6 +14,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from bedside.functions import numbers
 from bedside.operators import asof, attribution, decode, export
 
 EXPORTED = "exported"
@@ -28,9 +29,11 @@ def checked_frames(messages: DataFrame, zone: str = "UTC") -> DataFrame:
     with_defaults = decode.with_field_defaults(checked)
     timed = decode.with_frame_times(with_defaults, zone)
     # Times of rejected frames are meaningless: blank them so they never match.
-    return timed.withColumn("probe_time", F.when(valid, F.col("probe_time"))).withColumn(
-        "obs_date", F.when(valid, F.col("obs_date"))
-    )
+    return timed.withColumns({
+        "probe_time": F.when(valid, F.col("probe_time")), "obs_date": F.when(valid, F.col("obs_date")),
+        # Parquet may store a variant's number in another type, so its text is taken before frames are ever written.
+        "time_text": F.when(valid, numbers.variant_number_text(F.col(decode.V_TIME))),
+    }).drop(decode.V_LOC, decode.V_TIME, decode.V_UNIT)
 
 
 def attributed_frames(messages: DataFrame, index: asof.IntervalIndex, zone: str = "UTC") -> DataFrame:
@@ -40,7 +43,12 @@ def attributed_frames(messages: DataFrame, index: asof.IntervalIndex, zone: str
 
 def classify(messages: DataFrame, index: asof.IntervalIndex, zone: str = "UTC") -> DataFrame:
     """Every message with its final reject reason, outcome and export cells."""
-    cells = export.with_export_cells(attributed_frames(messages, index, zone))
+    return with_outcome(attributed_frames(messages, index, zone))
+
+
+def with_outcome(attributed: DataFrame) -> DataFrame:
+    """Add the final reject reason, outcome and export cells to checked frames with their match columns."""
+    cells = export.with_export_cells(attributed)
     reason = F.coalesce(
         F.col("reject_reason"),
         F.when(F.col("hospital_visit_id").isNull(), F.lit(decode.NO_MATCH)),

@@ -9,12 +9,13 @@ gives the true number of edits.
 
 Letters are compared in lower case.  The edit budget is ``edit_rate`` of a
 passage's length, or less where the bound would be below one q-gram; passages
-shorter than q are never found.  Null and empty texts on either side match
+shorter than q are found where they stand unchanged, as whole words.  Null and empty texts on either side match
 nothing.  Repeated rows match alike.
 """
 
 from __future__ import annotations
 
+import re
 from collections.abc import Iterator
 
 import numpy as np
@@ -30,8 +31,13 @@ MATCHES = "doc_id string, item_id string, begin int, end int, edits int"
 
 
 def characters(text: str) -> np.ndarray:
-    """Lower-case code points."""
-    return np.frombuffer(text.lower().encode("utf-32-le"), np.uint32)
+    """Lower-case code points, one for each character (some have a longer lower case)."""
+    return np.frombuffer(in_lower_case(text).encode("utf-32-le"), np.uint32)
+
+
+def in_lower_case(text: str) -> str:
+    lower = text.lower()
+    return lower if len(lower) == len(text) else "".join(c.lower() if len(c.lower()) == 1 else c for c in text)
 
 
 def grams(points: np.ndarray) -> np.ndarray:
@@ -73,6 +79,8 @@ class PassageIndex:
     """The q-grams of all passages: sorted, with the passage and position of each."""
 
     def __init__(self, items: list[tuple[str, str]], edit_rate: float):
+        short = [(item_id, in_lower_case(text.strip())) for item_id, text in items if len(text) < Q]
+        self.short = [(item_id, re.compile(rf"(?<!\w){re.escape(text)}(?!\w)")) for item_id, text in short if text]
         self.items = [(item_id, characters(text)) for item_id, text in items]
         self.items = [(item_id, points) for item_id, points in self.items if len(points) >= Q]
         lengths = np.array([len(points) for _, points in self.items], np.int64)
@@ -90,6 +98,13 @@ class PassageIndex:
 
     def matches(self, text: str) -> list[tuple[str, int, int, int]]:
         """``item_id``, begin, end and edits of the best copy of each passage in each band."""
+        if self.short:
+            lower = in_lower_case(text)
+            exact = [(item_id, m.start(), m.end(), 0) for item_id, pattern in self.short for m in pattern.finditer(lower)]
+            return exact + self._near(text)
+        return self._near(text)
+
+    def _near(self, text: str) -> list[tuple[str, int, int, int]]:
         points = characters(text)
         slot = slots(grams(points)).view(np.int64)
         at = np.flatnonzero(self.used[slot])
@@ -103,15 +118,19 @@ class PassageIndex:
         across = self.before + len(points) // self.band + 2
         source = np.repeat(at, count)
         band = (source - self.position[entry]) // self.band + self.before
-        place = self.item[entry] * across + band
-        hits = np.bincount(place, minlength=len(self.items) * across)
-        hits = hits.reshape(len(self.items), across)
-        hits[:, :-1] += hits[:, 1:]
+        order = np.argsort(self.item[entry] * across + band, kind="stable")
+        entry, source = entry[order], source[order]
+        place, start, hits = np.unique(self.item[entry] * across + band[order], return_index=True, return_counts=True)
+        ends = start + hits
+        # The band after each, if it has hits: a passage's last band is never followed by another passage's first.
+        joined = np.flatnonzero(np.diff(place, append=-1) == 1)
+        ends[joined] = ends[joined + 1]
         out = {}
-        for n, number in np.argwhere(hits >= self.needed[:, None]).tolist():
+        for i in np.flatnonzero(ends - start >= self.needed[place // across]).tolist():
+            n, number = divmod(int(place[i]), across)
             first = (number - self.before) * self.band
             # Repeated q-grams count once on either side.
-            own = np.flatnonzero((place == n * across + number) | (place == n * across + number + 1))
+            own = slice(int(start[i]), int(ends[i]))
             if min(len(np.unique(self.position[entry[own]])), len(np.unique(source[own]))) < self.needed[n]:
                 continue
             item_id, passage = self.items[n]

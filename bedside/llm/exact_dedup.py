@@ -8,8 +8,10 @@ white space is deleted; a null text counts as empty.
 
 Within a batch the longest original text represents its group, then the
 smallest id (a null id last).  A digest that an earlier batch stored keeps that
-batch's id.  Rows that repeat the representative's id and text are copies like
-any other: one row stays.  An empty batch gives an empty result.
+batch's id: when the stored document comes again it stays and its copies don't,
+however long they are.  Rows that repeat the representative's id and text are
+copies like any other: one row stays, the longest.  An empty batch gives an empty
+result.
 """
 
 from __future__ import annotations
@@ -20,8 +22,9 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from bedside.session import materialize, new_run_dir
+from bedside.session import is_written, materialize, new_run_dir
 
+BUCKET_DIGESTS = 500_000  # of the first batch, in a bucket
 WHITE_SPACE = r"[ \t\n\x0B\f\r]+"
 
 
@@ -32,18 +35,26 @@ def text_digest(text: Column) -> Column:
 
 @dataclass(frozen=True)
 class DigestIndex:
-    """A bucketed digest table at ``path``; ``buckets`` must not change once it holds rows."""
+    """A bucketed digest table at ``path``, with as many buckets as suit its first batch."""
 
     path: str
-    buckets: int = 64
 
-    def table(self, spark: SparkSession) -> str:
+    def buckets(self, spark: SparkSession, digests: int) -> int:
+        """The table's number of buckets, chosen and noted down when it is new and about to get ``digests`` rows."""
+        note = f"{self.path}/_buckets"  # readers of the table pass over such names
+        if not is_written(spark, note):
+            least = int(spark.conf.get("spark.sql.shuffle.partitions"))
+            chosen = max(least, -(-digests // BUCKET_DIGESTS))
+            spark.range(1).select(F.lit(chosen).alias("buckets")).write.mode("overwrite").parquet(note)
+        return spark.read.schema("buckets int").parquet(note).first()["buckets"]
+
+    def table(self, spark: SparkSession, buckets: int) -> str:
         """Register the folder in this session's catalog and return the table's name."""
         name = "digest_index_" + uuid.uuid5(uuid.NAMESPACE_URL, self.path).hex
         if not spark.catalog.tableExists(name):
             spark.sql(
                 f"CREATE TABLE {name} (digest BINARY, keep_id BIGINT) USING parquet "
-                f"CLUSTERED BY (digest) SORTED BY (digest) INTO {self.buckets} BUCKETS LOCATION '{self.path}'"
+                f"CLUSTERED BY (digest) SORTED BY (digest) INTO {buckets} BUCKETS LOCATION '{self.path}'"
             )
         return name
 
@@ -52,7 +63,7 @@ def deduplicate(docs: DataFrame, index: DigestIndex, id_col: str = "doc_id", tex
     """Match a batch with the index, append its unseen texts and return one row per input row.
 
     Columns: ``doc_id``, ``keep_id``, ``group_size`` (rows of this batch with an
-    equal text), ``kept`` and ``digest``.
+    equal text), ``kept``, ``digest`` and ``points``, the text's length.
     """
     spark = docs.sparkSession
     keys = materialize(
@@ -68,14 +79,15 @@ def deduplicate(docs: DataFrame, index: DigestIndex, id_col: str = "doc_id", tex
     groups = materialize(
         keys.groupBy("digest").agg(best.alias("best"), F.count(F.lit(1)).alias("group_size")), "digest-groups"
     )
-    name = index.table(spark)
+    buckets = index.buckets(spark, groups.count())
+    name = index.table(spark, buckets)
     unseen = groups.select("digest", F.col("best.doc_id").alias("keep_id")).join(
         spark.table(name).select("digest").hint("merge"), "digest", "left_anti"
     )
     (
-        unseen.repartition(index.buckets, "digest")
+        unseen.repartition(buckets, "digest")
         .write.mode("append").format("parquet").option("path", index.path)
-        .bucketBy(index.buckets, "digest").sortBy("digest").saveAsTable(name)
+        .bucketBy(buckets, "digest").sortBy("digest").saveAsTable(name)
     )
     decisions = materialize(
         groups.join(spark.table(name).hint("merge"), "digest").select(
@@ -84,8 +96,18 @@ def deduplicate(docs: DataFrame, index: DigestIndex, id_col: str = "doc_id", tex
         ),
         "digest-decisions",
     )
+    # Texts that an earlier batch stored under another id than this batch's longest: their own document may be here too.
+    stored = decisions.filter("keep_row IS NULL").select("digest", "keep_id")
+    if not stored.isEmpty():
+        again = keys.join(stored, "digest").filter(F.col("doc_id").eqNullSafe(F.col("keep_id"))).groupBy("digest").agg(
+            F.min(F.struct(-F.col("points"), "row"))["row"].alias("stored_row")
+        )
+        decisions = materialize(
+            decisions.join(again, "digest", "left").withColumn("keep_row", F.coalesce("keep_row", "stored_row")).drop("stored_row"),
+            "digest-decisions",
+        )
     return keys.join(decisions, "digest").select(
-        "doc_id", "keep_id", "group_size", F.col("row").eqNullSafe(F.col("keep_row")).alias("kept"), "digest"
+        "doc_id", "keep_id", "group_size", F.col("row").eqNullSafe(F.col("keep_row")).alias("kept"), "digest", "points"
     )
 
 
@@ -93,12 +115,12 @@ def without_exact_copies(docs: DataFrame, index: DigestIndex | None = None) -> D
     """The documents whose text is new, with all their columns; one row of each group of equal texts."""
     spark = docs.sparkSession
     index = index or DigestIndex(new_run_dir(spark, "digest-index"))
-    kept = (
-        deduplicate(docs, index).filter("kept")
-        .select(F.col("doc_id").alias("__id"), F.col("digest").alias("__digest"))
-    )
-    numbered = docs.withColumns({"__key": F.col("doc_id").cast("long"), "__text": text_digest(F.col("text"))})
-    matched = numbered.join(
-        kept, F.col("__key").eqNullSafe(F.col("__id")) & (F.col("__text") == F.col("__digest")), "left_semi"
-    )
-    return matched.dropDuplicates(["__key", "__text"]).select(*docs.columns)
+
+    def match(doc_id: Column, points: Column, digest: Column) -> Column:
+        return F.concat(F.coalesce(doc_id.cast("string"), F.lit("")), F.lit(" "), points, F.lit(" "), F.hex(digest))
+
+    kept = deduplicate(docs, index).filter("kept").select(match(F.col("doc_id"), F.col("points"), F.col("digest")).alias("__match"))
+    length = F.char_length(F.coalesce(F.col("text"), F.lit("")))
+    matched = docs.withColumn("__match", match(F.col("doc_id").cast("long"), length, text_digest(F.col("text"))))
+    # One column for both steps, so that texts are shuffled once.
+    return matched.join(kept, "__match", "left_semi").dropDuplicates(["__match"]).select(*docs.columns)

@@ -7,13 +7,15 @@ segment tree over the amounts of remaining room finds that sequence.
 
 Only the pieces' positions, lengths and checksums are shuffled, not tokens or
 texts, into groups of some ``GROUP_PIECES`` that are packed independently.  A
-null or empty text is a document of the end token alone; repeated rows are
-packed once each.
+null or empty text is a document of the end token alone; a null id stays null;
+repeated rows are packed once each.
 """
 
 from __future__ import annotations
 
 import functools
+import itertools
+import json
 import re
 import zlib
 from array import array
@@ -31,6 +33,15 @@ GROUP_PIECES = 20_000
 CACHED_WORDS = 600_000
 ENCODED_ROWS = 2_500  # at once, to bound memory
 PIECES = "doc_id long, start long, length long, ids_crc32 long, doc_tokens long"
+# The rules of tokenizers that can be asked word by word: what happens to a text before merges.
+WORD_RULES = (
+    {"type": "Sequence", "normalizers": [
+        {"type": "NFC"}, {"type": "Replace", "pattern": {"Regex": "\\s+"}, "content": " "}, {"type": "Lowercase"}]},
+    {"type": "Sequence", "pretokenizers": [
+        {"type": "Split", "behavior": "Removed", "invert": True,
+         "pattern": {"Regex": "'s|'t|'re|'ve|'m|'ll|'d|[\\p{L}]+|[\\p{N}]|[^\\s\\p{L}\\p{N}]+"}},
+        {"type": "ByteLevel", "add_prefix_space": False, "trim_offsets": True, "use_regex": False}]},
+)
 # Words of printable ASCII and Latin-1 letters, which no Unicode normalisation changes,
 # and the parts that the vocabulary's own splitter makes of them in lower case.
 PLAIN_WORD = re.compile(r"[!-~\t\n\v\f\rÀ-ÖØ-öø-ÿ]*")
@@ -38,18 +49,21 @@ PLAIN_PARTS = re.compile(r"'s|'t|'re|'ve|'m|'ll|'d|[a-zß-öø-ÿ]+|[0-9]|[^ \t\
 
 
 class WordEncoder:
-    """Token ids of texts, found once per distinct word.
+    """Token ids of texts, found once per distinct word where the tokenizer's rules allow it.
 
-    The tokenizer splits at white space before anything else, so a text's ids
-    are those of its space-separated words in order.  Plain words go straight to
+    A tokenizer with ``WORD_RULES`` splits at white space before anything else, so a
+    text's ids are those of its space-separated words in order.  Plain words go straight to
     the tokenizer's merge model, part by part; other words, and any that
-    may hold a special token, through the whole tokenizer.
+    may hold a special token, through the whole tokenizer.  With any other
+    rules whole texts go through the tokenizer.
     """
 
     def __init__(self, path: str):
         from tokenizers import Tokenizer, pre_tokenizers
 
         self.tokenizer = Tokenizer.from_file(path)
+        rules = json.loads(self.tokenizer.to_str())
+        self.by_word = (rules["normalizer"], rules["pre_tokenizer"]) == WORD_RULES
         self.bytewise = pre_tokenizers.ByteLevel(add_prefix_space=False, use_regex=False)
         self.part = functools.lru_cache(CACHED_WORDS // 4)(self._part)
         self._forget()
@@ -82,6 +96,10 @@ class WordEncoder:
         """All ids of all texts in a row, and the offsets at which each text's begin."""
         import pyarrow.compute as pc
 
+        if not self.by_word:
+            whole = [x.ids for x in self.tokenizer.encode_batch_fast(texts.to_pylist(), add_special_tokens=False)]
+            ends = np.cumsum([0, *map(len, whole)])
+            return np.fromiter(itertools.chain.from_iterable(whole), np.uint32, ends[-1]), ends
         words = pc.split_pattern(texts, " ")
         coded = words.flatten().dictionary_encode()
         if len(self.known) > CACHED_WORDS:
@@ -185,6 +203,7 @@ def pack(docs: DataFrame, tokenizer_path: str, capacity: int = 2048, end_id: int
         return rows.drop(columns="bin").assign(sequence_id=(key[0] << 32) + sequence, offset=offset)
 
     spread = F.pmod(F.xxhash64("doc_id", "start", "ids_crc32"), F.lit(groups))
-    return pieces.withColumn("bin", spread).groupBy("bin").applyInPandas(
-        place, PIECES + ", sequence_id long, offset long"
-    )
+    # The id travels as text: pandas would turn a column with nulls into floats.
+    named = pieces.withColumns({"bin": spread, "doc_id": F.col("doc_id").cast("string")})
+    placed = named.groupBy("bin").applyInPandas(place, PIECES.replace("long", "string", 1) + ", sequence_id long, offset long")
+    return placed.withColumn("doc_id", F.col("doc_id").cast("long"))

@@ -1,17 +1,20 @@
 """Personal data in texts: e-mail and network addresses, card and phone numbers.
 
 Fixed patterns find the usual forms.  A character tagger (``tagger``) adds forms
-that they miss, such as phone numbers without a country code; its spans count
-where they hold what their kind needs and touch no span of the patterns.  The
-tagger is trained on snippets of the documents into which made-up values, whose
-places are known, are inserted, next to look-alikes such as dates and hashes.
+that they miss, such as phone numbers without a country code.  Its spans may have
+any form; they count where their digits or letters can make up a value of their
+kind and they touch no span of the patterns.  The tagger is trained on snippets of
+the documents into which made-up values, whose places are known, are inserted,
+next to look-alikes such as dates and hashes.
 
 Positions count code points; ends are exclusive.  A null or empty text has no
-spans.
+spans; a null id stays null.  Repeated rows give the same result each.
 """
 
 from __future__ import annotations
 
+import bisect
+import itertools
 import random
 import re
 from collections.abc import Callable, Iterator
@@ -23,8 +26,9 @@ from pyspark.sql import functions as F
 from bedside.llm.tagger import WINDOW, Tagger, train
 
 KINDS = ("email", "ip", "card", "phone")
-SNIPPETS = 400  # documents that training snippets are cut from, at most
-EXAMPLES = 2_400
+SNIPPETS = 400  # documents that training snippets are cut from, about
+SNIPPET_CHARS = 20 * WINDOW  # of each, from anywhere in its text
+EXAMPLES = 3_000
 Span = tuple[str, int, int]
 
 LOCAL = frozenset("ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789._%+-")
@@ -81,22 +85,30 @@ def in_order(spans: list[Span]) -> list[Span]:
     return sorted(spans, key=lambda s: (s[1], KINDS.index(s[0])))
 
 
-# What a tagged span must hold to count as its kind.
+LETTER = re.compile(r"[^\W\d_]")
+
+
+def _numbers(text: str) -> list[int]:
+    return [int(x) for x in re.findall(r"[0-9]{1,20}", text)]
+
+
+# What the characters of a tagged span must make up, whatever stands between them.
 HOLDS: dict[str, Callable[[str], object]] = {
-    "email": re.compile(r"[\w.+-]+ ?@ ?[\w-]+( ?\. ?[\w-]+)+").fullmatch,
-    "ip": lambda x: re.fullmatch(r"[0-9]+( ?\. ?[0-9]+){3}", x) and _is_ip(x.replace(" ", "")),
-    "card": lambda x: re.fullmatch(r"[0-9]+([ ./-]{1,2}[0-9]+)*", x) and _is_card(x),
-    "phone": re.compile(r"\(?[0-9]{3}\)?[ ./-]{1,2}[0-9]{3}[ ./-][0-9]{4}").fullmatch,
+    "email": lambda x: x.count("@") == 1 and all(map(LETTER.search, x.split("@"))),
+    "ip": lambda x: len(_numbers(x)) == 4 and max(_numbers(x)) <= 255 and not LETTER.search(x),
+    "card": lambda x: _is_card(x) and not LETTER.search(x),
+    "phone": lambda x: 9 <= len(digits(x)) <= 15 and not x.isdigit() and not LETTER.search(x),
 }
 
 
 def tagged_spans(text: str, tagger: Tagger, taken: list[Span]) -> list[Span]:
-    """Spans of the tagger that hold what their kind needs and overlap none of ``taken``."""
-    found = []
+    """Spans of the tagger that can be values of their kind and overlap none of ``taken``, which are in order."""
+    found, taken = [], sorted((a, b) for _, a, b in taken)
+    reach = list(itertools.accumulate((b for _, b in taken), max, initial=0))  # the latest end of the first so many
     for kind, begin, end in tagger.spans(text):
         begin += len(text[begin:end]) - len(text[begin:end].lstrip(" ,.:;="))
         end -= len(text[begin:end]) - len(text[begin:end].rstrip(" ,.:;="))
-        if HOLDS[kind](text[begin:end]) and all(end <= a or b <= begin for _, a, b in taken):
+        if HOLDS[kind](text[begin:end]) and reach[bisect.bisect_left(taken, (end, 0))] <= begin:
             found.append((kind, begin, end))
     return found
 
@@ -107,7 +119,7 @@ def made_up_value(rng: random.Random) -> tuple[str | None, str]:
     word = lambda: "".join(rng.choice("abcdefghilmnoprstu") for _ in range(rng.randint(2, 9)))
     kind = rng.choice([*KINDS, *KINDS, None, None, None])
     if kind == "email":
-        sign = rng.choice(["@", "@", " @ "])
+        sign = rng.choice(["@", "@", " @ ", " @ ", "(@)", " (@) "])
         return kind, f"{word()}{rng.choice(['', '.', '_'])}{rng.choice(['', number(2)])}{sign}{word()}.{rng.choice(['com', 'org', 'example.net'])}"
     if kind == "ip":
         return kind, rng.choice([".", ".", " . "]).join(str(rng.randint(0, 255)) for _ in range(4))
@@ -116,17 +128,24 @@ def made_up_value(rng: random.Random) -> tuple[str | None, str]:
         whole = next(body + d for d in "0123456789" if luhn(body + d))
         return kind, rng.choice(["", " ", "-", ".", " - "]).join(whole[i : i + 4] for i in range(0, 16, 4))
     if kind == "phone":
-        a, b, c = number(3), number(3), number(4)
-        return kind, rng.choice([f"({a}) {b}-{c}", f"{a}-{b}-{c}", f"{a}.{b}.{c}", f"+{rng.randint(1, 99)} ({a}) {b}-{c}", f"{a} {b} {c}", f"{a}/{b}-{c}"])
+        sizes = rng.choice([(3, 3, 4), (3, 3, 4), (3, 4, 4), (5, 6), (5, 3, 3), (2, 2, 2, 2, 2), (2, 2, 2, 2, 2), (2, 2, 2, 2, 2), (4, 3, 4), (4, 2, 3, 3), (3, 7), (2, 4, 4)])
+        groups = [number(n) for n in sizes]
+        if rng.random() < 0.4:
+            groups[0] = "0" + groups[0][1:]
+        if rng.random() < 0.3:
+            groups[0] = f"({groups[0]})"
+        return kind, rng.choice(["", "", "", f"+{rng.randint(1, 99)} "]) + rng.choice([" ", "-", ".", "/", " "]).join(groups)
     return None, rng.choice([
         f"20{number(2)}-0{rng.randint(1, 9)}-{rng.randint(10, 28)}", f"{rng.randint(10, 23)}:{rng.randint(10, 59)}:{rng.randint(10, 59)}",
         f"{number(2)}.{number(2)}", f"v{number(1)}.{number(2)}.{number(1)}", number(rng.randint(1, 9)), f"{number(3)},{number(3)}",
         "".join(rng.choice("0123456789abcdef") for _ in range(rng.randint(16, 40))), f"@{word()}", f"{number(4)}-{number(4)}",
+        f"{number(1)}, {number(2)}, {number(2)}", f"{rng.randint(1, 9)},{number(3)},{number(3)},{number(3)}", f"{number(2)}/{number(2)}/20{number(2)}",
+        f"{number(3)} + {number(3)} = {number(4)}",
     ])
 
 
 def training_examples(snippets: list[str], count: int, seed: int = 11) -> list[tuple[str, list[Span]]]:
-    """Texts of a window's length, cut from longer ones with made-up values at known places."""
+    """Texts of up to a window's length, cut from longer ones with made-up values at known places."""
     rng, out = random.Random(seed), []
     around = [s for s in snippets if len(s) >= WINDOW] or ["this text is here only to stand around the values " * 4]
     for _ in range(count):
@@ -139,18 +158,25 @@ def training_examples(snippets: list[str], count: int, seed: int = 11) -> list[t
             if kind:
                 spans.append((kind, len(text), len(text) + len(value)))
             text += value + rng.choice([" ", " ", ". ", ", ", "\n"])
-        moved = [(kind, max(0, a - skip), min(WINDOW, b - skip)) for kind, a, b in spans]
-        out.append((text[skip : skip + WINDOW], [span for span in moved if span[1] < span[2]]))
+        size = rng.choice([WINDOW, WINDOW, rng.randint(20, WINDOW)])  # texts may end within their last window
+        moved = [(kind, max(0, a - skip), min(size, b - skip)) for kind, a, b in spans]
+        out.append((text[skip : skip + size], [span for span in moved if span[1] < span[2]]))
     return out
 
 
 def train_tagger(docs: DataFrame, snippets: int = SNIPPETS, examples: int = EXAMPLES) -> Tagger:
-    """Train on snippets of up to ``snippets`` documents, those with the smallest hashed ids."""
-    chosen = (
-        docs.select(F.substring("text", 1, 20 * WINDOW).alias("text"), F.xxhash64("doc_id").alias("order"))
-        .filter("text IS NOT NULL").orderBy("order", "text").limit(snippets)
+    """Train on snippets of about ``snippets`` documents, those whose hashed ids fall into that share.
+
+    Only the chosen snippets reach the driver, however many documents or partitions there are.
+    """
+    texts = docs.select(F.xxhash64("doc_id").alias("hash"), "text").filter("text IS NOT NULL")
+    share = min(1.0, snippets / max(1, texts.count()))
+    begin = 1 + F.pmod(F.xxhash64("hash"), F.greatest(F.lit(1), F.char_length("text") - SNIPPET_CHARS))
+    chosen = texts.filter(F.pmod("hash", F.lit(1_000_000_007)) < int(share * 1_000_000_007) + 1).select(
+        F.substring("text", begin, F.lit(SNIPPET_CHARS)).alias("text")
     )
-    return train(training_examples([r["text"] for r in chosen.collect()], examples), KINDS)
+    # Twice the number only comes about where an id repeats.
+    return train(training_examples(sorted(r["text"] for r in chosen.limit(2 * snippets).collect()), examples), KINDS)
 
 
 def find_personal_data(docs: DataFrame, tagger: Tagger) -> DataFrame:

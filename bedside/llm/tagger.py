@@ -180,9 +180,9 @@ def reconcile(found: list[tuple[int, int, float, str]]) -> list[tuple[str, int,
 
 def train(
     examples: list[tuple[str, list[tuple[str, int, int]]]], kinds: tuple[str, ...],
-    hidden: int = 16, epochs: int = 8, batch: int = 64, rate: float = 0.01, seed: int = 7,
+    hidden: int = 16, epochs: int = 8, batch: int = 64, rate: float = 0.02, seed: int = 7,
 ) -> Tagger:
-    """Fit a tagger by Adam to texts of up to a window, each with its labelled spans."""
+    """Fit a tagger by Adam, in ever smaller steps, to texts of up to a window, each with its labelled spans."""
     tagger, rng = Tagger.new(kinds, hidden, seed), np.random.default_rng(seed)
     classes, tags = np.zeros((2, len(examples), WINDOW), np.int64)
     for row, (text, spans) in enumerate(examples):
@@ -192,8 +192,9 @@ def train(
             tags[row, begin:end] = kinds.index(kind) + 1
     mean = {k: np.zeros_like(v) for k, v in tagger.weights.items()}
     square, step = {k: np.zeros_like(v) for k, v in tagger.weights.items()}, 0
+    batches = max(1, len(examples) // batch)
     for _ in range(epochs):
-        for rows in np.array_split(rng.permutation(len(examples)), max(1, len(examples) // batch)):
+        for rows in np.array_split(rng.permutation(len(examples)), batches):
             _, gradients = tagger.gradients(classes[rows], tags[rows])
             size = np.sqrt(sum((g**2).sum() for g in gradients.values()))
             step += 1
@@ -201,5 +202,5 @@ def train(
                 g = g * min(1, 5 / (size + 1e-9))
                 mean[k] = 0.9 * mean[k] + 0.1 * g
                 square[k] = 0.99 * square[k] + 0.01 * g**2
-                tagger.weights[k] -= rate * (mean[k] / (1 - 0.9**step)) / (np.sqrt(square[k] / (1 - 0.99**step)) + 1e-8)
+                tagger.weights[k] -= rate * (1.05 - step / (epochs * batches)) * (mean[k] / (1 - 0.9**step)) / (np.sqrt(square[k] / (1 - 0.99**step)) + 1e-8)
     return tagger

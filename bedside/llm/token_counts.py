@@ -5,7 +5,8 @@ joined in their overlap, at a boundary that both encodings have and that no
 token can span: the model's vocabulary holds no piece with those two characters
 side by side, so no merge ever crosses it and the text on either side encodes
 as if it stood alone.  Where an overlap has no such boundary it is doubled, at
-worst up to the end of the text.  A null text has no tokens.
+worst up to the end of the text.  A null text has no tokens; a null id stays null;
+repeated rows are counted each.
 """
 
 from __future__ import annotations
@@ -85,7 +86,9 @@ def token_counts(docs: DataFrame, model_path: str, id_col: str = "doc_id", text_
             yield rows
 
     text = F.coalesce(F.col(text_col), F.lit(""))
+    # The id travels as text: pandas would turn a column with nulls into floats.
     rows = docs.select(
-        F.col(id_col).cast("long").alias("doc_id"), F.octet_length(text).cast("long").alias("n_bytes"), text.alias("text")
+        F.col(id_col).cast("string").alias("doc_id"), F.octet_length(text).cast("long").alias("n_bytes"), text.alias("text")
     )
-    return rows.mapInPandas(count, "doc_id long, n_bytes long, n_tokens long")
+    counted = rows.mapInPandas(count, "doc_id string, n_bytes long, n_tokens long")
+    return counted.withColumn("doc_id", F.col("doc_id").cast("long"))

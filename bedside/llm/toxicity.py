@@ -132,8 +132,10 @@ def _without_copies(examples: DataFrame) -> DataFrame:
     return signed.dropDuplicates(["signature", "toxic"]).select("text", "toxic")
 
 
-def learn_lexicon(examples: DataFrame, exceptions: tuple[str, ...] = EXCEPTIONS) -> Lexicon:
-    """Learn entries and curve from ``labelled_examples``."""
+def learn_lexicon(
+    examples: DataFrame, exceptions: tuple[str, ...] = EXCEPTIONS, max_entries: int = LEXICON_ENTRIES
+) -> Lexicon:
+    """Learn entries and curve from ``labelled_examples``; of more than ``max_entries`` the most telling ones stay."""
     chosen = materialize(_without_copies(examples), "toxicity-examples")
     n = {r["toxic"]: r["count"] for r in chosen.groupBy("toxic").count().collect()}
     if not n.get(1) or not n.get(0):
@@ -146,12 +148,12 @@ def learn_lexicon(examples: DataFrame, exceptions: tuple[str, ...] = EXCEPTIONS)
         .groupBy("entry").agg(F.sum("bad").alias("bad"), F.sum("good").alias("good"))
         .withColumn("weight", odds).filter(F.col("weight") >= MIN_WEIGHT)
         .filter(surprise("bad", share) + surprise("good", 1 - share) >= MIN_EVIDENCE)
-        .orderBy(F.desc(F.col("bad") * F.col("weight")), F.desc(F.length("entry")), "entry").limit(4 * LEXICON_ENTRIES)
+        .orderBy(F.desc(F.col("bad") * F.col("weight")), F.desc(F.length("entry")), "entry").limit(4 * max_entries)
     )
     weights: dict[str, float] = {}
     for row in found.collect():
         entry = row["entry"]
-        if len(weights) < LEXICON_ENTRIES and not any(w.startswith(entry.rstrip()) or entry.startswith(w.rstrip()) for w in weights):
+        if len(weights) < max_entries and not any(w.startswith(entry.rstrip()) or entry.startswith(w.rstrip()) for w in weights):
             weights[entry] = row["weight"]
     weights |= {fold(phrase): 0.0 for phrase in exceptions}
     lexicon = Lexicon(weights, (0.0, 0.0, 0.0))

@@ -6,12 +6,13 @@ pages with equal payloads of ``min_bytes`` or more, the one with the smallest id
 is stored as ``response`` and the others as ``revisit`` records that refer to it;
 a revisit carries the payload's digest and length but not the payload.
 
-A null payload is empty, a null URL leaves its header out and a null page id
-is written as an empty one.  Repeated rows get a record each.
+A null payload is empty; a null URL or page id leaves its header out.  Repeated
+rows get a record each, with an id of its own.  ``WARC-Date`` is the time of writing.
 """
 
 from __future__ import annotations
 
+import datetime
 import hashlib
 import itertools
 import struct
@@ -44,6 +45,9 @@ def filesystem(uri: str):
     return fs.FileSystem.from_uri(parsed._replace(scheme=scheme).geturl())
 
 
+PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
+
+
 def encode_record(page_id: str | None, url: str | None, payload: bytes, digest: str, refers_to: str | None) -> bytes:
     """One WARC record; a revisit (``refers_to`` given) has an empty block."""
     revisit = refers_to is not None
@@ -51,8 +55,10 @@ def encode_record(page_id: str | None, url: str | None, payload: bytes, digest:
     headers = [
         "WARC/1.1",
         f"WARC-Type: {'revisit' if revisit else 'response'}",
-        f"WARC-Record-ID: <urn:page:{page_id or ''}>",
-        *([f"WARC-Refers-To: <urn:page:{refers_to}>"] if revisit else []),
+        f"WARC-Record-ID: <urn:uuid:{uuid.uuid4()}>",
+        f"WARC-Date: {datetime.datetime.now(datetime.UTC):%Y-%m-%dT%H:%M:%SZ}",
+        *([] if page_id is None else [f"X-Page-ID: {page_id}"]),
+        *([f"WARC-Profile: {PROFILE}", f"X-Refers-To-Page: {refers_to}"] if revisit else []),
         *([] if url is None else [f"WARC-Target-URI: {quote(url, safe='%/:=&?~#+!$,;@()*[]' + chr(39))}"]),
         f"WARC-Payload-Digest: sha256:{digest}",
         f"X-Payload-Length: {len(payload)}",
@@ -67,7 +73,8 @@ def decode_record(record: bytes) -> tuple[dict[str, str], bytes]:
     version, *lines = head.decode().split("\r\n")
     headers = {k.lower(): v for k, _, v in (line.partition(": ") for line in lines)}
     length = int(headers.get("content-length", -1))
-    if not found or version != "WARC/1.1" or length < 0 or rest[length:] != b"\r\n\r\n":
+    complete = {"warc-record-id", "warc-date", "warc-type"} <= headers.keys()
+    if not found or not complete or version != "WARC/1.1" or length < 0 or rest[length:] != b"\r\n\r\n":
         raise ValueError(f"malformed record {headers.get('warc-record-id')}")
     block = rest[:length]
     if headers["warc-type"] == "response":
@@ -96,6 +103,8 @@ def read_archive(stream) -> Iterator[bytes]:
     dictionary = None
     if len(data) == 8 and struct.unpack("<I", data[:4])[0] == SKIPPABLE:
         body = stream.read(struct.unpack("<I", data[4:])[0])
+        if body.startswith(zstandard.FRAME_HEADER):  # the dictionary may be compressed itself
+            body = zstandard.ZstdDecompressor().decompressobj().decompress(body)
         dictionary, data = zstandard.ZstdCompressionDict(body) if body else None, b""
     reader = zstandard.ZstdDecompressor(dict_data=dictionary)
     while data := data or stream.read(READ_BYTES):
@@ -175,7 +184,7 @@ def read_archives(archives: DataFrame, folder: str) -> DataFrame:
 
     def read(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         files, root = filesystem(folder)
-        urn = lambda x: int(x[10:-1]) if x and x != "<urn:page:>" else None
+        number = lambda x: None if x is None else int(x)
         for rows in batches:
             for name, expected in zip(rows["archive"], rows["records"]):
                 found, part = 0, []
@@ -184,7 +193,7 @@ def read_archives(archives: DataFrame, folder: str) -> DataFrame:
                         headers, _ = decode_record(record)
                         found += 1
                         part.append((
-                            urn(headers["warc-record-id"]), headers["warc-type"], urn(headers.get("warc-refers-to")),
+                            number(headers.get("x-page-id")), headers["warc-type"], number(headers.get("x-refers-to-page")),
                             int(headers["x-payload-length"]), headers["warc-payload-digest"].removeprefix("sha256:"),
                             headers.get("warc-target-uri"),
                         ))

@@ -1,4 +1,5 @@
 import hashlib
+import random
 import re
 
 from bedside.llm.exact_dedup import DigestIndex, deduplicate, without_exact_copies
@@ -23,14 +24,14 @@ def expected(rows):
 
 
 def test_groups_match_brute_force(documents, scratch):
-    found = deduplicate(documents(ROWS), DigestIndex(f"{scratch}/index", 4)).collect()
+    found = deduplicate(documents(ROWS), DigestIndex(f"{scratch}/index")).collect()
     assert sorted(((r.doc_id, r.keep_id, r.group_size, r.digest.hex()) for r in found), key=str) == expected(ROWS)
     assert sum(r.kept for r in found) == len({r.digest for r in found})
     assert all(r.doc_id == r.keep_id for r in found if r.kept)
 
 
 def test_later_batches_yield_to_the_index(documents, scratch):
-    index = DigestIndex(f"{scratch}/index", 4)
+    index = DigestIndex(f"{scratch}/index")
     deduplicate(documents([(5, "first text"), (6, "second")]), index).collect()
     found = {r.doc_id: r for r in deduplicate(documents([(1, "first  text, no"), (2, "firsttext"), (3, "new")]), index).collect()}
     assert (found[2].keep_id, found[2].kept) == (5, False)
@@ -39,6 +40,22 @@ def test_later_batches_yield_to_the_index(documents, scratch):
     assert all(r.kept for r in again)
 
 
+def test_overlapping_batches_never_lose_a_text(documents, scratch):
+    """Random batches against a plain loop: a stored document stays whenever it comes again, and its copies never do."""
+    rng, index, stored = random.Random(6), DigestIndex(f"{scratch}/index"), {}
+    texts = {n: f"text {n % 9}" + " " * rng.randrange(4) for n in range(40)}
+    for _ in range(4):
+        batch = [(n, texts[n]) for n in rng.sample(range(40), 14)]
+        for n, text in sorted(batch, key=lambda row: (-len(row[1]), row[0])):
+            stored.setdefault(text.strip(), n)
+        found = without_exact_copies(documents(batch), index).collect()
+        assert sorted(r.doc_id for r in found) == sorted(n for n, text in batch if stored[text.strip()] == n)
+
+
+def test_of_rows_with_equal_id_the_longest_text_stays(documents):
+    assert [r.text for r in without_exact_copies(documents([(1, "a b"), (1, "a  b "), (1, "ab"), (2, "a b")])).collect()] == ["a  b "]
+
+
 def test_stage_keeps_columns_and_one_row_of_each_text(documents):
     docs = documents(ROWS)
     kept = without_exact_copies(docs)

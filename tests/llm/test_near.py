@@ -122,6 +122,27 @@ def test_edited_passages_are_found(documents, spark):
     assert find_passages(documents([]), benchmark).count() == 0
 
 
+def test_passages_match_a_search_at_every_place(documents, spark):
+    """Random texts of few letters: every text with a near copy is found, no other is, and places are the text's own."""
+    rng = random.Random(11)
+    text = lambda n: "".join(rng.choice("abcdefgh ") for _ in range(n))
+    passages = {n: text(rng.randint(16, 60)).strip() for n in range(12)} | {20: "tiny", 21: "a+b"}
+    rows = []
+    for n in range(120):
+        copy = list(passages[n % 12])
+        for _ in range(rng.randint(0, 6)):
+            copy[rng.randrange(len(copy))] = rng.choice(["", "x", "ab"])
+        rows.append((n, f"{text(rng.randint(0, 90))}{''.join(copy)}{text(rng.randint(0, 90))}"))
+    rows += [(500, "İİİ it is TINY, a+b"), (501, "İ" * 10 + passages[0]), (502, "destiny tinyx xa+b")]
+    benchmark = spark.createDataFrame([*passages.items()], "item_id long, text string")
+    found = {(r.doc_id, r.item_id): r for r in find_passages(documents(rows), benchmark).collect()}
+    budget = {n: int(PassageIndex([("0", p)], 0.1).budget[0]) for n, p in passages.items() if len(p) >= 8}
+    expected = {(i, n) for i, t in rows if i != 502 for n in budget if infix_edits(passages[n], t.lower()) <= budget[n]}
+    assert found.keys() == expected | {(500, 20), (500, 21)}
+    assert (found[501, 0].begin, found[501, 0].end) == (10, 10 + len(passages[0]))
+    assert (found[500, 20].begin, found[500, 20].end) == (10, 14)
+
+
 def test_repeats_match_brute_force(documents, sample_texts):
     rng = random.Random(4)
     passage = [f"p{n}" for n in range(75)]

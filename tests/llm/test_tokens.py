@@ -22,9 +22,9 @@ def test_spliced_counts_equal_whole_encoding(tokenizer_dir, sample_texts):
 def test_token_counts(documents, tokenizer_dir):
     model, _ = load_model(f"{tokenizer_dir}/piece_bpe_32k.model")
     long = "the quick brown fox é " * 3_000
-    found = token_counts(documents([(1, "a é"), (2, None), (None, ""), (1, "a é"), (3, long)]), f"{tokenizer_dir}/piece_bpe_32k.model")
+    found = token_counts(documents([(1, "a é"), (2, None), (None, ""), (1, "a é"), (2**60 + 1, long)]), f"{tokenizer_dir}/piece_bpe_32k.model")
     assert sorted((tuple(r) for r in found.collect()), key=str) == sorted(
-        [(1, 4, 2), (1, 4, 2), (2, 0, 0), (None, 0, 0), (3, len(long.encode()), len(model.encode(long)))], key=str
+        [(1, 4, 2), (1, 4, 2), (2, 0, 0), (None, 0, 0), (2**60 + 1, len(long.encode()), len(model.encode(long)))], key=str
     )
 
 
@@ -36,6 +36,14 @@ def test_word_encoder_equals_the_tokenizer(tokenizer_dir, sample_texts):
             assert flat[offsets[n] : offsets[n + 1]].tolist() == whole.ids, texts[n][:80]
 
 
+def test_other_tokenizers_read_whole_texts(tokenizer_dir, sample_texts):
+    encoder, texts = WordEncoder(f"{tokenizer_dir}/byte_bpe_50k.json"), [*ODD, *sample_texts[:50]]
+    flat, offsets = encoder.encode(pa.array(texts, pa.large_string()))
+    assert [flat[a:b].tolist() for a, b in zip(offsets, offsets[1:])] == [
+        x.ids for x in encoder.tokenizer.encode_batch(texts, add_special_tokens=False)
+    ]
+
+
 def test_best_fit_equals_a_linear_search():
     lengths, capacity = np.random.default_rng(1).integers(1, 65, 500), 64
     sequence, offset = best_fit_decreasing(lengths, capacity)
@@ -53,7 +61,7 @@ def test_best_fit_equals_a_linear_search():
 
 def test_packed_pieces_cover_every_document(documents, tokenizer_dir):
     path = f"{tokenizer_dir}/word_bpe_49k.json"
-    rows = [(n, "some words here " * (n * 7 % 90)) for n in range(60)] + [(60, None), (61, "word " * 5_000)]
+    rows = [(n, "some words here " * (n * 7 % 90)) for n in range(60)] + [(60, None), (2**60 + 1, "word " * 5_000)]
     found = [r.asDict() for r in pack(documents(rows), path).collect()]
     encoder = WordEncoder(path).tokenizer
     for doc_id, text in rows:
@@ -75,5 +83,10 @@ def test_packed_pieces_cover_every_document(documents, tokenizer_dir):
         assert ends <= 2048
 
 
+def test_a_null_id_changes_no_other_id(documents, tokenizer_dir):
+    found = pack(documents([(2**60 + 1, "a"), (None, "b")]), f"{tokenizer_dir}/word_bpe_49k.json").collect()
+    assert {r.doc_id for r in found} == {2**60 + 1, None}
+
+
 def test_pack_empty_table(documents, tokenizer_dir):
     assert pack(documents([]), f"{tokenizer_dir}/word_bpe_49k.json").count() == 0

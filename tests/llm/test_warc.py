@@ -1,8 +1,11 @@
 import hashlib
+import io
+import struct
 
 import pytest
+import zstandard
 
-from bedside.llm.warc import decode_record, encode_record, read_archives, write_archives
+from bedside.llm.warc import SKIPPABLE, decode_record, encode_record, read_archive, read_archives, write_archives
 
 LONG = "<p>" + "made-up page é " * 40
 ROWS = [
@@ -34,3 +37,19 @@ def test_damaged_records_are_refused():
     for damaged in (record[:-1], record.replace(b"payload", b"pAyload"), record.replace(b"Content-Length: 7", b"Content-Length: 6")):
         with pytest.raises(ValueError):
             decode_record(damaged)
+
+
+def test_required_headers():
+    for refers_to in (None, "3"):
+        one, other = (decode_record(encode_record(None, None, b"x" * 200, hashlib.sha256(b"x" * 200).hexdigest(), refers_to))[0] for _ in (0, 1))
+        assert {"warc-type", "warc-record-id", "warc-date", "content-length"} <= one.keys()
+        assert one["warc-record-id"] != other["warc-record-id"] and ("warc-profile" in one) == (refers_to is not None)
+
+
+def test_a_dictionary_may_be_compressed():
+    texts = [f"made-up page {n} with common words and links {n * 7}".encode() * 3 for n in range(500)]
+    dictionary = zstandard.train_dictionary(2_000, texts)
+    packer = zstandard.ZstdCompressor(dict_data=dictionary)
+    for body in (dictionary.as_bytes(), zstandard.ZstdCompressor().compress(dictionary.as_bytes())):
+        archive = struct.pack("<II", SKIPPABLE, len(body)) + body + b"".join(map(packer.compress, texts[:5]))
+        assert list(read_archive(io.BytesIO(archive))) == texts[:5]

@@ -22,7 +22,6 @@ _MAX_EPOCH = 253402300800 + 86400
 BOUND_FORMAT = "yyyy-MM-dd:HH:mm:ss"
 
 
-
 def epoch_micros(seconds: Column) -> Column:
     """Epoch seconds (double) to whole microseconds, rounding halves to even.
 
@@ -44,6 +43,13 @@ def utc_wall_clock(micros: Column) -> Column:
     return F.timestamp_add("MICROSECOND", micros, F.lit("1970-01-01 00:00:00").cast("timestamp_ntz"))
 
 
+def naive_micros(time: Column | str) -> Column:
+    """The inverse of ``utc_wall_clock``: wall-clock time as microseconds, whatever the session's zone."""
+    t = F.col(time) if isinstance(time, str) else time
+    seconds = F.hour(t) * 3_600 + F.minute(t) * 60 + F.extract(F.lit("SECOND"), t)
+    return F.unix_date(t.cast("date")) * F.lit(86_400 * MICROS_PER_SECOND) + (seconds * MICROS_PER_SECOND).cast("bigint")
+
+
 def micros_to_local(micros: Column, zone: str) -> Column:
     """Microseconds since the epoch as wall-clock time in ``zone``."""
     ntz = utc_wall_clock(micros)

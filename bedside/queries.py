@@ -13,9 +13,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from bedside.functions import times
-from bedside.operators import attribution, decode, export, reports, research, signals, visits
+from bedside.operators import attribution, decode, export, occupancy, reports, research, signals, visits
 from bedside.plans import batch, pipeline
-from bedside.session import new_run_dir
+from bedside.session import new_run_dir, written
 from bedside.sinks import files
 from bedside.sources import lookup, messages as msg
 
@@ -312,6 +312,37 @@ def recording_segments(
     return signals.recording_segments(_exported(spark, tables_dir, zone), max_gap)
 
 
+def continuous_waveform(
+    spark: SparkSession, tables_dir: str, slack: int = 5_000, zone: str = DEFAULT_ZONE
+) -> DataFrame:
+    """Publish the exported signals as a table of continuous series."""
+    series = signals.continuous_series(_exported(spark, tables_dir, zone), slack)
+    return written(series, new_run_dir(spark, "series"))
+
+
+def stay_signal_coverage(
+    spark: SparkSession, tables_dir: str, until: str = "2024-04-01 00:00:00", zone: str = DEFAULT_ZONE
+) -> DataFrame:
+    """How much of each bed stay has recorded signals, by unit; open stays are counted up to ``until``."""
+    length = F.floor(F.col("sample_count") * F.lit(1e6) / F.col("sampling_rate")).cast("long")
+    frames = decode.with_samples(_valid(spark, tables_dir, zone)).withColumn("sample_count", F.size("samples")).filter(
+        "sample_count > 0 AND sampling_rate > 0"
+    ).select(
+        F.col("location_key").alias("location_string"), "unit_name", times.naive_micros("local_time").alias("start"), length.alias("length"),
+    ).withColumn("end", F.col("start") + F.col("length"))
+    tables = _tables(spark, tables_dir)
+    limit = F.lit(until).cast("timestamp_ntz")
+    stays = occupancy.recorded_stays(tables).select(
+        "location_visit_id", F.col("encounter").alias("csn"), "location_string", times.naive_micros("admission_datetime").alias("start"),
+        times.naive_micros(F.least("discharge_datetime", limit)).alias("end"),
+    ).filter("start < end")
+    covered = signals.stay_coverage(frames.drop("length"), written(stays, new_run_dir(spark, "stays")))
+    return covered.select(
+        "location_visit_id", "unit_name", "csn", "location_string", ((F.col("end") - F.col("start")) / 1e6).alias("stay_seconds"),
+        (F.col("recorded") / 1e6).alias("recorded_seconds"),
+    )
+
+
 # Reports over an export run
 
 

@@ -96,7 +96,7 @@ def packed_sequences(spark: SparkSession, tables_dir: str) -> DataFrame:
 def repeated_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Words of every document that are removed as repeats of earlier documents, and a digest of the rest."""
     found = substring_dedup.remove_repeats(table(spark, tables_dir, "documents"), window=50)
-    return found.select("doc_id", "n_words", "n_removed", F.sha2("kept", 256).alias("kept_sha256"))
+    return found.select("doc_id", "n_words", "n_removed", F.sha2("kept", 256).alias("kept_sha256"), "longest_removed")
 
 
 def near_duplicate_groups(spark: SparkSession, tables_dir: str) -> DataFrame:

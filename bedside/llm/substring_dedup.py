@@ -1,12 +1,17 @@
 """Removal of passages that repeat across documents, by level-wise doubling.
 
-A passage of ``window`` words can only repeat if its parts of half that length do.
-So the first level looks at half windows: of those within reach of any full
-window, the ones with the smallest hash are chosen by content alone, so that
-copies choose the same ones, and those that occur in one document only are
-dropped.  The second level extends the survivors to all full windows around them
-and finds the first document of each.  Longer repeats are unions of such windows,
-so no further level has candidates.
+A passage can only repeat if its parts of half that length do.  The first level
+looks at half windows: of those within reach of any full window, the ones with the
+smallest hash are chosen by content alone, so that copies choose the same ones, and
+those that occur in one document only are dropped.  Each further level looks at
+passages of twice the length, again the chosen ones only, and only those whose part
+survived the level before.  The levels end when nothing survives.
+
+A surviving passage of at least a full window that also stands in a document with a
+smaller id is removed as a whole.  What remains are the windows at the edges of
+passages and in the first document of each; they are compared one by one.  The first
+document that holds a window never has it removed as part of a longer passage, so
+every other document still meets it there.
 
 Words are runs of anything but ASCII white space.  Every word that lies in a
 window which also starts in a document with a smaller id is removed; what is
@@ -17,6 +22,7 @@ count as one document.
 
 from __future__ import annotations
 
+import functools
 from collections.abc import Iterator
 
 import numpy as np
@@ -38,22 +44,37 @@ def mix(x: np.ndarray) -> np.ndarray:
     return x ^ (x >> np.uint64(32))
 
 
-def rolling(codes: np.ndarray, length: int, factor: int = FACTOR) -> np.ndarray:
-    """A hash of every run of ``length`` codes."""
-    if len(codes) < length:
-        return np.zeros(0, np.uint64)
-    up = np.cumprod(np.full(len(codes), factor, np.uint64))
-    down = np.cumprod(np.full(len(codes), pow(factor, -1, 1 << 64), np.uint64))
-    sums = np.concatenate((np.zeros(1, np.uint64), np.cumsum(codes * up)))
-    return mix((sums[length:] - sums[:-length]) * down[: len(codes) - length + 1])
-
-
-def word_codes(words: list[bytes]) -> np.ndarray:
+def word_codes(text: str | None) -> np.ndarray:
     import xxhash
 
+    words = split_words(text)
     return np.fromiter(map(xxhash.xxh3_64_intdigest, words), np.uint64, len(words))
 
 
+class WordHashes:
+    """Hashes of any stretch of a text's words, from sums over its beginnings."""
+
+    def __init__(self, codes: np.ndarray, factor: int = FACTOR):
+        self.codes, self.size = codes, len(codes)
+        up = np.cumprod(np.full(self.size, factor, np.uint64))
+        self.down = np.cumprod(np.full(self.size, pow(factor, -1, 1 << 64), np.uint64))
+        self.sums = np.concatenate((np.zeros(1, np.uint64), np.cumsum(codes * up)))
+
+    @functools.cached_property
+    def second(self) -> WordHashes:
+        """Independent hashes of the same words."""
+        return WordHashes(self.codes, FACTOR + 2)
+
+    def of(self, length: int, begins: np.ndarray | slice = slice(None)) -> np.ndarray:
+        """The hashes of ``length`` words from each of ``begins``, or from every word that has as many after it."""
+        last = max(0, self.size - length + 1)
+        return mix((self.sums[length:][begins] - self.sums[:last][begins]) * self.down[:last][begins])
+
+    def checks(self, length: int, begins: np.ndarray) -> np.ndarray:
+        """31 more bits, which tell apart stretches whose hashes are equal by chance."""
+        return (self.second.of(length, begins) >> np.uint64(33)).astype(np.int32)
+
+
 def sliding(values: np.ndarray, width: int, pick) -> np.ndarray:
     """``pick`` (minimum or maximum) over every ``width`` neighbours."""
     done = 1
@@ -64,15 +85,19 @@ def sliding(values: np.ndarray, width: int, pick) -> np.ndarray:
     return values
 
 
-def choose_anchors(codes: np.ndarray, window: int) -> tuple[np.ndarray, np.ndarray]:
-    """Positions and hashes of half windows: of every full window's, those with the smallest hash."""
-    half = window // 2
-    if len(codes) < window:
-        return np.zeros(0, np.int64), np.zeros(0, np.uint64)
-    hashes, width = rolling(codes, half), window - half + 1
-    least = np.pad(sliding(hashes, width, np.minimum), width - 1)
-    at = np.flatnonzero(sliding(least, width, np.maximum) == hashes)
-    return at, hashes[at]
+def levels(hashes: WordHashes, window: int) -> Iterator[tuple[int, np.ndarray, np.ndarray, np.ndarray]]:
+    """Length, begins and hashes of the chosen passages of each level, and the hash of the part that they extend.
+
+    Any stretch of twice the length (on the first level, of a full window) holds a chosen passage.
+    """
+    length, reach = window // 2, window
+    parts = np.zeros(max(0, hashes.size - length + 1), np.uint64)
+    while hashes.size >= reach:
+        every, width = hashes.of(length), reach - length + 1
+        least = sliding(every, width, np.minimum)
+        chosen = np.flatnonzero(sliding(np.pad(least, width - 1), width, np.maximum) == every)
+        yield length, chosen, every[chosen], parts[chosen]
+        length, reach, parts = reach, 2 * reach, least
 
 
 def _key(docs: DataFrame) -> DataFrame:
@@ -82,83 +107,135 @@ def _key(docs: DataFrame) -> DataFrame:
     )
 
 
-def repeated_windows(docs: DataFrame, window: int) -> DataFrame:
-    """``doc_id``, ``key`` and ``begin`` of every window that also starts in a document with a smaller id."""
+def chosen_passages(rows: DataFrame, window: int) -> DataFrame:
+    """One row per document, level and different chosen passage."""
 
-    def first_level(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def choose(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for rows in batches:
-            found = [np.unique(choose_anchors(word_codes(split_words(x)), window)[1]) for x in rows["text"]]
-            sizes = [len(x) for x in found]
-            yield pd.DataFrame({
-                "doc_id": np.repeat(rows["doc_id"].to_numpy(), sizes), "key": np.repeat(rows["key"].to_numpy(), sizes),
-                "anchor": np.concatenate([*found, np.zeros(0, np.uint64)]).view(np.int64),
-            })
-
+            out = []
+            for doc_id, key, text in rows[["doc_id", "key", "text"]].itertuples(index=False):
+                hashes = WordHashes(word_codes(text))
+                for length, begins, found, parts in levels(hashes, window):
+                    found, at = np.unique(found, return_index=True)
+                    checks = hashes.checks(length, begins[at]) if length >= window else np.zeros(len(at), np.int32)
+                    ids = np.full((3, len(at)), [[doc_id], [key], [length]])
+                    out.append((*ids, found.view(np.int64), checks, parts[at].view(np.int64)))
+            if out:
+                names = ("doc_id", "key", "length", "passage", "check", "part")
+                yield pd.DataFrame(dict(zip(names, map(np.concatenate, zip(*out)))))
+
+    return rows.mapInPandas(choose, "doc_id long, key long, length int, passage long, check int, part long")
+
+
+def repeated_passages(chosen: DataFrame, window: int) -> DataFrame:
+    """``length``, ``passage``, ``check`` and ``first`` document of the chosen passages that several documents hold."""
+    length, candidates, survivors = window // 2, chosen.filter(F.col("length") == window // 2), []
+    while True:
+        found = materialize(
+            candidates.groupBy("length", "passage", "check").agg(F.min("doc_id").alias("first"), F.max("doc_id").alias("last"))
+            .filter("first < last").drop("last"),
+            f"repeats-of-{length}-words",
+        )
+        if found.isEmpty():
+            return functools.reduce(DataFrame.unionByName, survivors, found)
+        survivors.append(found)
+        length = window if length < window else 2 * length
+        parts = found.select(F.col("passage").alias("part")).distinct()
+        candidates = chosen.filter(F.col("length") == length).join(parts, "part", "left_semi")
+
+
+def repeated_stretches(docs: DataFrame, window: int) -> DataFrame:
+    """``doc_id``, ``key``, ``begin`` and ``words`` of stretches whose every window also starts in a document with a smaller id."""
     rows = _key(docs).filter("doc_id IS NOT NULL")
-    anchors = materialize(rows.mapInPandas(first_level, "doc_id long, key long, anchor long"), "half-windows")
-    shared = materialize(
-        anchors.groupBy("anchor").agg(F.min("doc_id").alias("first"), F.max("doc_id").alias("last"))
-        .filter("first < last").select("anchor"),
-        "repeated-half-windows",
+    chosen = materialize(chosen_passages(rows, window), "chosen-passages")
+    half = F.col("length") < window
+    survivors = (
+        chosen.join(repeated_passages(chosen, window), ["length", "passage", "check"])
+        .filter(half | (F.col("first") < F.col("doc_id")))
+        .groupBy("doc_id", "key")
+        .agg(
+            F.collect_set(F.when(half, F.col("passage"))).alias("halves"),
+            F.collect_set(F.when(~half, F.col("passage"))).alias("copied"),
+        )
     )
-    survivors = anchors.join(shared, "anchor").groupBy("doc_id", "key").agg(F.collect_set("anchor").alias("anchors"))
 
-    def second_level(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def extend(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for rows in batches:
             out = []
-            for doc_id, key, text, kept in rows.itertuples(index=False):
-                codes = word_codes(split_words(text))
-                at, hashes = choose_anchors(codes, window)
-                at = at[np.isin(hashes.view(np.int64), kept)]
-                marks = np.zeros(len(codes) + 2, np.int64)
-                np.add.at(marks, np.maximum(0, at - (window - window // 2)), 1)
-                np.add.at(marks, at + 1, -1)
-                begins = np.flatnonzero(np.cumsum(marks)[: len(codes) - window + 1])
-                hashes, checks = rolling(codes, window)[begins], rolling(codes, window, FACTOR + 2)[begins]
+            for doc_id, key, text, halves, copied in rows.itertuples(index=False):
+                hashes = WordHashes(word_codes(text))
+                near, inside = np.zeros((2, hashes.size + 2), np.int64)  # window begins: +1 where a range starts, -1 behind it
+                for length, begins, found, _ in levels(hashes, window):
+                    if length < window:
+                        begins = begins[np.isin(found.view(np.int64), halves)]
+                        np.add.at(near, np.maximum(0, begins - (window - length)), 1)
+                        np.add.at(near, begins + 1, -1)
+                    elif len(copied):
+                        begins = begins[np.isin(found.view(np.int64), copied)]
+                        np.add.at(inside, begins, 1)
+                        np.add.at(inside, begins + length - window + 1, -1)
+                near, inside = (np.cumsum(x)[: hashes.size - window + 1] > 0 for x in (near, inside))
+                edges = np.flatnonzero(np.diff(inside, prepend=False, append=False))
+                alone = np.flatnonzero(near & ~inside)
+                begins = np.concatenate((edges[::2], alone))
+                words = np.concatenate((edges[1::2] - edges[::2], np.ones_like(alone))) + window - 1
+                compare = np.arange(len(begins)) >= len(edges) // 2
                 ids = np.full((2, len(begins)), [[doc_id], [key]])
-                out.append((*ids, begins, hashes.view(np.int64), (checks >> np.uint64(33)).astype(np.int64)))
+                out.append((*ids, begins, words, compare, hashes.of(window, begins).view(np.int64), hashes.checks(window, begins)))
             if out:
-                yield pd.DataFrame(dict(zip(("doc_id", "key", "begin", "hash", "check"), map(np.concatenate, zip(*out)))))
+                names = ("doc_id", "key", "begin", "words", "compare", "hash", "check")
+                yield pd.DataFrame(dict(zip(names, map(np.concatenate, zip(*out)))))
 
-    windows = materialize(
-        rows.join(survivors, ["doc_id", "key"]).select("doc_id", "key", "text", "anchors")
-        .mapInPandas(second_level, "doc_id long, key long, begin int, hash long, check int"),
-        "windows",
+    stretches = materialize(
+        rows.join(survivors, ["doc_id", "key"]).select("doc_id", "key", "text", "halves", "copied")
+        .mapInPandas(extend, "doc_id long, key long, begin int, words int, compare boolean, hash long, check int"),
+        "stretches",
     )
+    windows = stretches.filter("compare")
     first = materialize(
         windows.groupBy("hash", "check").agg(F.min("doc_id").alias("first"), F.max("doc_id").alias("last"))
         .filter("first < last").drop("last"),
         "first-documents",
     )
-    return windows.join(first, ["hash", "check"]).filter("doc_id > first").select("doc_id", "key", "begin")
+    single = windows.join(first, ["hash", "check"]).filter("doc_id > first")
+    columns = ["doc_id", "key", "begin", "words"]
+    return single.select(columns).unionByName(stretches.filter("NOT compare").select(columns))
 
 
 def remove_repeats(docs: DataFrame, window: int = 50) -> DataFrame:
-    """``doc_id``, ``n_words``, ``n_removed`` and ``kept``, the other words joined by single spaces."""
+    """``doc_id``, ``n_words``, ``n_removed``, ``longest_removed`` and ``kept``.
+
+    ``longest_removed`` is the greatest number of neighbouring words removed, ``kept`` the
+    other words joined by single spaces.  ``window`` is at least 2.
+    """
     repeats = materialize(
-        repeated_windows(docs, window).groupBy("doc_id", "key").agg(F.collect_set("begin").alias("begins")), "repeats"
+        repeated_stretches(docs, window).groupBy("doc_id", "key")
+        .agg(F.collect_list(F.struct("begin", "words")).alias("found"))
+        .select("doc_id", "key", F.col("found.begin").alias("begins"), F.col("found.words").alias("words")),
+        "repeats",
     )
 
     def remove(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for rows in batches:
             out = []
-            for text, begins in zip(rows["text"], rows["begins"]):
+            for text, begins, lengths in zip(rows["text"], rows["begins"], rows["words"]):
                 words = split_words(text)
                 if begins is None:
-                    out.append((len(words), 0, b" ".join(words).decode()))
+                    out.append((len(words), 0, 0, b" ".join(words).decode()))
                     continue
                 marks = np.zeros(len(words) + 1, np.int64)
                 np.add.at(marks, begins, 1)
-                np.add.at(marks, np.asarray(begins) + window, -1)
-                stay = np.flatnonzero(np.cumsum(marks)[:-1] == 0).tolist()
-                out.append((len(words), len(words) - len(stay), b" ".join([words[i] for i in stay]).decode()))
-            part = pd.DataFrame(out, columns=["n_words", "n_removed", "kept"])
+                np.add.at(marks, begins + lengths, -1)
+                stay = np.flatnonzero(np.cumsum(marks)[:-1] == 0)
+                longest = np.diff(stay, prepend=-1, append=len(words)).max() - 1
+                kept = b" ".join([words[i] for i in stay.tolist()]).decode()
+                out.append((len(words), len(words) - len(stay), longest, kept))
+            part = pd.DataFrame(out, columns=["n_words", "n_removed", "longest_removed", "kept"])
             part.insert(0, "doc_id", rows["doc_id"].to_numpy())
             yield part
 
-    same = ["doc_id", "key"]
     return (
-        _key(docs).join(repeats, same, "left").select(F.col("doc_id").cast("string"), "text", "begins")
-        .mapInPandas(remove, "doc_id string, n_words long, n_removed long, kept string")
+        _key(docs).join(repeats, ["doc_id", "key"], "left").select(F.col("doc_id").cast("string"), "text", "begins", "words")
+        .mapInPandas(remove, "doc_id string, n_words long, n_removed long, longest_removed long, kept string")
         .withColumn("doc_id", F.col("doc_id").cast("long"))
     )

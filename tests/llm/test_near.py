@@ -143,6 +143,23 @@ def test_passages_match_a_search_at_every_place(documents, spark):
     assert (found[500, 20].begin, found[500, 20].end) == (10, 14)
 
 
+def expected_repeats(rows, window):
+    """Every word of a window that also starts in a document with a smaller id, window by window."""
+    first, expected = {}, []
+    split = {i: text.encode().split() for i, text in rows if i is not None and text}
+    for i in sorted(split):
+        for at in range(len(split[i]) - window + 1):
+            first.setdefault(tuple(split[i][at : at + window]), i)
+    for i, text in rows:
+        words, gone = (text or "").encode().split(), set()
+        for at in range(len(words) - window + 1):
+            if i is not None and first[tuple(words[at : at + window])] < i:
+                gone.update(range(at, at + window))
+        longest = max((len(list(run)) for removed, run in itertools.groupby(range(len(words)), gone.__contains__) if removed), default=0)
+        expected.append((i, len(words), len(gone), longest, b" ".join(w for k, w in enumerate(words) if k not in gone).decode()))
+    return sorted(expected, key=str)
+
+
 def test_repeats_match_brute_force(documents, sample_texts):
     rng = random.Random(4)
     passage = [f"p{n}" for n in range(75)]
@@ -152,16 +169,19 @@ def test_repeats_match_brute_force(documents, sample_texts):
         cut = rng.randrange(30)
         rows.append((500 + n, "\n ".join([*words, *passage[cut:], *words[:10], *passage[: rng.randint(45, 75)]])))
     rows += [(600, None), (601, ""), (None, " ".join(passage)), (602, "same " * 400), (603, "same " * 90), (500, rows[200][1])]
-    first = {}
-    split = {i: text.encode().split() for i, text in rows if i is not None and text}
-    for i in sorted(split):
-        for at in range(len(split[i]) - 49):
-            first.setdefault(tuple(split[i][at : at + 50]), i)
-    expected = []
-    for i, text in rows:
-        words = (text or "").encode().split()
-        gone = {k for at in range(len(words) - 49) if i is not None and first[tuple(words[at : at + 50])] < i for k in range(at, at + 50)}
-        kept = b" ".join(w for k, w in enumerate(words) if k not in gone).decode()
-        expected.append((i, len(words), len(gone), kept))
-    assert sorted((tuple(r) for r in remove_repeats(documents(rows)).collect()), key=str) == sorted(expected, key=str)
+    assert sorted((tuple(r) for r in remove_repeats(documents(rows)).collect()), key=str) == expected_repeats(rows, 50)
     assert remove_repeats(documents([])).count() == 0
+
+
+def test_long_repeats_are_followed_over_all_lengths(documents):
+    """Parts of one long text of every length, in any order of ids, with words changed here and there."""
+    rng = random.Random(6)
+    source, rows = [f"s{rng.randrange(300)}" for _ in range(1_500)], []
+    for n in rng.sample(range(1_000), 60):
+        begin = rng.randrange(1_400)
+        words = source[begin : begin + rng.choice([9, 30, 100, 400, 1_500])]
+        for _ in range(rng.randrange(4)):
+            words[rng.randrange(len(words))] = f"x{n}"
+        rows.append((n, " ".join(words * rng.choice([1, 1, 2]))))
+    for window in (7, 20):
+        assert sorted((tuple(r) for r in remove_repeats(documents(rows), window).collect()), key=str) == expected_repeats(rows, window)

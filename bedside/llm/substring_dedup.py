@@ -75,14 +75,16 @@ class WordHashes:
         return (self.second.of(length, begins) >> np.uint64(33)).astype(np.int32)
 
 
-def sliding(values: np.ndarray, width: int, pick) -> np.ndarray:
-    """``pick`` (minimum or maximum) over every ``width`` neighbours."""
+def least_places(hashes: np.ndarray, width: int) -> np.ndarray:
+    """For every ``width`` neighbours, the place of the first with the smallest upper half."""
+    low = np.uint64(0xFFFFFFFF)
+    best = (hashes & ~low) | np.arange(len(hashes), dtype=np.uint64)
     done = 1
     while done < width:
         step = min(done, width - done)
-        values = pick(values[:-step], values[step:])
+        best = np.minimum(best[:-step], best[step:])
         done += step
-    return values
+    return (best & low).astype(np.int64)
 
 
 def levels(hashes: WordHashes, window: int) -> Iterator[tuple[int, np.ndarray, np.ndarray, np.ndarray]]:
@@ -93,11 +95,11 @@ def levels(hashes: WordHashes, window: int) -> Iterator[tuple[int, np.ndarray, n
     length, reach = window // 2, window
     parts = np.zeros(max(0, hashes.size - length + 1), np.uint64)
     while hashes.size >= reach:
-        every, width = hashes.of(length), reach - length + 1
-        least = sliding(every, width, np.minimum)
-        chosen = np.flatnonzero(sliding(np.pad(least, width - 1), width, np.maximum) == every)
+        every = hashes.of(length)
+        least = least_places(every, reach - length + 1)
+        chosen = least[np.flatnonzero(np.diff(least, prepend=-1))]  # places never go back
         yield length, chosen, every[chosen], parts[chosen]
-        length, reach, parts = reach, 2 * reach, least
+        length, reach, parts = reach, 2 * reach, every[least]
 
 
 def _key(docs: DataFrame) -> DataFrame:
@@ -156,21 +158,24 @@ def repeated_stretches(docs: DataFrame, window: int) -> DataFrame:
         .agg(
             F.collect_set(F.when(half, F.col("passage"))).alias("halves"),
             F.collect_set(F.when(~half, F.col("passage"))).alias("copied"),
+            F.max("length").alias("longest"),
         )
     )
 
     def extend(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for rows in batches:
             out = []
-            for doc_id, key, text, halves, copied in rows.itertuples(index=False):
+            for doc_id, key, text, halves, copied, longest in rows.itertuples(index=False):
                 hashes = WordHashes(word_codes(text))
                 near, inside = np.zeros((2, hashes.size + 2), np.int64)  # window begins: +1 where a range starts, -1 behind it
                 for length, begins, found, _ in levels(hashes, window):
+                    if length > longest:
+                        break
                     if length < window:
                         begins = begins[np.isin(found.view(np.int64), halves)]
                         np.add.at(near, np.maximum(0, begins - (window - length)), 1)
                         np.add.at(near, begins + 1, -1)
-                    elif len(copied):
+                    else:
                         begins = begins[np.isin(found.view(np.int64), copied)]
                         np.add.at(inside, begins, 1)
                         np.add.at(inside, begins + length - window + 1, -1)
@@ -187,7 +192,7 @@ def repeated_stretches(docs: DataFrame, window: int) -> DataFrame:
                 yield pd.DataFrame(dict(zip(names, map(np.concatenate, zip(*out)))))
 
     stretches = materialize(
-        rows.join(survivors, ["doc_id", "key"]).select("doc_id", "key", "text", "halves", "copied")
+        rows.join(survivors, ["doc_id", "key"]).select("doc_id", "key", "text", "halves", "copied", "longest")
         .mapInPandas(extend, "doc_id long, key long, begin int, words int, compare boolean, hash long, check int"),
         "stretches",
     )

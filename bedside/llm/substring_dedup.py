@@ -115,26 +115,26 @@ def chosen_passages(rows: DataFrame, window: int) -> DataFrame:
     def choose(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for rows in batches:
             out = []
-            for doc_id, key, text in rows[["doc_id", "key", "text"]].itertuples(index=False):
+            for doc_id, text in rows[["doc_id", "text"]].itertuples(index=False):
                 hashes = WordHashes(word_codes(text))
                 for length, begins, found, parts in levels(hashes, window):
                     found, at = np.unique(found, return_index=True)
                     checks = hashes.checks(length, begins[at]) if length >= window else np.zeros(len(at), np.int32)
-                    ids = np.full((3, len(at)), [[doc_id], [key], [length]])
+                    ids = np.full((2, len(at)), [[doc_id], [length]])
                     out.append((*ids, found.view(np.int64), checks, parts[at].view(np.int64)))
             if out:
-                names = ("doc_id", "key", "length", "passage", "check", "part")
+                names = ("doc_id", "length", "passage", "check", "part")
                 yield pd.DataFrame(dict(zip(names, map(np.concatenate, zip(*out)))))
 
-    return rows.mapInPandas(choose, "doc_id long, key long, length int, passage long, check int, part long")
+    return rows.mapInPandas(choose, "doc_id long, length int, passage long, check int, part long")
 
 
 def repeated_passages(chosen: DataFrame, window: int) -> DataFrame:
-    """``length``, ``passage``, ``check`` and ``first`` document of the chosen passages that several documents hold."""
+    """``passage``, ``check`` and ``first`` document of the chosen passages that several documents hold."""
     length, candidates, survivors = window // 2, chosen.filter(F.col("length") == window // 2), []
     while True:
         found = materialize(
-            candidates.groupBy("length", "passage", "check").agg(F.min("doc_id").alias("first"), F.max("doc_id").alias("last"))
+            candidates.groupBy("passage", "check").agg(F.min("doc_id").alias("first"), F.max("doc_id").alias("last"))
             .filter("first < last").drop("last"),
             f"repeats-of-{length}-words",
         )
@@ -152,9 +152,9 @@ def repeated_stretches(docs: DataFrame, window: int) -> DataFrame:
     chosen = materialize(chosen_passages(rows, window), "chosen-passages")
     half = F.col("length") < window
     survivors = (
-        chosen.join(repeated_passages(chosen, window), ["length", "passage", "check"])
+        chosen.drop("part").join(repeated_passages(chosen, window), ["passage", "check"])
         .filter(half | (F.col("first") < F.col("doc_id")))
-        .groupBy("doc_id", "key")
+        .groupBy("doc_id")
         .agg(
             F.collect_set(F.when(half, F.col("passage"))).alias("halves"),
             F.collect_set(F.when(~half, F.col("passage"))).alias("copied"),
@@ -192,7 +192,7 @@ def repeated_stretches(docs: DataFrame, window: int) -> DataFrame:
                 yield pd.DataFrame(dict(zip(names, map(np.concatenate, zip(*out)))))
 
     stretches = materialize(
-        rows.join(survivors, ["doc_id", "key"]).select("doc_id", "key", "text", "halves", "copied", "longest")
+        rows.join(survivors, "doc_id").select("doc_id", "key", "text", "halves", "copied", "longest")
         .mapInPandas(extend, "doc_id long, key long, begin int, words int, compare boolean, hash long, check int"),
         "stretches",
     )

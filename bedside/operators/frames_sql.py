@@ -308,6 +308,16 @@ SELECT message_id, file_name, csn, mrn_cell AS mrn, unit_cell AS units, sampling
 FROM exported
 """
 
+# The batch export of the messages that were not delivered in the 24 hours before.
+STREAM_REDELIVERY_FILTER_SQL = """
+WITH first_deliveries AS (
+  SELECT message_id, received_at, value
+  FROM (SELECT *, lag(received_at) OVER (PARTITION BY message_id, value ORDER BY received_at) AS delivered_before
+        FROM waveform_messages)
+  WHERE message_id IS NULL OR received_at IS NULL OR delivered_before IS NULL
+     OR epoch_us(received_at) - epoch_us(delivered_before) > 86400000000),
+""" + WAVEFORM_BATCH_EXPORT_SQL.strip().removeprefix("WITH").replace("FROM waveform_messages", "FROM first_deliveries")
+
 CSV_LINE_SQL = f"WITH {CHECKED_FRAMES}, {ATTRIBUTED}, {EXPORTED} SELECT message_id, line FROM exported"
 
 # The default patient: most export rows, ties to the smallest record number.

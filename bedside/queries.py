@@ -425,7 +425,7 @@ BATCH_FILES = 1_000
 RESTARTS = 4
 
 
-def _stream_once(spark, tables_dir, feed_dir, run, zone, refresh_tables=False):
+def _stream_once(spark, tables_dir, feed_dir, run, zone, refresh_tables=False, repeat_hours=None):
     from bedside.streaming import export as stream
     from bedside.streaming.compaction import publish_daily_files
 
@@ -433,6 +433,7 @@ def _stream_once(spark, tables_dir, feed_dir, run, zone, refresh_tables=False):
     query = stream.start_stream_export(
         spark, msg.read_message_stream(spark, feed_dir, BATCH_FILES), lambda: _tables(spark, tables_dir),
         out.out_dir, f"{run}/checkpoint", zone, refresh_tables=refresh_tables, available_now=True,
+        repeat_hours=repeat_hours,
     )
     query.awaitTermination()
     publish_daily_files(spark, out, f"{out.out_dir}/published")
@@ -464,6 +465,15 @@ def stream_resume(spark: SparkSession, tables_dir: str, zone: str = DEFAULT_ZONE
     return out.exports(spark).select(*pipeline.EXPORT_ROW_COLUMNS)
 
 
+def stream_redelivery_filter(
+    spark: SparkSession, tables_dir: str, repeat_hours: float = 24, zone: str = DEFAULT_ZONE
+) -> DataFrame:
+    """Stream export in which messages delivered again within ``repeat_hours`` count once."""
+    run = new_run_dir(spark, "stream-redeliveries")
+    out = _stream_once(spark, tables_dir, msg.stream_pattern(tables_dir), run, zone, repeat_hours=repeat_hours)
+    return out.exports(spark).select(*pipeline.EXPORT_ROW_COLUMNS)
+
+
 def stream_table_refresh(spark: SparkSession, tables_dir: str, zone: str = DEFAULT_ZONE) -> DataFrame:
     """Stream export that re-reads the lookup tables for every batch."""
     out = _run_stream_export(spark, tables_dir, zone, True, "stream-refresh")

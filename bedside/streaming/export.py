@@ -33,6 +33,7 @@ from bedside.operators import attribution
 from bedside.plans import pipeline
 from bedside.sinks import files
 from bedside.sources.lookup import LookupTables
+from bedside.streaming import redeliveries
 
 
 @dataclass(frozen=True)
@@ -62,7 +63,8 @@ class StreamOutput:
 
 
 def _batch_writer(
-    out: StreamOutput, run: str, load_tables: Callable[[], LookupTables], refresh_tables: bool, zone: str
+    out: StreamOutput, run: str, load_tables: Callable[[], LookupTables], refresh_tables: bool, zone: str,
+    repeat_hours: float | None,
 ):
     state: dict = {}
 
@@ -74,6 +76,8 @@ def _batch_writer(
         return state["index"]
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
+        if repeat_hours:
+            batch = redeliveries.first_deliveries(batch, batch_id, f"{out.out_dir}/deliveries/run={run}", repeat_hours)
         classified = pipeline.classify(batch, index_for_batch(), zone)
         rows_dir = f"{out.rows_dir}/run={run}/batch_id={batch_id}"
         # Not partitioned: a batch without rows then still leaves a file with the schema.
@@ -95,17 +99,19 @@ def start_stream_export(
     refresh_tables: bool = False,
     available_now: bool = False,
     processing_time: str | None = None,
+    repeat_hours: float | None = None,
 ) -> StreamingQuery:
     """Start the export of a streaming ``messages`` DataFrame.
 
     ``load_tables`` returns a lookup snapshot; it is called once, or once per
     batch with ``refresh_tables``.  With ``available_now`` the query processes
-    what is there and stops (useful for scheduled runs and tests).
+    what is there and stops (useful for scheduled runs and tests).  With ``repeat_hours``
+    a message that is delivered again within that time is exported once.
     """
     out = StreamOutput(out_dir)
     # Batch numbers start again with a new checkpoint, so each checkpoint has folders of its own.
     run = uuid.uuid5(uuid.NAMESPACE_URL, checkpoint_dir).hex[:12]
-    writer = messages.writeStream.foreachBatch(_batch_writer(out, run, load_tables, refresh_tables, zone)).option(
+    writer = messages.writeStream.foreachBatch(_batch_writer(out, run, load_tables, refresh_tables, zone, repeat_hours)).option(
         "checkpointLocation", checkpoint_dir
     )
     if available_now:

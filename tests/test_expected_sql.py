@@ -53,6 +53,7 @@ CHECKS = {
     "frame_reject_quarantine": frames_sql.FRAME_REJECT_QUARANTINE_SQL,
     "named_file_export": frames_sql.NAMED_FILE_EXPORT_SQL,
     "csv_append_sink": frames_sql.CSV_APPEND_SINK_SQL,
+    "stream_redelivery_filter": frames_sql.STREAM_REDELIVERY_FILTER_SQL,
     "arrival_lag_quantiles": frames_sql.ARRIVAL_LAG_QUANTILES_SQL,
 }
 

@@ -1,9 +1,10 @@
-"""Connected components of an undirected graph, by alternating star contractions.
+"""Connected components of an undirected graph, by hooking and pointer jumping.
 
-Every round links each node's neighbours to the smallest node among them, first
-the larger neighbours, then the smaller ones, until only stars are left: a few
-rounds even for long chains.  Each step is a grouped minimum and a join, so a
-node with very many neighbours is never gathered in one task.
+Every node points to a smaller one of its component.  A round offers each node,
+and the node that it points to, the smallest target of its neighbours' targets,
+until nothing changes: a few rounds even for long chains, each one job.  Offers are
+grouped minima of single numbers, so a node with very many neighbours is never
+gathered in one task.
 """
 
 from __future__ import annotations
@@ -14,31 +15,30 @@ from pyspark.sql import functions as F
 from bedside.session import materialize
 
 
-def _state(links: DataFrame) -> tuple:
-    return tuple(links.agg(F.count(F.lit(1)), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))).first())
-
-
-def _star(pairs: DataFrame, keep) -> DataFrame:
-    """Link the neighbours that ``keep`` selects to the smallest node of ``a`` and its neighbours."""
-    least = materialize(pairs.groupBy("a").agg(F.least("a", F.min("b")).alias("least")), "least-neighbours")
-    linked = pairs.join(least, "a").filter(keep).select(F.col("b").alias("a"), F.col("least").alias("b"))
-    own = least.select("a", F.col("least").alias("b"))
-    return linked.unionByName(own).filter("a != b").distinct()
-
-
 def connected_components(links: DataFrame) -> DataFrame:
     """``node`` and ``component``, the smallest node it is linked with, for all nodes of ``links`` (``a``, ``b``).
 
     Null ends, repeated links and links of a node to itself are ignored.
     """
-    links = materialize(links.select("a", "b").filter("a != b").distinct(), "links")
-    before = None
-    while (now := _state(links)) != before:
-        before = now
-        both = links.unionByName(links.select(F.col("b").alias("a"), F.col("a").alias("b")))
-        large = materialize(_star(both, F.col("b") > F.col("a")), "large-star")
-        downward = large.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b"))
-        links = materialize(_star(downward, F.lit(True)), "small-star")
-    return links.select(F.col("a").alias("node"), F.col("b").alias("component")).unionByName(
-        links.select(F.col("b").alias("node"), F.col("b").alias("component")).distinct()
+    once = links.filter("a != b").select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct()
+    links = materialize(once, "links")
+    both = links.unionByName(links.select(F.col("b").alias("a"), F.col("a").alias("b")))
+    nodes = materialize(
+        both.groupBy("a").agg(F.min("b").alias("b")).select(F.col("a").alias("node"), F.least("a", "b").alias("target")), "targets"
     )
+    moved = True
+    while moved:
+        further = nodes.join(nodes.select(F.col("node").alias("target"), F.col("target").alias("next")), "target")
+        offers = both.join(further.select(F.col("node").alias("b"), "next"), "b").groupBy("a").agg(F.min("next").alias("offer"))
+        best = F.least("offer", "next").alias("best")
+        offered = further.join(offers.withColumnRenamed("a", "node"), "node").select(
+            F.explode(F.array(F.struct("node", best, F.col("target").alias("before")), F.struct(
+                F.col("target").alias("node"), best, F.lit(None).cast("long").alias("before")
+            ))).alias("offer")
+        ).select("offer.*")
+        nodes = materialize(
+            offered.groupBy("node").agg(F.min("best").alias("target"), F.max("before").alias("before")), "targets"
+        )
+        moved = nodes.agg(F.bool_or(F.col("target") != F.col("before"))).first()[0]
+        nodes = nodes.drop("before")
+    return nodes.select("node", F.col("target").alias("component"))

@@ -5,10 +5,11 @@ import random
 import numpy as np
 import xxhash
 
-from bedside.llm import simhash
+from bedside.llm import components, simhash
 from bedside.llm.components import connected_components
 from bedside.llm.decontamination import PassageIndex, characters, edits_within, find_passages, without_benchmark_passages
 from bedside.llm.substring_dedup import remove_repeats
+from bedside.session import materialize
 
 
 def groups_of(nodes, linked):
@@ -33,6 +34,16 @@ def test_components_match_brute_force(spark):
     assert connected_components(spark.createDataFrame([], "a long, b long")).count() == 0
 
 
+def test_components_take_few_steps(spark, monkeypatch):
+    """Each intermediate table costs memory and time on the driver, however small the graph."""
+    tables = []
+    monkeypatch.setattr(components, "materialize", lambda df, label: tables.append(label) or materialize(df, label))
+    hubs = [(hub, hub + n) for hub in (1_000, 2_000) for n in range(1, 200)] + [(1_100, 2_100)]
+    found = components.connected_components(spark.createDataFrame(hubs, "a long, b long"))
+    assert {r.component for r in found.collect()} == {1_000}
+    assert len(tables) <= 8
+
+
 def test_fingerprint_definition(sample_texts):
     for text in ["", " \n", "one", "A b\x0bc É d e", *sample_texts[:40]]:
         words = [w for w in "".join(c.lower() if c.isascii() else c for c in text).replace("\t", " ").replace("\n", " ").replace("\r", " ").replace("\x0b", " ").replace("\x0c", " ").split(" ") if w]

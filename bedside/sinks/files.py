@@ -11,11 +11,17 @@ batches, written as whole buffer slices; nothing is collected on the driver.
 
 Paths keep the name as written except ``/`` and control characters, which are
 written as upper-case ``%XX``.
+
+The partitioned layout, one folder per day, encounter, source and unit, is written
+the same way: Spark's own writer moves every file once more when a job ends, one
+after another on the driver, which takes far longer than writing so many small files.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+import uuid
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from bedside import schemas
@@ -27,9 +33,12 @@ def qualified(spark: SparkSession, path: str) -> str:
     return hadoop.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).makeQualified(hadoop).toString()
 
 
-def _file_writer(root: str):
+def _file_writer(root: str, part: str | None = None):
     """The per-partition writer, run by ``mapInArrow`` on sorted rows.
 
+    With ``part``, names are partition folders (``key=value/...``, as ``_folder``
+    makes them), and each gets a file of that name and the task's number.
+
     Lines arrive as Arrow string arrays whose UTF-8 bytes are contiguous, so
     each run of rows of one file is written as a single slice of the batch's
     data buffer: no per-row Python work.  The function is self-contained (no
@@ -46,9 +55,8 @@ def _file_writer(root: str):
         from pyspark import TaskContext
 
         def escape(name):
-            return "".join(
-                "%%%02X" % ord(ch) if ch == "/" or ord(ch) < 0x20 or ord(ch) == 0x7F else ch for ch in name
-            )
+            special = "/" if part is None else "\"#'*:?\\{[]^"
+            return "".join("%%%02X" % ord(ch) if ch in special or ord(ch) < 0x20 or ord(ch) == 0x7F else ch for ch in name)
 
         parsed = urlparse(root)
         if parsed.scheme in ("", "file"):
@@ -60,14 +68,23 @@ def _file_writer(root: str):
         ctx = TaskContext.get()
         attempt = f"{ctx.partitionId()}-{ctx.attemptNumber()}-{ctx.taskAttemptId()}" if ctx else "0"
         filesystem.create_dir(base, recursive=True)
-        state = {"name": None, "stream": None, "tmp": None, "rows": 0, "bytes": 0}
+        state = {"name": None, "stream": None, "tmp": None, "path": None, "rows": 0, "bytes": 0}
         done = []
 
+        def start(name):
+            path = escape(name)
+            tmp = f".tmp-{attempt}-{path}"
+            if part is not None:
+                filesystem.create_dir(f"{base}/{path}", recursive=True)
+                file = f"{part}-{ctx.partitionId():05d}.csv"
+                path, tmp = f"{path}/{file}", f"{path}/.tmp-{attempt}-{file}"
+            stream = filesystem.open_output_stream(f"{base}/{tmp}")
+            state.update(name=name, stream=stream, tmp=f"{base}/{tmp}", path=path, rows=0, bytes=0)
+
         def finish():
             state["stream"].close()
-            path = escape(state["name"])
-            filesystem.move(state["tmp"], f"{base}/{path}")
-            done.append((state["name"], path, state["rows"], state["bytes"]))
+            filesystem.move(state["tmp"], f"{base}/{state['path']}")
+            done.append((state["name"], state["path"], state["rows"], state["bytes"]))
 
         def manifest():
             names, paths, rows, sizes = zip(*done)
@@ -104,8 +121,7 @@ def _file_writer(root: str):
                 if name != state["name"]:
                     if state["stream"] is not None:
                         finish()
-                    tmp = f"{base}/.tmp-{attempt}-{escape(name)}"
-                    state.update(name=name, stream=filesystem.open_output_stream(tmp), tmp=tmp, rows=0, bytes=0)
+                    start(name)
                 lo, hi = int(offsets[first + i]), int(offsets[first + j])
                 if data is not None and hi > lo:
                     state["stream"].write(data.slice(lo, hi - lo))
@@ -138,6 +154,17 @@ def write_named_files(exports: DataFrame, out_dir: str, partitions: int | None =
     return ordered.select("file_name", "line").mapInArrow(_file_writer(qualified(rows.sparkSession, out_dir)), schemas.FILE_MANIFEST)
 
 
+def _folder(**keys: Column) -> Column:
+    """The partition folder of a row, named as by Spark's writers once the file writer has escaped the rest."""
+    parts = []
+    for name, value in keys.items():
+        value = F.when(value != "", value)
+        for ch in "%/=":
+            value = F.replace(value, F.lit(ch), F.lit("%%%02X" % ord(ch)))
+        parts.append(F.concat(F.lit(f"{name}="), F.coalesce(value, F.lit("__HIVE_DEFAULT_PARTITION__"))))
+    return F.concat_ws("/", *parts)
+
+
 def write_partitioned_csv(rows: DataFrame, out_dir: str, mode: str = "append") -> None:
     """Append CSV lines under ``obs_date/csn/source/unit`` folders.
 
@@ -148,22 +175,20 @@ def write_partitioned_csv(rows: DataFrame, out_dir: str, mode: str = "append") -
     """
     from bedside.functions.export import csv_line
 
-    line = F.col("line") if "line" in rows.columns else csv_line()
-    keyed = rows.select(
-        F.regexp_replace(line, r"\r\n$", "").alias("value"),
-        F.col("obs_date").cast("string").alias("obs_date"),
-        F.col("csn").alias("csn_key"),
-        F.col("source_name").alias("source_key"),
-        F.col("unit_name").alias("unit_key"),
-    )
-    keys = ["obs_date", "csn_key", "source_key", "unit_key"]
-    (
-        keyed.hint("rebalance", *keys)  # adaptive execution splits a key that is too large for a task
-        .write.mode(mode)
-        .partitionBy(*keys)
-        .option("lineSep", "\r\n")
-        .text(out_dir)
+    spark = rows.sparkSession
+    if mode == "overwrite":
+        nothing = spark.range(0).selectExpr("'' AS value", "id").write.partitionBy("id").mode(mode)
+        nothing.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "false").text(out_dir)
+    folder = _folder(
+        obs_date=F.col("obs_date").cast("string"), csn_key=F.col("csn"), source_key=F.col("source_name"), unit_key=F.col("unit_name")
     )
+    line = F.col("line") if "line" in rows.columns else csv_line()
+    keyed = rows.select(folder.alias("file_name"), line.alias("line"))
+    dealt = keyed.hint("rebalance", "file_name")  # adaptive execution splits a key that is too large for a task
+    write = _file_writer(qualified(spark, out_dir), f"part-{uuid.uuid4().hex[:12]}")
+    dealt.sortWithinPartitions("file_name").mapInArrow(write, schemas.FILE_MANIFEST).write.format("noop").mode("overwrite").save()
+    # Marks the folder as complete, and makes it where there are no rows.
+    spark.range(0).selectExpr("'' AS value", "id").write.partitionBy("id").mode("append").text(out_dir)
 
 
 def read_partitioned_csv(spark, out_dir: str) -> DataFrame:

@@ -3,6 +3,7 @@
 import csv
 import io
 import os
+import time
 
 import cases
 from pyspark.sql import functions as F
@@ -132,3 +133,29 @@ def test_a_second_export_into_a_folder_is_its_next_generation(spark, scratch):
     }
     assert all(os.path.getsize(f"{r.folder}/{r.path}") == r.byte_count for r in listed)
     assert [r.message_id for r in batch.open_rejects(spark, scratch).collect()] == [2]
+
+
+def test_many_partition_folders_are_written_quickly_and_named_as_by_spark(spark, scratch):
+    """3,000 folders, some keys with characters that are escaped in paths, against Spark's own writer."""
+    names = ["mon0", "a/b", "100%", "x=y", "q?*:'\"#", "[t]^{", "back\\slash", "tab\there", "é ü", "", None]
+    keys = [("2024-01-02", f"C{n}", names[n % len(names)], "mV") for n in range(3_000)] * 2
+    rows = spark.createDataFrame([(*k, f"line {k[1]}\r\n") for k in keys], "obs_date string, csn string, source_name string, unit_name string, line string")
+    folders = rows.selectExpr(
+        "rtrim('\r\n', line) AS value", "obs_date", "csn AS csn_key", "source_name AS source_key", "unit_name AS unit_key"
+    ).repartition(8, "csn_key")
+
+    def contents(root):
+        found = {}
+        for folder, _, parts in os.walk(root):
+            found[os.path.relpath(folder, root)] = b"".join(read_file(f"{folder}/{p}") for p in sorted(parts) if p[0] not in "._")
+        return {folder: data for folder, data in found.items() if data}
+
+    files.write_partitioned_csv(rows.limit(10), f"{scratch}/ours", mode="overwrite")
+    start = time.monotonic()
+    files.write_partitioned_csv(rows, f"{scratch}/ours", mode="overwrite")
+    ours = time.monotonic() - start
+    folders.write.partitionBy("obs_date", "csn_key", "source_key", "unit_key").option("lineSep", "\r\n").text(f"{scratch}/spark")
+    assert contents(f"{scratch}/ours") == contents(f"{scratch}/spark")
+    assert ours < (time.monotonic() - start - ours) / 2
+    files.write_partitioned_csv(rows.limit(0), f"{scratch}/none")
+    assert files.read_partitioned_csv(spark, f"{scratch}/none").count() == 0

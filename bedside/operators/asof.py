@@ -42,6 +42,7 @@ class IntervalIndex:
     start: str
     end: str
     stop: str
+    max_broadcast_bytes: int = DEFAULT_MAX_BROADCAST_BYTES
 
     def slice(self, number: int) -> DataFrame:
         """One slice; a key's buckets are dealt over all of them."""
@@ -81,7 +82,7 @@ def store_index(
     path = new_run_dir(buckets.sparkSession, "interval-index")
     stored = written(buckets, path)
     slices = max(1, -(-measured_bytes(stored) // max_broadcast_bytes))
-    return IntervalIndex(stored, slices, path, key, start, end, stop)
+    return IntervalIndex(stored, slices, path, key, start, end, stop, max_broadcast_bytes)
 
 
 def build_index(
@@ -96,6 +97,18 @@ def build_index(
     return store_index(cut_into_buckets(intervals, key, start, end, stop), key, start, end, stop, max_broadcast_bytes)
 
 
+def index_for(probes: DataFrame, probe_key: str, probe_time: str, index: IntervalIndex) -> IntervalIndex:
+    """The part of an index that these probes can match: less to broadcast where an index is used for some of them at a time."""
+    wanted = probes.groupBy(F.col(probe_key).alias("_key"), bucket_of(F.col(probe_time)).alias("_probe_bucket")).agg(
+        F.min(probe_time).alias("_first"), F.max(probe_time).alias("_last")
+    )
+    start, end, stop = F.col(index.start), F.col(index.end), F.col(index.stop)
+    within = (start <= F.col("_last")) & (end.isNull() | (end > F.col("_first"))) & (stop >= F.col("_first"))
+    same = (F.col(index.key) == F.col("_key")) & (F.col("_bucket") == F.col("_probe_bucket"))
+    reached = index.buckets.join(wanted, same & within, "left_semi")
+    return store_index(reached, index.key, index.start, index.end, index.stop, index.max_broadcast_bytes)
+
+
 def asof_join(probes: DataFrame, probe_key: str, probe_time: str, index: IntervalIndex) -> DataFrame:
     """Left-join each probe to the interval of its key that contains its time.
 

@@ -14,6 +14,8 @@ stays (``occupancy_index``) in place of the visits' avoids it.
 
 from __future__ import annotations
 
+import dataclasses
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -57,7 +59,14 @@ def occupancy_index(
 def arrival_index(
     tables: LookupTables, max_broadcast_bytes: int = asof.DEFAULT_MAX_BROADCAST_BYTES
 ) -> asof.IntervalIndex:
-    """Visit intervals for ``attribute_as_known``; the visits need ``arrived_at``, the time their record came."""
+    """Visit intervals for ``attribute_as_known``; the visits need ``arrived_at``, the time their record came.
+
+    As a stream builds them again and again, the joins shuffle these tables
+    instead of sending them through the driver each time.
+    """
+    tables = dataclasses.replace(tables, **{
+        name: getattr(tables, name).hint("merge") for name in ("hospital_visit", "mrn", "location_visit")
+    })
     arrivals = tables.hospital_visit.select(F.col("hospital_visit_id").alias("_id"), "arrived_at").distinct()
     history = visits.stay_location_join(tables)
     arrived = history.join(arrivals, history["hospital_visit_id"] == arrivals["_id"])
@@ -69,12 +78,15 @@ def attribute_as_known(frames: DataFrame, index: asof.IntervalIndex, known_by: s
 
     A frame whose latest visit had not arrived looks again just before that
     visit's start.  Each round takes only such frames, so there are as many as
-    late records followed each other at a bed.
+    late records followed each other at a bed, and only the visits that these can
+    match are broadcast.
     """
     columns, done = frames.columns, None
     waiting = frames.withColumn("_at", F.col("probe_time"))
     while True:
-        found = materialize(asof.asof_join(waiting, key, "_at", index), "known-visits")
+        part = asof.index_for(waiting, key, "_at", index)
+        found = materialize(asof.asof_join(waiting, key, "_at", part), "known-visits")
+        part.remove()
         known = F.try_element_at(F.filter("visits", lambda v: v["arrived_at"] <= F.col(known_by)), F.lit(1))
         # The look-back still counts from the frame's own time.
         reached = F.coalesce(F.col("probe_time") <= F.col("lookback_end"), F.lit(False))

@@ -93,9 +93,11 @@ class WaitingExport:
     def _write_batch(self, batch: DataFrame, batch_id: int) -> None:
         due = F.col("received_at") + F.make_dt_interval(hours=F.lit(0), secs=F.lit(3600 * self.hold_hours))
         frames = batch.filter("frame IS NOT NULL").select("frame.*").withColumn("due", F.coalesce(due, F.timestamp_micros(F.lit(0))))
-        frames.withColumns({"batch_id": F.lit(batch_id).cast("long"), "due_hour": _hour(F.col("due"))}).write.mode("overwrite").partitionBy(
-            "due_hour"
-        ).parquet(f"{self.state_dir}/frames/part={batch_id}")
+        hourly = frames.withColumns({"batch_id": F.lit(batch_id).cast("long"), "due_hour": _hour(F.col("due"))})
+        # A few files an hour, not one from every task: all of them are listed for each batch.
+        hourly.hint("rebalance", "due_hour").write.mode("overwrite").partitionBy("due_hour").parquet(
+            f"{self.state_dir}/frames/part={batch_id}"
+        )
         visits = batch.filter("visit IS NOT NULL").select("visit.*").withColumn("batch_id", F.lit(batch_id).cast("long"))
         visits.write.mode("overwrite").parquet(f"{self.state_dir}/visits/part={batch_id}")
         before = self._clock(batch_id - 1) if batch_id else F.timestamp_micros(F.lit(0))

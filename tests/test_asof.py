@@ -91,3 +91,20 @@ def test_latest_visit_matches_bed_intervals(spark):
     assert got == {"BED-A": "C11", "BED-B": "C12", "BED-D": "C15"}
     ranks = visits.visits_by_recency(history).filter(F.col("location_string") == "BED-A").orderBy("recency_rank")
     assert [r.csn for r in ranks.collect()] == ["C11", "C10"]
+
+
+def test_an_index_is_cut_to_the_times_of_the_frames(spark):
+    """Only one of 300 visits at two beds can match these frames, so no other is broadcast."""
+    visits = [(bed, day, day + 1, 400) for bed in ("A", "B") for day in range(150)]
+    at = "TIMESTAMP_NTZ '2024-01-01 00:00:00' + make_dt_interval({})"
+    intervals = spark.createDataFrame(visits, "location_string string, a int, b int, c int").selectExpr(
+        "location_string", "a AS visit", *[f"{at.format(x)} AS {name}" for x, name in (("a", "interval_start"), ("b", "interval_end"), ("c", "lookback_end"))]
+    )
+    frames = spark.createDataFrame([("A", 70, 3), ("A", 70, 9), ("C", 70, 3), (None, 70, 3)], "bed string, day int, hour int").selectExpr(
+        "bed", "hour", f"{at.format('day, hour')} AS t"
+    )
+    index = asof.build_index(intervals)
+    part = asof.index_for(frames, "bed", "t", index)
+    assert [(r.location_string, r.visit) for r in part.buckets.collect()] == [("A", 70)]
+    rows = [sorted(map(str, asof.asof_join(frames, "bed", "t", some).collect())) for some in (index, part)]
+    assert rows[0] == rows[1]

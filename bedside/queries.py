@@ -105,7 +105,7 @@ def observation_day(spark: SparkSession, tables_dir: str, zone: str = DEFAULT_ZO
 
 
 def samples_to_text(spark: SparkSession, tables_dir: str) -> DataFrame:
-    decoded = decode.with_number_tokens(decode.decode_frames(_messages(spark, tables_dir)).filter(F.col("type_ok")))
+    decoded = decode.with_number_tokens(decode.well_typed(decode.decode_frames(_messages(spark, tables_dir))))
     return decoded.select("message_id", decode.waveform_text().alias("waveform_data"))
 
 

@@ -22,6 +22,13 @@ def test_classification_plan(spark, data_root):
     assert "Window" not in text
 
 
+def test_each_body_is_parsed_once(spark, data_root):
+    from bedside import queries
+
+    for job in (queries.samples_to_text, queries.field_defaults, queries.sample_extract):
+        assert plan_text(job(spark, f"{data_root}/sf0.001")).count("parseJson") == 1
+
+
 def test_scan_prunes_columns(spark, data_root):
     d = f"{data_root}/sf0.001"
     df = msg.read_messages(spark, msg.messages_path(d)).select("message_id")

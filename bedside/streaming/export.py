@@ -32,6 +32,7 @@ from pyspark.sql.streaming import StreamingQuery
 from bedside.operators import attribution
 from bedside.plans import pipeline
 from bedside.sinks import files
+from bedside.sources import messages as msg
 from bedside.sources.lookup import LookupTables
 from bedside.streaming import redeliveries
 
@@ -78,6 +79,8 @@ def _batch_writer(
     def write_batch(batch: DataFrame, batch_id: int) -> None:
         if repeat_hours:
             batch = redeliveries.first_deliveries(batch, batch_id, f"{out.out_dir}/deliveries/run={run}", repeat_hours)
+        else:  # a few large files would keep few tasks busy
+            batch = msg.spread(batch, 2 * batch.sparkSession.sparkContext.defaultParallelism)
         classified = pipeline.classify(batch, index_for_batch(), zone)
         rows_dir = f"{out.rows_dir}/run={run}/batch_id={batch_id}"
         # Not partitioned: a batch without rows then still leaves a file with the schema.

@@ -51,6 +51,16 @@ def test_stream_with_restarts_equals_batch(spark, scratch, data_root):
     assert q_got == q_exp
 
 
+def test_a_batch_from_one_file_is_exported_by_many_tasks(spark, scratch):
+    cases.messages(spark, [cases.body()] * 100).coalesce(1).write.parquet(f"{scratch}/inbox")
+    out, tables = stream.StreamOutput(f"{scratch}/out"), cases.lookup_tables(spark)
+    stream.start_stream_export(
+        spark, msg.read_message_stream(spark, f"{scratch}/inbox"), lambda: tables, out.out_dir, f"{scratch}/ckpt", available_now=True
+    ).awaitTermination()
+    assert out.exports(spark).count() == 100
+    assert len(out.exports(spark).inputFiles()) > 1
+
+
 def test_stream_attribution_equals_batch(spark, scratch, data_root):
     from bedside import queries
 

@@ -14,6 +14,10 @@ to a few representatives of its anchors.  The full comparison then only returns
 links between fingerprints that are not yet connected, so the number of links
 does not grow with the square of a group's size.
 
+Both comparisons shuffle their two sides.  Spark takes the copies of a fingerprint
+for as few rows as there are fingerprints, and would otherwise gather all of them on
+the driver to broadcast them.
+
 A text without words has fingerprint zero and is linked like any other.  A null
 id belongs to its text's group but never names one; a group without any other id
 has a null ``component_id``.
@@ -134,7 +138,7 @@ def near_links(nodes: DataFrame, max_bits: int) -> DataFrame:
     )
     # Most fingerprints that share a place do so by chance, so the join itself tells them apart.
     any_near = near("bits", "lowest") | near("bits", "highest") | near("bits", "any")
-    sparse = home.join(chosen, (home["place"] == chosen["place"]) & any_near).select(
+    sparse = home.hint("merge").join(chosen, (home["place"] == chosen["place"]) & any_near).select(
         F.col("bits").alias("a"), F.explode(F.array("lowest", "highest", "any")).alias("b")
     ).filter(near("a", "b"))
     first = connected_components(sparse)
@@ -145,7 +149,7 @@ def near_links(nodes: DataFrame, max_bits: int) -> DataFrame:
     )
     at_home = _places(known, max_bits, copies=False).toDF("a", "component_a", "place")
     copied = _places(known, max_bits, copies=True).toDF("b", "component_b", "place")
-    met = at_home.join(
+    met = at_home.hint("merge").join(
         copied,
         (at_home["place"] == copied["place"]) & (F.col("component_a") != F.col("component_b")) & near("a", "b"),
     ).select(F.col("component_a").alias("a"), F.col("component_b").alias("b"))

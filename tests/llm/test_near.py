@@ -53,6 +53,21 @@ def test_fingerprint_definition(sample_texts):
         assert simhash.fingerprint(text, 4) % 2**64 == expected
 
 
+def test_copied_fingerprints_are_not_broadcast(spark, monkeypatch):
+    """There are far more copies than Spark expects, and a broadcast gathers them on the driver."""
+    plans = []
+
+    def recorded(links):
+        plans.append(links._jdf.queryExecution().executedPlan().toString())
+        return connected_components(links)
+
+    monkeypatch.setattr(simhash, "connected_components", recorded)
+    nodes = spark.createDataFrame([(0,), (1,), (2**40 - 1,)], "bits long")
+    found = {r.bits: r.component for r in simhash.near_links(nodes, 4).collect()}
+    assert found == {0: 0, 1: 0, 2**40 - 1: 2**40 - 1}
+    assert len(plans) == 2 and not any("Broadcast" in plan for plan in plans)
+
+
 def test_close_fingerprints_always_meet():
     rng = np.random.default_rng(2)
     a = rng.integers(0, 2**63, 3_000, dtype=np.int64)

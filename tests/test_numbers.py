@@ -66,6 +66,23 @@ def test_samples_list_text(spark):
     assert got == cases
 
 
+def test_listed_samples_print_as_python_does(spark):
+    lists = [
+        "[0.5, 1, -2.25]", "[1.50, null, 0.00001]", "[]", "[null]", "[null, null]", "[24.0,-9.9, 20.4]", "[1e-99, -1.25E-12, 1E10, 5e-300]",
+        "[1E5, 7, 1704239999.9999998]", "[-0.0, 0.0001, 1e16, 1e22]", "[1e400, -1e400, 2]", "[123456789012345678901, 0.1]",
+        "[2.2250738585072014e-308, 123456789012.5e-5, 12345678.9]",
+    ]
+    df = spark.createDataFrame([(k,) for k in lists], "b string")
+    listed = F.from_json(F.concat(F.lit('{"v": '), F.col("b"), F.lit("}")), "struct<v: string>")["v"]
+    got = df.select("b", numbers.listed_samples_text(listed).alias("t"), numbers.listed_count(listed).alias("n")).collect()
+    assert {r.b: (r.t, r.n) for r in got} == {b: (str(json.loads(b)), len(json.loads(b))) for b in lists}
+
+
+def test_sixteen_digits_match_python(spark):
+    tokens = ["1704313013.414404", "4503599627.370495", "4503599627.370496", "9007199254.740993", "0.4503599627370495", "8.999999999999999", "-1704313013.414404"]
+    assert spark_texts(spark, tokens) == [python_text(t) for t in tokens]
+
+
 def test_integer_tokens_keep_digits(spark):
     tokens = ["0", "-7", "300", "1704196800", "9007199254740993"]
     assert spark_texts(spark, tokens) == tokens

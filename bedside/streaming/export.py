@@ -77,10 +77,13 @@ def _batch_writer(
         return state["index"]
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
+        tasks = 2 * batch.sparkSession.sparkContext.defaultParallelism
         if repeat_hours:
+            few = batch.rdd.getNumPartitions() < tasks
             batch = redeliveries.first_deliveries(batch, batch_id, f"{out.out_dir}/deliveries/run={run}", repeat_hours)
+            batch = batch.repartition(tasks) if few else batch
         else:  # a few large files would keep few tasks busy
-            batch = msg.spread(batch, 2 * batch.sparkSession.sparkContext.defaultParallelism)
+            batch = msg.spread(batch, tasks)
         classified = pipeline.classify(batch, index_for_batch(), zone)
         rows_dir = f"{out.rows_dir}/run={run}/batch_id={batch_id}"
         # Not partitioned: a batch without rows then still leaves a file with the schema.

@@ -61,6 +61,18 @@ def test_a_batch_from_one_file_is_exported_by_many_tasks(spark, scratch):
     assert len(out.exports(spark).inputFiles()) > 1
 
 
+def test_a_filtered_batch_from_one_file_is_exported_by_many_tasks(spark, scratch):
+    feed = cases.messages(spark, [cases.body()] * 100)
+    feed.coalesce(1).write.parquet(f"{scratch}/inbox")
+    out, tables = stream.StreamOutput(f"{scratch}/out"), cases.lookup_tables(spark)
+    stream.start_stream_export(
+        spark, msg.read_message_stream(spark, f"{scratch}/inbox"), lambda: tables, out.out_dir, f"{scratch}/ckpt",
+        available_now=True, repeat_hours=24,
+    ).awaitTermination()
+    assert out.exports(spark).count() == feed.distinct().count()
+    assert len(out.exports(spark).inputFiles()) > spark.sparkContext.defaultParallelism
+
+
 def test_stream_attribution_equals_batch(spark, scratch, data_root):
     from bedside import queries
 

@@ -457,7 +457,8 @@ def stream_resume(spark: SparkSession, tables_dir: str, zone: str = DEFAULT_ZONE
     from bedside.streaming.export import arrival_slices, deliver
 
     run = new_run_dir(spark, "stream-resume")
-    feed = arrival_slices(_messages(spark, tables_dir), RESTARTS)
+    # Not dealt over more tasks: every slice reads the feed, and the stream deals its batches itself.
+    feed = arrival_slices(msg.read_messages(spark, msg.messages_path(tables_dir)), RESTARTS)
     for part in range(RESTARTS):
         deliver(feed, part, f"{run}/inbox")
         _stream_once(spark, tables_dir, f"{run}/inbox", run, zone)

@@ -73,6 +73,23 @@ def test_a_filtered_batch_from_one_file_is_exported_by_many_tasks(spark, scratch
     assert len(out.exports(spark).inputFiles()) > spark.sparkContext.defaultParallelism
 
 
+def test_restarts_do_not_shuffle_the_feed(spark, scratch, data_root, monkeypatch):
+    """Each part of the feed is picked from all of it, so a shuffle would come once for every restart."""
+    from bedside import queries
+
+    plans, arrival_slices = [], stream.arrival_slices
+
+    def recorded(messages, slices):
+        plans.append(messages._jdf.queryExecution().executedPlan().toString())
+        return arrival_slices(messages, slices)
+
+    monkeypatch.setattr(stream, "arrival_slices", recorded)
+    d = f"{data_root}/sf0.001"
+    resumed, whole = queries.stream_resume(spark, d), queries.waveform_batch_export(spark, d)
+    assert export_rows(resumed) == export_rows(whole)
+    assert len(plans) == 1 and "Exchange" not in plans[0]
+
+
 def test_stream_attribution_equals_batch(spark, scratch, data_root):
     from bedside import queries
 

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from bedside.functions import export as fx
-from bedside.functions import times
+from bedside.functions import numbers, times
 from bedside.operators import decode
 
 
@@ -27,18 +27,27 @@ def with_export_cells(attributed: DataFrame) -> DataFrame:
     def when_matched(c):
         return F.when(matched, c)
 
-    with_tokens = decode.with_number_tokens(attributed, matched)
+    rate, samples = F.col(decode.RATE_TEXT), F.col(decode.SAMPLES_TEXT)
+    # Most numbers print as they were decoded; only other bodies are parsed again, for their tokens.
+    with_tokens = decode.with_number_tokens(attributed, matched & (rate.isNull() | samples.isNull())).withColumn(
+        "_spaced", when_matched(numbers.spaced_list(samples))
+    )
+    spaced = F.col("_spaced")
+    # A list is longer than its decoded text by a space for each comma.
+    count = F.when(spaced.isNull(), decode.sample_count()).when(
+        ~spaced.isin("", "[]"), F.octet_length(spaced) - F.octet_length(samples) + 1
+    ).when(spaced == "[]", 0)
     with_cells = with_tokens.select(
         "*",
         when_matched(F.coalesce(F.col("mrn"), F.lit(""))).alias("mrn_cell"),
         when_matched(F.col("unit_cell")).alias("units"),
-        when_matched(decode.sampling_rate_text()).alias("samplingRate"),
+        when_matched(F.coalesce(rate, decode.sampling_rate_text())).alias("samplingRate"),
         when_matched(F.col("time_text")).alias("observationTime"),
-        when_matched(decode.waveform_text()).alias("waveformData"),
+        when_matched(F.coalesce(spaced, decode.waveform_text())).alias("waveformData"),
         when_matched(
             fx.file_name(times.day_text(F.col("obs_date")), F.col("csn"), F.col("source_name"), F.col("unit_name"))
         ).alias("file_name"),
-        decode.sample_count().alias("_size"),
+        count.alias("_size"),
     )
     return with_cells.select(
         "*",
@@ -53,7 +62,7 @@ def with_export_cells(attributed: DataFrame) -> DataFrame:
             )
         ).alias("line"),
         F.col("_size").cast("int").alias("sample_count"),
-    ).drop("_size", decode.TOKENS)
+    ).drop("_size", "_spaced", decode.TOKENS, decode.RATE_TEXT, decode.SAMPLES_TEXT)
 
 
 def export_row(cells: DataFrame) -> DataFrame:

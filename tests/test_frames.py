@@ -1,6 +1,7 @@
 """Payload, validation and export cases on hand-made messages."""
 
 import datetime as dt
+import json
 
 import cases
 from pyspark.sql import functions as F
@@ -115,3 +116,23 @@ def test_census_counts_bodies_with_repeated_keys_in_any_session(spark):
     assert sorted(map(tuple, found)) == [
         ("a", "boolean", 1), ("a", "number", 1), ("a", "string", 1), ("b", "array", 1), ("c", "null", 1), ("d", "object", 1),
     ]
+
+
+def test_ordinary_numbers_are_not_parsed_again(spark):
+    def body(samples, rate="300"):
+        return cases.body().replace("[0.5, 1, -2.25]", samples).replace('"samplingRate": 300', f'"samplingRate": {rate}')
+
+    ordinary = ["[0.50, -2.25, null]", "[1, -2, 30]", "[]", "[null]", "[" + ", ".join(["0.25"] * 20_000) + "]"]
+    others = ["[0.5, 1]", "[0.5, 1.0]", "[1.0]", "[0.00001, 0.5]", "[0.12345678901234567]"]
+    bodies = [body(samples) for samples in ordinary + others] + [body("[0.5]", "1.5"), body("[0.5]", "300.0")]
+    frames = pipeline.checked_frames(cases.messages(spark, bodies)).orderBy("message_id").collect()
+    known = [frame[decode.SAMPLES_TEXT] is not None for frame in frames]
+    assert known == [True] * len(ordinary) + [False] * len(others) + [True] * 2
+    assert [frame[decode.RATE_TEXT] for frame in frames][-3:] == ["300", "1.5", None]
+    rows = classify(spark, bodies).orderBy("message_id").collect()
+    for row, text in zip(rows, bodies):
+        sent = json.loads(text)
+        samples = sent["numericValues"]["value"]
+        assert (row.waveformData, row.samplingRate) == (str(samples), str(sent["samplingRate"]))
+        assert row.sample_count == len(samples)
+    assert one(spark, body('"[0.5]"')).reject_reason == "bad_payload"
